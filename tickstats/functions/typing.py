@@ -76,7 +76,7 @@ def parse_payload(payload: Column) -> Column:
 def json_type(variant: Column, path: str | None = None) -> Column:
     """Type name of a JSON value ('OBJECT<...>', 'STRING', 'BIGINT', 'DOUBLE',
     'DECIMAL(p,s)', 'VOID' for null), NULL when the key is absent."""
-    value = variant if path is None else F.variant_get(variant, path)
+    value = variant if path is None else F.variant_get(variant, path, "variant")
     return F.schema_of_variant(value)
 
 
