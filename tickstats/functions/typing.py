@@ -80,8 +80,10 @@ def json_type(variant: Column, path: str | None = None) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_json_object(variant: Column) -> Column:
-    return F.coalesce(json_type(variant).startswith("OBJECT"), F.lit(False))
+def is_json_object(variant: Column, text: Column) -> Column:
+    """True when ``text`` parsed (``variant`` not NULL) and is a JSON object;
+    valid JSON whose first character is '{' can only be an object."""
+    return variant.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def _is_number_type(type_name: Column) -> Column:
@@ -92,7 +94,8 @@ def _is_number_type(type_name: Column) -> Column:
 
 
 def payload_has_key(variant: Column, key: str) -> Column:
-    return F.coalesce(json_type(variant, f"$.{key}").isNotNull(), F.lit(False))
+    """True when the JSON object has ``key`` (whatever its value, null included)."""
+    return F.variant_get(variant, f"$.{key}", "variant").isNotNull()
 
 
 def payload_symbol(variant: Column) -> Column:

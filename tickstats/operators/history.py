@@ -16,45 +16,96 @@ from tickstats.functions.ordering import newest_first, tick_order_asc, tick_orde
 from tickstats.operators.keys import symbol_key
 from tickstats.schema import TICK_COLUMNS
 
-# Rows of one symbol are ordered inside time buckets of this size, so that a
-# symbol holding a large share of the history is split over many tasks.
-DEFAULT_BUCKET = "hour"
+# A symbol with more rows than this is split into time slices of about this
+# many rows, so no single task has to sort a hot symbol's whole history.
+DEFAULT_ROWS_PER_TASK = 4_000_000
 
+_EPOCH = "1970-01-01 00:00:00"
 
-def price_variation(ticks: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+
+def _micros(ts: str = "timestamp"):
+    """Microseconds since the epoch of a TIMESTAMP_NTZ, independent of any time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
+
+
+# Most hot symbols the driver takes in as a broadcast list; more are joined by shuffle.
+MAX_BROADCAST_HOT_SYMBOLS = 100_000
+
+
+def hot_symbol_slices(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame | None:
+    """Symbols holding more than ``rows_per_task`` rows, with a slice width in
+    microseconds that gives each time slice about ``rows_per_task`` rows.
+
+    Returns None when no symbol is hot.  There are fewer than
+    ``total rows / rows_per_task`` hot symbols; up to
+    ``MAX_BROADCAST_HOT_SYMBOLS`` of them come back as a small broadcast table,
+    beyond that as a lazily joined DataFrame.
+    """
+    per_symbol = ticks.groupBy(symbol_key().alias("_skey")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(_micros()).alias("_t0"),
+        F.max(_micros()).alias("_t1"),
+    )
+    width = F.greatest(
+        F.lit(1).cast("bigint"),
+        ((F.col("_t1") - F.col("_t0") + 1) * F.lit(rows_per_task) / F.col("_n")).cast("bigint"),
+    )
+    hot = per_symbol.where(F.col("_n") > rows_per_task).select("_skey", "_t0", width.alias("_width"))
+    found = hot.limit(MAX_BROADCAST_HOT_SYMBOLS + 1).collect()
+    if not found:
+        return None
+    if len(found) > MAX_BROADCAST_HOT_SYMBOLS:
+        return hot
+    return F.broadcast(ticks.sparkSession.createDataFrame(found, hot.schema))
+
+
+def price_variation(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Add ``previous_price`` and ``variation`` to every tick.
 
     Within a symbol, rows are ordered by timestamp, price and category
     (ascending, NULLs first, NaN after every number); ``previous_price`` is the
     price of the row just before and ``variation = price - previous_price``.
 
-    Instead of one window over a whole symbol (one task per symbol), rows are
-    windowed per (symbol, time bucket) and the first row of each bucket takes
-    the last price of the symbol's previous non-empty bucket, found from a small
-    per-bucket summary.  The join back reuses the window's partitioning.
+    Most symbols are windowed whole.  A hot symbol (more than ``rows_per_task``
+    rows) is cut into time slices that are windowed in separate tasks; the
+    first row of each slice then takes the last price of the symbol's previous
+    non-empty slice from a small per-slice summary.
     """
-    keyed = ticks.select(
-        *TICK_COLUMNS,
-        symbol_key().alias("_skey"),
-        F.date_trunc(bucket, "timestamp").alias("_bucket"),
+    keyed = ticks.select(*TICK_COLUMNS, symbol_key().alias("_skey"))
+    hot = hot_symbol_slices(ticks, rows_per_task)
+    if hot is None:
+        whole = Window.partitionBy("_skey").orderBy(*tick_order_asc())
+        previous = F.lag("price").over(whole)
+        return keyed.select(
+            *TICK_COLUMNS,
+            previous.alias("previous_price"),
+            (F.col("price") - previous).alias("variation"),
+        )
+
+    sliced = keyed.join(hot, "_skey", "left").withColumn(
+        "_slice",
+        F.coalesce(F.floor((_micros() - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("bigint"),
     )
-    in_bucket = Window.partitionBy("_skey", "_bucket").orderBy(*tick_order_asc())
-    windowed = keyed.select(
-        "*",
-        F.lag("price").over(in_bucket).alias("_prev"),
-        (F.row_number().over(in_bucket) == 1).alias("_first"),
+    in_slice = Window.partitionBy("_skey", "_slice").orderBy(*tick_order_asc())
+    windowed = sliced.select(
+        *TICK_COLUMNS,
+        "_skey",
+        "_slice",
+        F.lag("price").over(in_slice).alias("_prev"),
+        (F.row_number().over(in_slice) == 1).alias("_first"),
     )
-    bucket_ends = (
-        keyed.groupBy("_skey", "_bucket")
+    slice_ends = (
+        sliced.where(F.col("_width").isNotNull())
+        .groupBy("_skey", "_slice")
         .agg(F.max_by("price", tick_order_key()).alias("_last"))
         .select(
             "_skey",
-            "_bucket",
-            F.lag("_last").over(Window.partitionBy("_skey").orderBy("_bucket")).alias("_carry"),
+            "_slice",
+            F.lag("_last").over(Window.partitionBy("_skey").orderBy("_slice")).alias("_carry"),
         )
     )
     previous = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    return windowed.join(bucket_ends, ["_skey", "_bucket"], "left").select(
+    return windowed.join(slice_ends, ["_skey", "_slice"], "left").select(
         *TICK_COLUMNS,
         previous.alias("previous_price"),
         (F.col("price") - previous).alias("variation"),
@@ -106,11 +157,11 @@ def price_range_ranking(ticks: DataFrame) -> DataFrame:
     return rank_ranges(price_range(ticks))
 
 
-def volatility(ticks: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def volatility(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Sample standard deviation of variations, pooled per category of the later
     row, for categories with at least two variations (0.0 kept)."""
     return (
-        price_variation(ticks, bucket)
+        price_variation(ticks, rows_per_task)
         .groupBy("category")
         .agg(F.stddev_samp("variation").alias("volatility"), F.count("variation").alias("_n"))
         .where(F.col("_n") >= 2)
@@ -118,22 +169,22 @@ def volatility(ticks: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     )
 
 
-def symbol_volatility(ticks: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def symbol_volatility(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Each symbol's own variation deviation, for symbols with at least two variations."""
     return (
-        price_variation(ticks, bucket)
+        price_variation(ticks, rows_per_task)
         .groupBy("symbol")
         .agg(F.stddev_samp("variation").alias("volatility"), F.count("variation").alias("variations"))
         .where(F.col("variations") >= 2)
     )
 
 
-def symbol_report(ticks: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def symbol_report(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """One row per symbol: price statistics, range, own volatility, tick count and
     the category of its last row in time order."""
     n_var = F.count("variation")
     return (
-        price_variation(ticks, bucket)
+        price_variation(ticks, rows_per_task)
         .groupBy("symbol")
         .agg(
             F.avg("price").alias("avg_price"),
@@ -157,11 +208,11 @@ def symbol_report(ticks: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     )
 
 
-def category_comparison(ticks: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def category_comparison(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Per stored category: price statistics, volatility (NULL below two
     variations) and tick count, side by side."""
     return (
-        price_variation(ticks, bucket)
+        price_variation(ticks, rows_per_task)
         .groupBy("category")
         .agg(
             F.avg("price").alias("avg_price"),

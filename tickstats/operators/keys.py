@@ -27,3 +27,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON and text parsing) at least one task per core.
+
+    A large table already arrives in many splits and passes through without a
+    shuffle; only an input with fewer splits than cores (one small file) is
+    redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

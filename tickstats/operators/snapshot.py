@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tickstats.functions import typing as TY
 from tickstats.operators.history import latest_ticks
+from tickstats.operators.keys import spread_for_cpu
 
 HEADER = ("symbol", "price", "timestamp")
 
 
 def type_snapshot(rows: DataFrame) -> DataFrame:
     """Typed snapshot rows, one per input row (header lines and repeats stay)."""
-    return rows.select(
+    return spread_for_cpu(rows).select(
         F.col("symbol"),
         TY.price_from_text(F.col("price")).alias("price"),
         TY.timestamp_from_text(F.col("timestamp")).alias("timestamp"),
