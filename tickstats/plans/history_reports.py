@@ -174,10 +174,6 @@ SELECT symbol, price, "timestamp", category, count(*) AS copies
 FROM tick_history GROUP BY symbol, price, "timestamp", category HAVING count(*) >= 2
 """
 
-DEDUPE_HISTORY_SQL = """
-SELECT DISTINCT symbol, price, "timestamp", category FROM tick_history
-"""
-
 CONFLICTING_TICKS_SQL = """
 SELECT symbol, "timestamp", count(DISTINCT price) AS distinct_prices,
        min(price) AS min_price, max(price) AS max_price, count(*) AS rows
@@ -216,16 +212,6 @@ WHERE t.category IS NOT NULL AND t.category <> m.tier
 GROUP BY t.symbol, m.tier
 """
 
-RECLASSIFY_HISTORY_SQL = """
-SELECT symbol, price, "timestamp",
-       CASE WHEN symbol IN (SELECT symbol FROM markets WHERE tier = 'solid') THEN 'solid' ELSE 'meme' END AS category
-FROM tick_history
-"""
-
-COMPACT_HISTORY_SQL = """
-SELECT symbol, price, "timestamp", category FROM tick_history
-"""
-
 # ---------------------------------------------------------------- jobs
 
 
