@@ -100,3 +100,16 @@ def latest_observations(history: DataFrame, typed_snapshot: DataFrame) -> DataFr
     candidates = usable(history, "history", 1).unionByName(usable(typed_snapshot, "snapshot", 0))
     newest = F.max_by(F.struct("symbol", "price", "timestamp", "source"), F.struct("timestamp", "price", "_rank"))
     return candidates.groupBy("symbol").agg(newest.alias("row")).select("row.*")
+
+
+def latest_observations_of(observations: DataFrame) -> DataFrame:
+    """Per symbol, the newest usable row of ``(symbol, price, timestamp, source)``
+    observations from one source (greatest timestamp, then larger price)."""
+    usable = observations.where(
+        F.col("symbol").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("price").isNotNull()
+        & ~F.isnan("price")
+    )
+    newest = F.max_by(F.struct("symbol", "price", "timestamp", "source"), F.struct("timestamp", "price"))
+    return usable.groupBy("symbol").agg(newest.alias("row")).select("row.*")

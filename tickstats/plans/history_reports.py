@@ -48,7 +48,7 @@ FROM (SELECT symbol, max(price) - min(price) AS price_range
       FROM tick_history GROUP BY symbol HAVING max(price) - min(price) > 0)
 """
 
-_VARIATIONS_CTE = """
+VARIATIONS_CTE = """
 WITH v AS (
   SELECT symbol, price, "timestamp", category,
          price - lag(price) OVER (PARTITION BY symbol
@@ -56,17 +56,17 @@ WITH v AS (
   FROM tick_history)
 """
 
-VOLATILITY_SQL = _VARIATIONS_CTE + """
+VOLATILITY_SQL = VARIATIONS_CTE + """
 SELECT category, stddev_samp(variation) AS volatility
 FROM v GROUP BY category HAVING count(variation) >= 2
 """
 
-SYMBOL_VOLATILITY_SQL = _VARIATIONS_CTE + """
+SYMBOL_VOLATILITY_SQL = VARIATIONS_CTE + """
 SELECT symbol, stddev_samp(variation) AS volatility, count(variation) AS variations
 FROM v GROUP BY symbol HAVING count(variation) >= 2
 """
 
-SYMBOL_REPORT_SQL = _VARIATIONS_CTE + """
+SYMBOL_REPORT_SQL = VARIATIONS_CTE + """
 SELECT symbol, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price,
        max(price) - min(price) AS price_range, count(*) AS ticks,
        CASE WHEN count(variation) >= 2 THEN stddev_samp(variation) END AS volatility,
@@ -74,7 +74,7 @@ SELECT symbol, avg(price) AS avg_price, min(price) AS min_price, max(price) AS m
 FROM v GROUP BY symbol
 """
 
-CATEGORY_COMPARISON_SQL = _VARIATIONS_CTE + """
+CATEGORY_COMPARISON_SQL = VARIATIONS_CTE + """
 SELECT category, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price,
        CASE WHEN count(variation) >= 2 THEN stddev_samp(variation) END AS volatility,
        count(*) AS ticks
@@ -91,7 +91,7 @@ FROM (SELECT * FROM tick_history
       LIMIT 50)
 """
 
-_LATEST_CTE = """
+LATEST_STATS_CTE = """
 WITH latest AS (
   SELECT * FROM tick_history
   ORDER BY "timestamp" DESC NULLS LAST, symbol DESC NULLS LAST,
@@ -107,27 +107,27 @@ stats AS (
 solid AS (SELECT DISTINCT symbol FROM markets WHERE tier = 'solid')
 """
 
-RECENT_SYMBOL_STATS_SQL = _LATEST_CTE + """
+RECENT_SYMBOL_STATS_SQL = LATEST_STATS_CTE + """
 SELECT symbol, category, avg_price, min_price, max_price, last_timestamp FROM stats
 """
 
-RECENT_CATEGORY_MEAN_SQL = _LATEST_CTE + """
+RECENT_CATEGORY_MEAN_SQL = LATEST_STATS_CTE + """
 SELECT category, avg(avg_price) AS avg_price FROM stats GROUP BY category
 """
 
-MEME_SCATTER_SQL = _LATEST_CTE + """
+MEME_SCATTER_SQL = LATEST_STATS_CTE + """
 SELECT symbol, category, avg_price FROM stats
 WHERE symbol IS NULL OR symbol NOT IN (SELECT symbol FROM solid)
 """
 
-SOLID_FIRST_SYMBOLS_SQL = _LATEST_CTE + """
+SOLID_FIRST_SYMBOLS_SQL = LATEST_STATS_CTE + """
 SELECT s.symbol, s.category, s.avg_price, s.min_price, s.max_price, s.last_timestamp,
        CAST(row_number() OVER (ORDER BY (m.symbol IS NOT NULL) DESC, s.last_timestamp DESC NULLS LAST,
                                s.symbol DESC NULLS LAST) AS INTEGER) AS position
 FROM stats s LEFT JOIN solid m ON s.symbol = m.symbol
 """
 
-_ENRICH_CTE = """
+ENRICH_CTE = """
 WITH summary AS (
   SELECT symbol, avg(price) AS avg_price, max(price) - min(price) AS price_range
   FROM tick_history GROUP BY symbol),
@@ -139,9 +139,9 @@ enriched AS (
     ON r.symbol IS NOT DISTINCT FROM s.symbol)
 """
 
-ENRICH_RANKING_SQL = _ENRICH_CTE + "SELECT symbol, price_range, avg_price FROM enriched"
+ENRICH_RANKING_SQL = ENRICH_CTE + "SELECT symbol, price_range, avg_price FROM enriched"
 
-RANGE_VS_AVERAGE_SCATTER_SQL = _ENRICH_CTE + """
+RANGE_VS_AVERAGE_SCATTER_SQL = ENRICH_CTE + """
 SELECT symbol, price_range, avg_price,
        CASE WHEN symbol IN (SELECT symbol FROM markets WHERE tier = 'solid') THEN 'solid' ELSE 'meme' END AS series
 FROM enriched

@@ -40,15 +40,22 @@ MARKER = T.StructType([T.StructField("batch", T.StringType())])
 OUTPUT_COLUMNS = INGESTED_TICKS.fieldNames()
 
 # Ticks of accepted runs: finished runs whose distinct responses are all good.
-REFRESH_REPORTS_SQL = CHECKED_RESPONSES_CTE + """
+ACCEPTED_TICKS_CTE = CHECKED_RESPONSES_CTE + """
 , bad_runs AS (SELECT DISTINCT run_id FROM c WHERE reason IS NOT NULL),
 accepted AS (SELECT run_id FROM fetch_runs WHERE finished_at IS NOT NULL
-             AND run_id NOT IN (SELECT run_id FROM bad_runs))
-SELECT response_id, symbol, price, fetched_at AS "timestamp",
-       CASE WHEN symbol IN (SELECT symbol FROM markets WHERE tier = 'solid') THEN 'solid' ELSE 'meme' END AS category
-FROM g WHERE run_id IN (SELECT run_id FROM accepted)
+             AND run_id NOT IN (SELECT run_id FROM bad_runs)),
+batch AS (
+  SELECT response_id, symbol, price, fetched_at AS "timestamp",
+         CASE WHEN symbol IN (SELECT symbol FROM markets WHERE tier = 'solid') THEN 'solid' ELSE 'meme' END
+           AS category
+  FROM g WHERE run_id IN (SELECT run_id FROM accepted)),
+history_and_batch AS (
+  SELECT symbol, price, "timestamp", category FROM tick_history
+  UNION ALL SELECT symbol, price, "timestamp", category FROM batch)
 """
 
+REFRESH_REPORTS_SQL = ACCEPTED_TICKS_CTE + "SELECT * FROM batch"
+
 
 def new_batch_id() -> str:
     return uuid.uuid4().hex

@@ -14,6 +14,8 @@ from tickstats.operators import recent as R
 from tickstats.operators import snapshot as SN
 from tickstats.operators.membership import solid_set
 from tickstats.plans.ingest import history_store, rebuild_reports
+from tickstats.plans.quote_reports import CHECKED_RESPONSES_CTE
+from tickstats.plans.snapshot_reports import TYPED_SNAPSHOT_CTE
 from tickstats.schema import SNAPSHOT, TICKS
 from tickstats.session import fresh_folder, use_utc
 from tickstats.sources.files import MICROS_FORMAT, read_snapshot_csv
@@ -27,6 +29,32 @@ from tickstats.sources.tables import (
 )
 from tickstats.store import TickStore
 
+# ---------------------------------------------------------------- SQL statements
+
+QUARANTINE_BAD_PAYLOADS_SQL = CHECKED_RESPONSES_CTE + """
+SELECT response_id, run_id, requested_symbol, payload, reason FROM c WHERE reason IS NOT NULL
+"""
+
+SNAPSHOT_BAD_ROWS_SQL = TYPED_SNAPSHOT_CTE + """
+SELECT symbol, price_text AS price, ts_text AS "timestamp",
+       CASE WHEN symbol = 'symbol' AND price_text = 'price' AND ts_text = 'timestamp' THEN 'header'
+            WHEN symbol IS NULL THEN 'missing_symbol'
+            WHEN price_text IS NULL THEN 'missing_price'
+            WHEN price IS NULL THEN 'bad_price'
+            WHEN ts_text IS NULL THEN 'missing_timestamp'
+            ELSE 'bad_timestamp' END AS reason
+FROM typed WHERE symbol IS NULL OR price IS NULL OR "timestamp" IS NULL
+"""
+
+WRITE_SNAPSHOT_CSV_SQL = CHECKED_RESPONSES_CTE + """
+, bad_runs AS (SELECT DISTINCT run_id FROM c WHERE reason IS NOT NULL),
+newest AS (
+  SELECT run_id FROM fetch_runs
+  WHERE finished_at IS NOT NULL AND run_id NOT IN (SELECT run_id FROM bad_runs)
+  ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT symbol, price, fetched_at AS "timestamp" FROM g WHERE run_id IN (SELECT run_id FROM newest)
+"""
+
 # ---------------------------------------------------------------- CSV snapshot
 
 

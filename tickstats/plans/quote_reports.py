@@ -35,10 +35,6 @@ PARSE_QUOTES_SQL = CHECKED_RESPONSES_CTE + """
 SELECT response_id, run_id, symbol, price, fetched_at AS "timestamp" FROM g
 """
 
-QUARANTINE_BAD_PAYLOADS_SQL = CHECKED_RESPONSES_CTE + """
-SELECT response_id, run_id, requested_symbol, payload, reason FROM c WHERE reason IS NOT NULL
-"""
-
 SYMBOL_MISMATCH_RESPONSES_SQL = CHECKED_RESPONSES_CTE + """
 SELECT response_id, run_id, requested_symbol, symbol, lower(symbol) = lower(requested_symbol) AS case_only
 FROM g WHERE symbol <> requested_symbol
@@ -74,10 +70,6 @@ def parse_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return QT.parse_quotes(read_quote_responses(spark, data_dir))
 
 
-def quarantine_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return QT.quarantine_bad_payloads(read_quote_responses(spark, data_dir))
-
-
 def symbol_mismatch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return QT.symbol_mismatches(read_quote_responses(spark, data_dir))
 

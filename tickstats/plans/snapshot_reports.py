@@ -38,7 +38,7 @@ typed AS (
   FROM parts)
 """
 
-LOAD_SNAPSHOT_SQL = TYPED_SNAPSHOT_CTE + """
+TYPED_SNAPSHOT_SQL = TYPED_SNAPSHOT_CTE + """
 SELECT symbol, price, "timestamp" FROM typed
 """
 
@@ -57,17 +57,6 @@ SELECT symbol,
 FROM typed WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY symbol
 """
 
-SNAPSHOT_BAD_ROWS_SQL = TYPED_SNAPSHOT_CTE + """
-SELECT symbol, price_text AS price, ts_text AS "timestamp",
-       CASE WHEN symbol = 'symbol' AND price_text = 'price' AND ts_text = 'timestamp' THEN 'header'
-            WHEN symbol IS NULL THEN 'missing_symbol'
-            WHEN price_text IS NULL THEN 'missing_price'
-            WHEN price IS NULL THEN 'bad_price'
-            WHEN ts_text IS NULL THEN 'missing_timestamp'
-            ELSE 'bad_timestamp' END AS reason
-FROM typed WHERE symbol IS NULL OR price IS NULL OR "timestamp" IS NULL
-"""
-
 SNAPSHOT_QUALITY_REPORT_SQL = TYPED_SNAPSHOT_CTE + """
 SELECT count(*) AS rows,
        count(*) FILTER (WHERE symbol = 'symbol' AND price_text = 'price' AND ts_text = 'timestamp') AS header_rows,
@@ -96,7 +85,3 @@ def snapshot_latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.snapshot_quality_report(read_snapshot_rows(spark, data_dir))
-
-
-def snapshot_bad_row_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SN.snapshot_bad_rows(read_snapshot_rows(spark, data_dir))

@@ -138,15 +138,18 @@ class TickStore:
 
     # ------------------------------------------------------------ writing
 
-    def _writer(self, df: DataFrame, fmt: str | None = None):
-        return df.write.format(fmt or self.fmt).options(**self.options).mode("overwrite")
+    def _writer(self, df: DataFrame, partition_by: tuple[str, ...] = ()):
+        writer = df.write.format(self.fmt).options(**self.options).mode("overwrite")
+        return writer.partitionBy(*partition_by) if partition_by else writer
 
-    def replace(self, name: str, df: DataFrame, version: int | None = None) -> int:
+    def replace(
+        self, name: str, df: DataFrame, version: int | None = None, partition_by: tuple[str, ...] = ()
+    ) -> int:
         """Write ``df`` as the next version of ``name`` (or as ``version``, for
         jobs that number versions themselves to make a retry overwrite its own
         earlier attempt).  Readers switch to it when the write commits."""
         number = version if version is not None else (self.current_version(name) or 0) + 1
-        self._writer(df).save(self._version_dir(name, number))
+        self._writer(df, partition_by).save(self._version_dir(name, number))
         return number
 
     def link(self, name: str, path: str) -> int:
@@ -156,10 +159,10 @@ class TickStore:
         text.write.mode("overwrite").text(self._version_dir(name, number, link=True))
         return number
 
-    def append(self, name: str, df: DataFrame, batch: str) -> None:
+    def append(self, name: str, df: DataFrame, batch: str, partition_by: tuple[str, ...] = ()) -> None:
         """Append ``df`` to ``name`` as batch ``batch``; writing the same batch
         again replaces that batch rather than adding a second copy."""
         number = self.current_version(name)
         if number is None:
-            number = self.replace(name, df.limit(0))
-        self._writer(df).save(self._version_dir(name, number) + f".appends/{batch}")
+            number = self.replace(name, df.limit(0), partition_by=partition_by)
+        self._writer(df, partition_by).save(self._version_dir(name, number) + f".appends/{batch}")
