@@ -18,13 +18,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickstats.functions.ordering import tick_order_asc, tick_order_key
 from tickstats.operators.keys import symbol_key
-from tickstats.schema import TICK_COLUMNS
+from tickstats.schema import TICK_COLUMNS, TICKS
 
 SLICE_KEYS = ["skey", "day"]
 
+MOMENTS = T.StructType([
+    T.StructField("skey", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("mean", T.DoubleType()),
+    T.StructField("m2", T.DoubleType()),
+])
+
+ENDS = T.StructType([
+    T.StructField("skey", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("last_price", T.DoubleType()),
+])
+
+SLICED_TICKS = T.StructType([
+    *TICKS.fields,
+    T.StructField("skey", T.StringType()),
+    T.StructField("day", T.DateType()),
+])
+
 
 def with_slice_keys(ticks: DataFrame) -> DataFrame:
     return ticks.select(*TICK_COLUMNS, symbol_key().alias("skey"), F.to_date("timestamp").alias("day"))

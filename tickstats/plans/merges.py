@@ -202,6 +202,9 @@ def merge_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- volatility
 
 
+VOL_TICKS = T.StructType([*M.SLICED_TICKS.fields, T.StructField("month", T.StringType())])
+
+
 def _by_month(sliced: DataFrame) -> DataFrame:
     """Stored ticks are partitioned by month, so a batch rereads only the months
     it touches (a list bounded by the calendar, not by the data)."""
@@ -215,8 +218,8 @@ def build_volatility_state(store: TickStore, ticks: DataFrame) -> None:
     store.replace("vol_moments", M.slice_moments(sliced), version=1)
     store.replace("vol_ends", M.slice_ends(sliced), version=1)
     store.replace("vol_ticks", _by_month(sliced), version=1, partition_by=("month",))
-    ends = store.read("vol_ends")
-    store.replace("volatility", M.volatility_from_slices(store.read("vol_moments"), ends), version=1)
+    moments, ends = store.read("vol_moments", M.MOMENTS), store.read("vol_ends", M.ENDS)
+    store.replace("volatility", M.volatility_from_slices(moments, ends), version=1)
 
 
 def apply_volatility_batch(store: TickStore, batch: DataFrame, version: int) -> None:
@@ -231,15 +234,15 @@ def apply_volatility_batch(store: TickStore, batch: DataFrame, version: int) ->
     touched = sliced_batch.select(*M.SLICE_KEYS).distinct()
     if store.current_version("vol_ends") < version:
         months = [r[0] for r in _by_month(touched).select("month").distinct().collect()]
-        stored = store.read("vol_ticks").where(F.col("month").isin(months))
+        stored = store.read("vol_ticks", VOL_TICKS).where(F.col("month").isin(months))
         rows = stored.join(touched, M.SLICE_KEYS, "left_semi").select(*sliced_batch.columns)
         rebuilt = rows.unionByName(sliced_batch)
-        moments = store.read("vol_moments").join(touched, M.SLICE_KEYS, "left_anti")
-        ends = store.read("vol_ends").join(touched, M.SLICE_KEYS, "left_anti")
+        moments = store.read("vol_moments", M.MOMENTS).join(touched, M.SLICE_KEYS, "left_anti")
+        ends = store.read("vol_ends", M.ENDS).join(touched, M.SLICE_KEYS, "left_anti")
         store.replace("vol_moments", moments.unionByName(M.slice_moments(rebuilt)), version=version)
         store.replace("vol_ends", ends.unionByName(M.slice_ends(rebuilt)), version=version)
     store.append("vol_ticks", _by_month(sliced_batch), _batch_name(version), partition_by=("month",))
-    result = M.volatility_from_slices(store.read("vol_moments"), store.read("vol_ends"))
+    result = M.volatility_from_slices(store.read("vol_moments", M.MOMENTS), store.read("vol_ends", M.ENDS))
     store.replace("volatility", result, version=version)
 
 

@@ -121,9 +121,17 @@ class TickStore:
         folder = self._version_dir(name, number) + ".appends"
         batch_paths = [f"{folder}/{b}" for b in self.batches(name)]
         if batch_paths:
-            frame = frame.unionByName(self._reader(schema).load(*batch_paths))
+            frame = frame.unionByName(self._reader(schema).load(batch_paths))
         return frame
 
+    def read_version(self, name: str, number: int, schema: T.StructType) -> DataFrame:
+        """Version ``number`` of ``name`` (without appended batches); empty when
+        that version was never committed."""
+        path = self._version_dir(name, number)
+        if not self._committed(path):
+            return self.spark.createDataFrame([], schema)
+        return self._reader(schema).load(path)
+
     def version_path(self, name: str) -> str:
         """Folder of the current version of ``name`` (the dataset itself for a link)."""
         versions = self.versions(name)

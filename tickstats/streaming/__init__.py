@@ -1,0 +1 @@
+"""Structured Streaming versions of the history reports and ingestion jobs."""
