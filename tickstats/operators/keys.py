@@ -36,6 +36,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     shuffle; only an input with fewer splits than cores (one small file) is
     redistributed.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
