@@ -119,9 +119,10 @@ class TickStore:
             schema = self._reader(None, "parquet" if link else None).load(base).schema
         frame = self._reader(schema, "parquet" if link else None).load(base)
         folder = self._version_dir(name, number) + ".appends"
-        batch_paths = [f"{folder}/{b}" for b in self.batches(name)]
-        if batch_paths:
-            frame = frame.unionByName(self._reader(schema).load(batch_paths))
+        # Each batch is its own dataset root (it may be partitioned), so batches
+        # are scanned separately and unioned.
+        for batch in self.batches(name):
+            frame = frame.unionByName(self._reader(schema).load(f"{folder}/{batch}"))
         return frame
 
     def read_version(self, name: str, number: int, schema: T.StructType) -> DataFrame:
