@@ -59,7 +59,9 @@ def hot_symbol_slices(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TA
     return F.broadcast(ticks.sparkSession.createDataFrame(found, hot.schema))
 
 
-def price_variation(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def price_variation(
+    ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``previous_price`` and ``variation`` to every tick.
 
     Within a symbol, rows are ordered by timestamp, price and category
@@ -69,15 +71,17 @@ def price_variation(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
     Most symbols are windowed whole.  A hot symbol (more than ``rows_per_task``
     rows) is cut into time slices that are windowed in separate tasks; the
     first row of each slice then takes the last price of the symbol's previous
-    non-empty slice from a small per-slice summary.
+    non-empty slice from a small per-slice summary.  Columns named in ``keep``
+    are carried through unchanged.
     """
-    keyed = ticks.select(*TICK_COLUMNS, symbol_key().alias("_skey"))
+    columns = [*TICK_COLUMNS, *keep]
+    keyed = ticks.select(*columns, symbol_key().alias("_skey"))
     hot = hot_symbol_slices(ticks, rows_per_task)
     if hot is None:
         whole = Window.partitionBy("_skey").orderBy(*tick_order_asc())
         previous = F.lag("price").over(whole)
         return keyed.select(
-            *TICK_COLUMNS,
+            *columns,
             previous.alias("previous_price"),
             (F.col("price") - previous).alias("variation"),
         )
@@ -88,7 +92,7 @@ def price_variation(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
     )
     in_slice = Window.partitionBy("_skey", "_slice").orderBy(*tick_order_asc())
     windowed = sliced.select(
-        *TICK_COLUMNS,
+        *columns,
         "_skey",
         "_slice",
         F.lag("price").over(in_slice).alias("_prev"),
@@ -106,7 +110,7 @@ def price_variation(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
     )
     previous = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     return windowed.join(slice_ends, ["_skey", "_slice"], "left").select(
-        *TICK_COLUMNS,
+        *columns,
         previous.alias("previous_price"),
         (F.col("price") - previous).alias("variation"),
     )

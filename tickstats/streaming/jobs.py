@@ -183,3 +183,32 @@ def decide_runs(
 
 
 _DECIDED = "run_id bigint, batch string"
+
+
+# ---------------------------------------------------------------- price alerts
+
+LAST_TICKS = T.StructType([*TICKS.fields])
+
+
+def price_alerts_stream(
+    ticks: DataFrame, thresholds: DataFrame, store: TickStore, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Alert when a symbol's price crosses its threshold as ticks arrive.
+
+    Each micro-batch is ordered by time within each symbol behind the symbol's
+    newest stored tick, so the first tick of a batch compares with the last one
+    seen before it.  Alerts are appended per micro-batch; the per-symbol last
+    tick (one row per symbol) is versioned by micro-batch id.  A tick older
+    than the newest one already seen compares with its neighbours in the batch.
+    """
+    from tickstats.operators.alerts import crossings
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        previous = store.read_version("last_ticks", batch_id, LAST_TICKS).withColumn("_seen", F.lit(True))
+        current = batch.select(*TICK_COLUMNS).withColumn("_seen", F.lit(False))
+        merged = H.price_variation(previous.unionByName(current), keep=("_seen",)).where(~F.col("_seen"))
+        store.append("price_alerts", crossings(merged, thresholds), f"{batch_id:012d}")
+        latest = H.latest_price_per_symbol(previous.drop("_seen").unionByName(current.drop("_seen")))
+        store.replace("last_ticks", latest, version=batch_id + 1)
+
+    return _start(ticks, checkpoint, sink, "append", once)
