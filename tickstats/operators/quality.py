@@ -52,36 +52,50 @@ def conflicting_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def history_quality_report(ticks: DataFrame, markets: DataFrame) -> DataFrame:
-    """One row of data-quality counts over the whole history."""
+    """One row of data-quality counts over the whole history.
+
+    One shuffle on (symbol, timestamp) serves every count: distinct rows and
+    distinct prices per (symbol, timestamp) are both finer groupings of that
+    key, so they aggregate inside the same partitions.
+    """
     universe = bounded_broadcast(markets.select(F.col("symbol").alias("_known")).distinct())
-    flagged = ticks.join(universe, ticks["symbol"] == universe["_known"], "left")
+    flagged = ticks.join(universe, ticks["symbol"] == universe["_known"], "left").select(
+        *TICK_COLUMNS, F.col("_known").isNotNull().alias("_listed"), symbol_key().alias("_skey")
+    )
+    by_pair = flagged.repartition("_skey", "timestamp")
+    distinct_rows = by_pair.groupBy("_skey", *TICK_COLUMNS, "_listed").agg(F.count(F.lit(1)).alias("_n"))
 
     def count_if(cond):
-        return F.count(F.when(cond, F.lit(1)))
+        return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
 
     price = F.col("price")
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("rows"),
+    counts = distinct_rows.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         count_if(F.col("symbol").isNull()).alias("null_symbol"),
-        count_if(F.col("symbol").isNotNull() & F.col("_known").isNull()).alias("unknown_symbol"),
+        count_if(F.col("symbol").isNotNull() & ~F.col("_listed")).alias("unknown_symbol"),
         count_if(price.isNull()).alias("null_price"),
         count_if(F.isnan(price)).alias("nan_price"),
         count_if(price <= 0).alias("nonpositive_price"),
         count_if(F.col("category").isNull()).alias("null_category"),
         count_if(F.col("category").isNotNull() & ~F.col("category").isin(SOLID, MEME)).alias("other_category"),
+        F.count(F.lit(1)).alias("_distinct"),
+    )
+    conflicts = (
+        distinct_rows.select("_skey", "timestamp", "price")
+        .distinct()
+        .groupBy("_skey", "timestamp")
+        .agg(F.count("price").alias("_prices"))
+        .where(F.col("_prices") >= 2)
+        .agg(F.count(F.lit(1)))
+        .scalar()
     )
-    distinct_rows = dedupe(ticks).agg(F.count(F.lit(1))).scalar()
-    conflicts = conflicting_ticks(ticks).agg(F.count(F.lit(1))).scalar()
+    filled = [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in (
+        "rows", "null_symbol", "unknown_symbol", "null_price", "nan_price", "nonpositive_price",
+        "null_category", "other_category",
+    )]
     return counts.select(
-        "rows",
-        "null_symbol",
-        "unknown_symbol",
-        "null_price",
-        "nan_price",
-        "nonpositive_price",
-        "null_category",
-        "other_category",
-        (F.col("rows") - distinct_rows).alias("duplicate_rows"),
+        *filled,
+        (F.col("rows") - F.col("_distinct")).alias("duplicate_rows"),
         conflicts.alias("conflicting_keys"),
     )
 
