@@ -312,3 +312,21 @@ def price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("usable"), q.alias("_q"))
         .select("symbol", "usable", F.col("_q")[0].alias("median_price"), F.col("_q")[1].alias("p95_price"))
     )
+
+
+def daily_candles(ticks: DataFrame) -> DataFrame:
+    """Open, high, low and close price and tick count per symbol and UTC day.
+
+    Only usable prices (non-NULL, not NaN) count; open and close are the first
+    and last of them in time order (timestamp, then price, then category).
+    A partial/final aggregate per (symbol, day), so a hot symbol is combined
+    map-side.
+    """
+    usable = ticks.where(F.col("price").isNotNull() & ~F.isnan("price"))
+    return usable.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
+        F.min_by("price", tick_order_key()).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", tick_order_key()).alias("close_price"),
+        F.count(F.lit(1)).alias("ticks"),
+    )

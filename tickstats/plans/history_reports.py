@@ -212,6 +212,16 @@ WHERE t.category IS NOT NULL AND t.category <> m.tier
 GROUP BY t.symbol, m.tier
 """
 
+SYMBOL_DAILY_CANDLES_SQL = """
+SELECT symbol, CAST("timestamp" AS DATE) AS day,
+       first(price ORDER BY "timestamp", price, category NULLS FIRST) AS open_price,
+       max(price) AS high_price, min(price) AS low_price,
+       last(price ORDER BY "timestamp", price, category NULLS FIRST) AS close_price,
+       count(*) AS ticks
+FROM tick_history WHERE price IS NOT NULL AND NOT isnan(price)
+GROUP BY 1, 2
+"""
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -317,3 +327,7 @@ def unknown_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.category_drift(read_ticks(spark, data_dir), read_markets(spark, data_dir))
+
+
+def symbol_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.daily_candles(read_ticks(spark, data_dir))
