@@ -9,6 +9,7 @@ compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstats.operators import history as H
 from tickstats.operators import quality as Q
@@ -284,8 +285,13 @@ def solid_first_symbols(spark: SparkSession, data_dir: str, n: int = 50) -> Data
 
 
 def enrich_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking and summary built from one history share one per-symbol
+    aggregate, and every ranked symbol has its own summary row, so the join
+    reduces to one pass.  ``operators.recent.enrich_ranking`` joins stored
+    tables that may come from different histories."""
     summary = H.symbol_summary(read_ticks(spark, data_dir))
-    return R.enrich_ranking(H.ranges_from_summary(summary), summary)
+    price_range = F.col("max_price") - F.col("min_price")
+    return summary.where(price_range > 0).select("symbol", price_range.alias("price_range"), "avg_price")
 
 
 def range_vs_average_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
