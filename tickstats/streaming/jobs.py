@@ -145,8 +145,14 @@ def ingest_quotes_stream(
     once the newest response time seen passes its finish time by ``lateness``:
     accepted when none of its responses is bad.  Ticks of accepted runs (one
     per response id, however often delivered) are appended to the history and
-    to ``ingested_ticks``.  ``decide_runs(..., final=True)`` decides the rest
-    when the source is known to be complete.
+    to ``ingested_ticks``; a decided run is never appended again.
+    ``decide_runs(..., final=True)`` decides the rest when the source is known
+    to be complete.
+
+    No response marks the end of a run, so ``lateness`` must cover the longest
+    delivery delay: a response arriving later than that after its run was
+    decided is not counted.  Responses that arrive roughly in time order (with
+    copies and retries) give the same ticks as a batch refresh.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -170,7 +176,9 @@ def decide_runs(
     if not final:
         newest = seen.agg(F.max("fetched_at")).scalar()
         finished = finished.where(F.col("finished_at") <= newest - F.expr(f"INTERVAL {lateness}"))
-    pending = finished.join(ledger, "run_id", "left_anti").select("run_id")
+    # Only runs with responses seen are decided; a run without any adds nothing.
+    answered = seen.select("run_id").distinct()
+    pending = finished.join(ledger, "run_id", "left_anti").join(answered, "run_id", "left_semi").select("run_id")
     bad = seen.where(~F.col("good")).select("run_id").distinct()
     accepted = pending.join(bad, "run_id", "left_anti")
     good = seen.where(F.col("good")).join(accepted, "run_id", "left_semi")
