@@ -168,3 +168,14 @@ def test_store_appends_are_idempotent_per_batch(spark):
     assert store.read("history", TICKS).count() == 2
     store.replace("history", batch)
     assert store.read("history", TICKS).count() == 1
+
+
+def test_normalize_ticks_types_text_and_numbers(spark):
+    from tickstats.operators.snapshot import normalize_ticks
+
+    text = spark.createDataFrame([("A", "1.5", "2025-01-01T00:00:00Z", "meme"), ("B", "x", "bad", None)],
+                                 "symbol string, price string, timestamp string, category string")
+    assert [tuple(r) for r in normalize_ticks(text).collect()] == [
+        ("A", 1.5, ts("2025-01-01T00:00:00"), "meme"), ("B", None, None, None)]
+    numbers = spark.createDataFrame([("A", 2, ts("2025-01-01T00:00:00"))], "symbol string, price int, timestamp timestamp_ntz")
+    assert dict(normalize_ticks(numbers).dtypes) == {"symbol": "string", "price": "double", "timestamp": "timestamp_ntz"}

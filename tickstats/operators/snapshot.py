@@ -26,6 +26,22 @@ def type_snapshot(rows: DataFrame) -> DataFrame:
     )
 
 
+def normalize_ticks(df: DataFrame) -> DataFrame:
+    """Coerce ``price`` to DOUBLE and ``timestamp`` to a UTC TIMESTAMP_NTZ,
+    whatever their input types; other columns pass through.
+
+    Text is typed by the snapshot rules (decimal number or NaN; ISO-8601 with
+    an optional offset), anything else is cast; values that do not type
+    become NULL rather than failing the job.
+    """
+    types = dict(df.dtypes)
+    price = F.col("price")
+    ts = F.col("timestamp")
+    typed_price = TY.price_from_text(price) if types.get("price") == "string" else price.try_cast("double")
+    typed_ts = TY.timestamp_from_text(ts) if types.get("timestamp") == "string" else ts.try_cast("timestamp_ntz")
+    return df.withColumns({"price": typed_price, "timestamp": typed_ts})
+
+
 def _is_header() -> F.Column:
     return (
         (F.col("symbol") == HEADER[0]) & (F.col("price") == HEADER[1]) & (F.col("timestamp") == HEADER[2])

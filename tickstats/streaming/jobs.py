@@ -188,6 +188,10 @@ def decide_runs(
     store.append("decided_runs", pending.withColumn("batch", F.lit(batch)), batch)
     store.append("ingested_ticks", ticks, batch)
     store.append("history", store.read_batch("ingested_ticks", batch, INGESTED_TICKS).select(*TICK_COLUMNS), batch)
+    # Keep only responses of runs not decided before this batch, so the next
+    # micro-batch reads open runs only; this batch's runs stay until then, so
+    # a retry of this batch still finds their responses.
+    store.replace("seen_responses", seen.join(ledger.select("run_id"), "run_id", "left_anti"))
 
 
 _DECIDED = "run_id bigint, batch string"
