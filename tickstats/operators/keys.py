@@ -19,12 +19,18 @@ def symbol_key(symbol: Column | str = "symbol") -> Column:
     return F.when(col.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), col))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
 
-    Larger inputs are returned as they are and joined by shuffle.
+    ``bounded_by`` is a cheaper frame with at least as many rows as ``df``
+    (for example the table a distinct projection is taken from); counting it
+    skips the shuffle of the distinct.  Larger inputs are returned as they are
+    and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -18,17 +18,26 @@ from tickstats.schema import MEME, SOLID
 
 
 def solid_set(markets: DataFrame) -> DataFrame:
-    """One row per solid symbol of the universe."""
-    return markets.where(F.col("tier") == SOLID).select("symbol").distinct()
+    """The solid symbols of the universe (rows with tier 'solid').
+
+    Not de-duplicated here: the membership joins de-duplicate after proving
+    the size bound on these rows, which needs no shuffle.
+    """
+    return markets.where(F.col("tier") == SOLID).select("symbol")
+
+
+def _members(solid: DataFrame, *columns) -> DataFrame:
+    """The distinct solid set as a broadcast side, its size proven first."""
+    return bounded_broadcast(solid.select(*columns).distinct(), bounded_by=solid)
 
 
 def solid_set_of(spark: SparkSession, symbols: Iterable[str]) -> DataFrame:
     """A solid set given as a list of symbols."""
-    return spark.createDataFrame([(s,) for s in symbols], "symbol string").distinct()
+    return spark.createDataFrame([(s,) for s in symbols], "symbol string")
 
 
 def _flag(df: DataFrame, solid: DataFrame, flag: str) -> DataFrame:
-    members = bounded_broadcast(solid.select(F.col("symbol").alias("_solid_symbol"), F.lit(True).alias(flag)))
+    members = _members(solid, F.col("symbol").alias("_solid_symbol"), F.lit(True).alias(flag))
     joined = df.join(members, df["symbol"] == members["_solid_symbol"], "left").drop("_solid_symbol")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -49,5 +58,5 @@ def with_membership(df: DataFrame, solid: DataFrame, name: str = "is_solid") ->
 def filter_members(df: DataFrame, solid: DataFrame, keep: bool = True) -> DataFrame:
     """Rows whose symbol is (``keep=True``) or is not (``keep=False``) in the
     solid set; NULL symbols fall on the non-member side."""
-    members = bounded_broadcast(solid.select("symbol").distinct())
+    members = _members(solid, "symbol")
     return df.join(members, "symbol", "left_semi" if keep else "left_anti")

@@ -58,7 +58,7 @@ def history_quality_report(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     distinct prices per (symbol, timestamp) are both finer groupings of that
     key, so they aggregate inside the same partitions.
     """
-    universe = bounded_broadcast(markets.select(F.col("symbol").alias("_known")).distinct())
+    universe = bounded_broadcast(markets.select(F.col("symbol").alias("_known")).distinct(), bounded_by=markets)
     flagged = ticks.join(universe, ticks["symbol"] == universe["_known"], "left").select(
         *TICK_COLUMNS, F.col("_known").isNotNull().alias("_listed"), symbol_key().alias("_skey")
     )
