@@ -82,3 +82,22 @@ def test_quote_stream_over_several_batches_equals_refresh(spark, data_root):
     assert 0 < decided_early <= len(got)
     assert_same_rows(got, duck_for(folder).execute(ingest.REFRESH_REPORTS_SQL).fetchall())
     assert store.read("history", TICKS).count() == len(got)
+
+
+def test_dashboard_panels_carry_the_stored_reports(spark, data_root):
+    from tickstats.plans.publish import dashboard_tables
+
+    folder = f"{data_root}/sf0.01"
+    panels = dashboard_tables(spark, folder).cache()
+    names = {r.panel for r in panels.select("panel").distinct().collect()}
+    assert names == {
+        "symbol_table", "category_bars", "range_bars", "volatility_bars", "category_cards",
+        "range_vs_average", "meme_scatter", "snapshot_table",
+    }
+    bars = {r.key: r.value for r in panels.where("panel = 'volatility_bars'").collect()}
+    expected = {r.category: r.volatility for r in H.volatility(read_ticks(spark, folder)).collect()}
+    assert set(bars) == set(expected)
+    for key, value in expected.items():
+        assert math.isclose(bars[key], value, rel_tol=1e-9)
+    ranks = panels.where("panel = 'range_bars' AND metric = 'position'").count()
+    assert ranks == H.price_range(read_ticks(spark, folder)).count()

@@ -223,6 +223,12 @@ FROM tick_history WHERE price IS NOT NULL AND NOT isnan(price)
 GROUP BY 1, 2
 """
 
+CATEGORY_DAILY_VOLATILITY_SQL = VARIATIONS_CTE + """
+SELECT category, CAST("timestamp" AS DATE) AS day, stddev_samp(variation) AS volatility,
+       count(variation) AS variations
+FROM v GROUP BY 1, 2 HAVING count(variation) >= 2
+"""
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -337,3 +343,12 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.daily_candles(read_ticks(spark, data_dir))
+
+
+def category_daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility of each stored category per UTC day (days with at least two
+    variations): the series the volatility alerts compare against."""
+    from tickstats.operators.alerts import daily_volatility
+
+    daily = daily_volatility(H.price_variation(read_ticks(spark, data_dir)), "category", min_variations=2)
+    return daily.select(F.col("key").alias("category"), "day", "volatility", "variations")
