@@ -25,6 +25,15 @@ tick = st.tuples(
 )
 
 
+# The same, with every price a number.
+priced_tick = st.tuples(
+    st.sampled_from(["AAA", "BBB", "aaa", None]),
+    st.sampled_from([1.0, 2.5, 100.0, 1e-8]),
+    st.integers(min_value=0, max_value=5).map(lambda h: START + dt.timedelta(hours=h)),
+    st.sampled_from(["solid", "meme", None]),
+)
+
+
 def _order_key(row):
     _, price, ts, category = row
     price_key = (0, 0.0) if price is None else ((2, 0.0) if math.isnan(price) else (1, price))
@@ -67,7 +76,7 @@ def test_variation_and_volatility_match_plain_python(spark, rows):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(tick.filter(lambda r: r[1] is not None and not math.isnan(r[1])), min_size=2, max_size=25))
+@given(rows=st.lists(priced_tick, min_size=2, max_size=25))
 def test_variations_sum_to_last_minus_first(spark, rows):
     df = spark.createDataFrame(rows, TICKS)
     sums = {}
