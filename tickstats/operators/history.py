@@ -71,7 +71,7 @@ def price_variation(
     Most symbols are windowed whole.  A hot symbol (more than ``rows_per_task``
     rows) is cut into time slices that are windowed in separate tasks; the
     first row of each slice then takes the last price of the symbol's previous
-    non-empty slice from a small per-slice summary.  Columns named in ``keep``
+    non-empty slice, carried in by one extra row per slice.  Columns named in ``keep``
     are carried through unchanged.
     """
     columns = [*TICK_COLUMNS, *keep]
@@ -90,29 +90,29 @@ def price_variation(
         "_slice",
         F.coalesce(F.floor((_micros() - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("bigint"),
     )
-    in_slice = Window.partitionBy("_skey", "_slice").orderBy(*tick_order_asc())
-    windowed = sliced.select(
-        *columns,
-        "_skey",
-        "_slice",
-        F.lag("price").over(in_slice).alias("_prev"),
-        (F.row_number().over(in_slice) == 1).alias("_first"),
-    )
-    slice_ends = (
+    # One carry row per slice of a hot symbol: the last price of the previous
+    # non-empty slice, sorted ahead of the slice's own rows.  Rows and carry
+    # rows share one shuffle, and the first row of each slice takes its
+    # previous price from the carry row.
+    carry = (
         sliced.where(F.col("_width").isNotNull())
         .groupBy("_skey", "_slice")
         .agg(F.max_by("price", tick_order_key()).alias("_last"))
         .select(
             "_skey",
             "_slice",
-            F.lag("_last").over(Window.partitionBy("_skey").orderBy("_slice")).alias("_carry"),
+            F.lag("_last").over(Window.partitionBy("_skey").orderBy("_slice")).alias("price"),
+            F.lit(0).alias("_own"),
         )
     )
-    previous = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    return windowed.join(slice_ends, ["_skey", "_slice"], "left").select(
-        *columns,
-        previous.alias("previous_price"),
-        (F.col("price") - previous).alias("variation"),
+    rows = sliced.select(*columns, "_skey", "_slice", F.lit(1).alias("_own"))
+    in_slice = Window.partitionBy("_skey", "_slice").orderBy(F.col("_own"), *tick_order_asc())
+    previous = F.lag("price").over(in_slice)
+    return (
+        rows.unionByName(carry, allowMissingColumns=True)
+        .select(*columns, "_own", previous.alias("previous_price"))
+        .where(F.col("_own") == 1)
+        .select(*columns, "previous_price", (F.col("price") - F.col("previous_price")).alias("variation"))
     )
 
 
