@@ -179,3 +179,17 @@ def test_normalize_ticks_types_text_and_numbers(spark):
         ("A", 1.5, ts("2025-01-01T00:00:00"), "meme"), ("B", None, None, None)]
     numbers = spark.createDataFrame([("A", 2, ts("2025-01-01T00:00:00"))], "symbol string, price int, timestamp timestamp_ntz")
     assert dict(normalize_ticks(numbers).dtypes) == {"symbol": "string", "price": "double", "timestamp": "timestamp_ntz"}
+
+
+def test_store_readers_ignore_uncommitted_versions_and_batches(spark):
+    store = TickStore(spark, tempfile.mkdtemp(prefix="store-commit-test-"))
+    one = history(spark, [("A", 1.0, ts("2025-01-01T00:00:00"), "meme")])
+    store.replace("history", one)
+    # A version and a batch whose writes never committed (no _SUCCESS marker).
+    two = history(spark, [("B", 2.0, ts("2025-01-01T00:00:00"), "meme")] * 3)
+    two.write.parquet(store.root + "/history/v00000002")
+    os.remove(store.root + "/history/v00000002/_SUCCESS")
+    two.write.parquet(store.root + "/history/v00000001.appends/half")
+    os.remove(store.root + "/history/v00000001.appends/half/_SUCCESS")
+    assert [r.symbol for r in store.read("history", TICKS).collect()] == ["A"]
+    assert store.current_version("history") == 1
