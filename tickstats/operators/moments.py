@@ -1,7 +1,7 @@
 """Volatility kept as mergeable moments, so new ticks update it without
 re-reading the whole history.
 
-The history is cut into (symbol, UTC day) slices.  Each slice keeps
+The history is cut into (symbol, UTC hour) slices.  Each slice keeps
 
 * the moments ``(n, mean, m2)`` of the variations between its own
   consecutive rows, per category of the later row, and
@@ -24,11 +24,16 @@ from tickstats.functions.ordering import tick_order_asc, tick_order_key
 from tickstats.operators.keys import symbol_key
 from tickstats.schema import TICK_COLUMNS, TICKS
 
-SLICE_KEYS = ["skey", "day"]
+SLICE_KEYS = ["skey", "slice"]
+
+# Slice length: one hour keeps the rows a rebuild orders in one task small even
+# for a symbol holding a large share of all ticks.
+SLICE_MICROS = 3_600_000_000
+_EPOCH = "1970-01-01 00:00:00"
 
 MOMENTS = T.StructType([
     T.StructField("skey", T.StringType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("slice", T.LongType()),
     T.StructField("category", T.StringType()),
     T.StructField("n", T.LongType()),
     T.StructField("mean", T.DoubleType()),
@@ -37,7 +42,7 @@ MOMENTS = T.StructType([
 
 ENDS = T.StructType([
     T.StructField("skey", T.StringType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("slice", T.LongType()),
     T.StructField("price", T.DoubleType()),
     T.StructField("category", T.StringType()),
     T.StructField("last_price", T.DoubleType()),
@@ -46,12 +51,21 @@ ENDS = T.StructType([
 SLICED_TICKS = T.StructType([
     *TICKS.fields,
     T.StructField("skey", T.StringType()),
+    T.StructField("slice", T.LongType()),
     T.StructField("day", T.DateType()),
 ])
 
 
 def with_slice_keys(ticks: DataFrame) -> DataFrame:
-    return ticks.select(*TICK_COLUMNS, symbol_key().alias("skey"), F.to_date("timestamp").alias("day"))
+    """Add the symbol key, the hour slice (counted from the epoch, independent
+    of any time zone) and the UTC day."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("timestamp"))
+    return ticks.select(
+        *TICK_COLUMNS,
+        symbol_key().alias("skey"),
+        F.floor(micros / SLICE_MICROS).cast("bigint").alias("slice"),
+        F.to_date("timestamp").alias("day"),
+    )
 
 
 def slice_moments(sliced: DataFrame) -> DataFrame:
@@ -77,8 +91,8 @@ def slice_ends(sliced: DataFrame) -> DataFrame:
 def crossing_moments(ends: DataFrame) -> DataFrame:
     """The variation from each slice's first row back to the symbol's previous
     slice's last row, as one-value moments.  ``ends`` has one row per slice,
-    so a symbol's window holds one row per active day."""
-    previous = F.lag("last_price").over(Window.partitionBy("skey").orderBy("day"))
+    so a symbol's window holds one row per active hour."""
+    previous = F.lag("last_price").over(Window.partitionBy("skey").orderBy("slice"))
     crossing = ends.select("category", (F.col("price") - previous).alias("v")).where(F.col("v").isNotNull())
     return crossing.select("category", F.lit(1).cast("bigint").alias("n"), F.col("v").alias("mean"),
                            F.lit(0.0).alias("m2"))

@@ -208,7 +208,8 @@ VOL_TICKS = T.StructType([*M.SLICED_TICKS.fields, T.StructField("month", T.Strin
 def _by_month(sliced: DataFrame) -> DataFrame:
     """Stored ticks are partitioned by month, so a batch rereads only the months
     it touches (a list bounded by the calendar, not by the data)."""
-    return sliced.withColumn("month", F.date_format("day", "yyyy-MM"))
+    month = F.concat_ws("-", F.year("day").cast("string"), F.lpad(F.month("day").cast("string"), 2, "0"))
+    return sliced.withColumn("month", month)
 
 
 def build_volatility_state(store: TickStore, ticks: DataFrame) -> None:
@@ -225,7 +226,7 @@ def build_volatility_state(store: TickStore, ticks: DataFrame) -> None:
 def apply_volatility_batch(store: TickStore, batch: DataFrame, version: int) -> None:
     """Fold a batch of ticks into the volatility state as ``version``.
 
-    Only the (symbol, day) slices the batch touches are rebuilt: their stored
+    Only the (symbol, hour) slices the batch touches are rebuilt: their stored
     rows are read from the day partitions the batch falls into, merged with
     the batch, and their moments and ends replaced.  Crossing variations and
     the pooled result are then recomputed from the small per-slice tables.
@@ -233,7 +234,7 @@ def apply_volatility_batch(store: TickStore, batch: DataFrame, version: int) ->
     sliced_batch = M.with_slice_keys(batch.select(*TICK_COLUMNS))
     touched = sliced_batch.select(*M.SLICE_KEYS).distinct()
     if store.current_version("vol_ends") < version:
-        months = [r[0] for r in _by_month(touched).select("month").distinct().collect()]
+        months = [r[0] for r in _by_month(sliced_batch).select("month").distinct().collect()]
         stored = store.read("vol_ticks", VOL_TICKS).where(F.col("month").isin(months))
         rows = stored.join(touched, M.SLICE_KEYS, "left_semi").select(*sliced_batch.columns)
         rebuilt = rows.unionByName(sliced_batch)
