@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tests.conftest import assert_same_rows
-from tests.fixtures import history, markets
+from tests.fixtures import history, markets, ts
 from tickstats.operators import history as H
 from tickstats.operators import recent as R
 from tickstats.operators.membership import solid_set
@@ -88,3 +88,23 @@ def test_hot_symbol_slices_give_the_same_variations(spark, rows_per_task):
     whole = H.price_variation(t).collect()
     sliced = H.price_variation(t, rows_per_task=rows_per_task).collect()
     assert_same_rows(sliced, whole)
+
+
+def test_large_groups_of_copies_give_the_same_variations(spark):
+    # A made-up replayed batch: one row stored nine times, plus its neighbours.
+    rows = [("AAA", 5.0, ts("2025-01-01T00:00:00"), "solid")] * 9 + [
+        ("AAA", 4.0, ts("2024-12-31T23:00:00"), "solid"),
+        ("AAA", 6.0, ts("2025-01-01T00:00:00"), "solid"),
+        ("AAA", float("nan"), ts("2025-01-01T01:00:00"), None),
+        ("AAA", float("nan"), ts("2025-01-01T01:00:00"), None),
+        ("AAA", float("nan"), ts("2025-01-01T01:00:00"), None),
+        ("BBB", None, ts("2025-01-01T00:00:00"), "meme"),
+        ("BBB", None, ts("2025-01-01T00:00:00"), "meme"),
+        ("BBB", None, ts("2025-01-01T00:00:00"), "meme"),
+        ("BBB", 1.0, ts("2025-01-01T00:00:01"), "meme"),
+    ]
+    t = history(spark, rows)
+    whole = H.price_variation(t).collect()
+    for rows_per_task in (1, 2, 4):
+        assert_same_rows(H.price_variation(t, rows_per_task=rows_per_task).collect(), whole)
+    assert_same_rows(H.volatility(t, rows_per_task=2).collect(), H.volatility(t).collect())

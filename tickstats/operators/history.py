@@ -71,8 +71,10 @@ def price_variation(
     Most symbols are windowed whole.  A hot symbol (more than ``rows_per_task``
     rows) is cut into time slices that are windowed in separate tasks; the
     first row of each slice then takes the last price of the symbol's previous
-    non-empty slice, carried in by one extra row per slice.  Columns named in ``keep``
-    are carried through unchanged.
+    non-empty slice, carried in by one extra row per slice.  Within a hot
+    symbol, a group of identical rows larger than ``rows_per_task`` goes
+    through the window as one row and is expanded afterwards in chunks spread
+    over tasks.  Columns named in ``keep`` are carried through unchanged.
     """
     columns = [*TICK_COLUMNS, *keep]
     keyed = ticks.select(*columns, symbol_key().alias("_skey"))
@@ -90,12 +92,13 @@ def price_variation(
         "_slice",
         F.coalesce(F.floor((_micros() - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("bigint"),
     )
+    rows, groups = _collapse_hot_copies(sliced, columns, rows_per_task)
     # One carry row per slice of a hot symbol: the last price of the previous
     # non-empty slice, sorted ahead of the slice's own rows.  Rows and carry
     # rows share one shuffle, and the first row of each slice takes its
     # previous price from the carry row.
     carry = (
-        sliced.where(F.col("_width").isNotNull())
+        rows.where(F.col("_width").isNotNull())
         .groupBy("_skey", "_slice")
         .agg(F.max_by("price", tick_order_key()).alias("_last"))
         .select(
@@ -105,15 +108,83 @@ def price_variation(
             F.lit(0).alias("_own"),
         )
     )
-    rows = sliced.select(*columns, "_skey", "_slice", F.lit(1).alias("_own"))
+    own = rows.select(*columns, "_skey", "_slice", "_copies", F.lit(1).alias("_own"))
     in_slice = Window.partitionBy("_skey", "_slice").orderBy(F.col("_own"), *tick_order_asc())
     previous = F.lag("price").over(in_slice)
-    return (
-        rows.unionByName(carry, allowMissingColumns=True)
+    windowed = (
+        own.unionByName(carry, allowMissingColumns=True)
         .select(*columns, "_own", previous.alias("previous_price"))
         .where(F.col("_own") == 1)
         .select(*columns, "previous_price", (F.col("price") - F.col("previous_price")).alias("variation"))
     )
+    if groups is None:
+        return windowed
+    return windowed.unionByName(_other_copies(groups, columns, rows_per_task))
+
+
+def _collapse_hot_copies(
+    sliced: DataFrame, columns: list[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Replace each group of identical rows of a hot symbol that holds more than
+    ``rows_per_task`` copies by one row, and return the groups (with their
+    ``_copies`` count) beside the rows.
+
+    Identical rows share a timestamp, so time slices cannot split them; the
+    groups are found by an aggregate over the hot symbols' rows only (copies
+    combine map-side), and there are fewer than rows / ``rows_per_task``.
+    """
+    keys = ["_skey", "_slice", *columns]
+    plain = sliced.drop("_t0").withColumn("_copies", F.lit(1).cast("bigint"))
+    # Such a group sits in one slice.  Counting rows per slice (a map-side
+    # aggregate with one row per slice) finds the slices above twice the
+    # target; only those are searched.  A slice below that is left whole: its
+    # task orders at most twice the target, copies or not.
+    heavy = (
+        sliced.where(F.col("_width").isNotNull())
+        .groupBy("_skey", "_slice")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 2 * rows_per_task)
+        .select("_skey", "_slice")
+    )
+    heavy_found = heavy.limit(MAX_BROADCAST_HOT_SYMBOLS + 1).collect()
+    if not heavy_found:
+        return plain, None
+    if len(heavy_found) <= MAX_BROADCAST_HOT_SYMBOLS:
+        heavy = F.broadcast(sliced.sparkSession.createDataFrame(heavy_found, heavy.schema))
+    groups = (
+        sliced.join(heavy, ["_skey", "_slice"], "left_semi")
+        .groupBy(*keys, "_width")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > rows_per_task)
+    )
+    found = groups.limit(MAX_BROADCAST_HOT_SYMBOLS + 1).collect()
+    if not found:
+        return plain, None
+    if len(found) <= MAX_BROADCAST_HOT_SYMBOLS:
+        groups = F.broadcast(sliced.sparkSession.createDataFrame(found, groups.schema))
+    marks = groups.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)])
+    same = [plain[k].eqNullSafe(marks[f"_g{i}"]) for i, k in enumerate(keys)]
+    condition = same[0]
+    for part in same[1:]:
+        condition = condition & part
+    rows = plain.join(marks, condition, "left_anti").unionByName(groups.select(*plain.columns))
+    return rows, groups
+
+
+def _other_copies(groups: DataFrame, columns: list[str], chunk: int) -> DataFrame:
+    """All copies but the first of each collapsed group: each follows an
+    identical row, so its previous price is its own price.  They need no
+    window; the copies are generated in chunks of ``chunk`` spread over tasks."""
+    last_chunk = F.floor((F.col("_copies") - 2) / chunk).cast("bigint")
+    spread = groups.select(
+        *columns, "_copies", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk")
+    ).repartition("_chunk", *columns[:1])
+    start = F.col("_chunk") * chunk + 2
+    stop = F.least((F.col("_chunk") + 1) * chunk + 1, F.col("_copies"))
+    copies = spread.select(*columns, F.explode(F.sequence(start, stop)).alias("_copy"))
+    return copies.select(
+        *columns, F.col("price").alias("previous_price"), (F.col("price") - F.col("price")).alias("variation")
+    )
 
 
 def symbol_summary(ticks: DataFrame) -> DataFrame:
