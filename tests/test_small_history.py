@@ -108,3 +108,29 @@ def test_large_groups_of_copies_give_the_same_variations(spark):
     for rows_per_task in (1, 2, 4):
         assert_same_rows(H.price_variation(t, rows_per_task=rows_per_task).collect(), whole)
     assert_same_rows(H.volatility(t, rows_per_task=2).collect(), H.volatility(t).collect())
+
+
+def test_slice_moments_with_copies_match_volatility(spark):
+    from tickstats.operators import moments as M
+
+    # Made-up rows: copies of numbers, of NaN and of NULL prices, across hours and categories.
+    rows = [("AAA", 5.0, ts("2025-01-01T00:00:00"), "solid")] * 4 + [
+        ("AAA", 4.0, ts("2024-12-31T23:30:00"), "meme"),
+        ("AAA", 7.0, ts("2025-01-01T02:00:00"), "solid"),
+        ("AAA", 7.0, ts("2025-01-01T02:00:00"), "solid"),
+        ("BBB", None, ts("2025-01-01T00:00:00"), "meme"),
+        ("BBB", None, ts("2025-01-01T00:00:00"), "meme"),
+        ("BBB", 1.0, ts("2025-01-01T00:10:00"), "meme"),
+        ("BBB", 3.0, ts("2025-01-01T05:10:00"), None),
+        ("BBB", 3.0, ts("2025-01-01T05:10:00"), None),
+    ]
+    t = history(spark, rows)
+    sliced = M.with_slice_keys(t)
+    got = M.volatility_from_slices(M.slice_moments(sliced), M.slice_ends(sliced)).collect()
+    assert_same_rows(got, H.volatility(t).collect())
+    nan_rows = rows + [("CCC", float("nan"), ts("2025-01-01T00:00:00"), "meme")] * 2 + [
+        ("CCC", 1.0, ts("2025-01-01T00:00:01"), "meme")]
+    t = history(spark, nan_rows)
+    sliced = M.with_slice_keys(t)
+    got = M.volatility_from_slices(M.slice_moments(sliced), M.slice_ends(sliced)).collect()
+    assert_same_rows(got, H.volatility(t).collect())

@@ -69,15 +69,39 @@ def with_slice_keys(ticks: DataFrame) -> DataFrame:
 
 
 def slice_moments(sliced: DataFrame) -> DataFrame:
-    """Moments of the variations inside each slice, per category of the later row."""
+    """Moments of the variations inside each slice, per category of the later row.
+
+    Identical rows are first combined (map-side, before any shuffle), so a
+    replayed batch does not land in one task.  Each distinct row carries its
+    variation from the previous distinct row; its other copies follow an
+    identical row and add variations of 0 (NaN for a NaN price), merged into
+    the moments in closed form.
+    """
+    distinct = sliced.groupBy(*SLICE_KEYS, *TICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     order = Window.partitionBy(*SLICE_KEYS).orderBy(*tick_order_asc())
-    variation = F.col("price") - F.lag("price").over(order)
-    inside = sliced.select(*SLICE_KEYS, "category", variation.alias("v")).where(F.col("v").isNotNull())
-    return inside.groupBy(*SLICE_KEYS, "category").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("v").alias("mean"),
-        (F.var_pop("v") * F.count(F.lit(1))).alias("m2"),
+    repeats = F.col("copies") > 1
+    parts = distinct.select(
+        *SLICE_KEYS,
+        "category",
+        (F.col("price") - F.lag("price").over(order)).alias("v"),
+        F.when(repeats & F.col("price").isNotNull(), F.col("copies") - 1).otherwise(F.lit(0)).alias("zeros"),
+        (repeats & F.isnan("price")).alias("nan_zero"),
     )
+    first = parts.groupBy(*SLICE_KEYS, "category").agg(
+        F.count("v").alias("n_v"),
+        F.avg("v").alias("mean_v"),
+        (F.var_pop("v") * F.count("v")).alias("m2_v"),
+        F.sum("zeros").alias("n_zero"),
+        F.max("nan_zero").alias("has_nan"),
+    )
+    n = F.col("n_v") + F.col("n_zero")
+    mean_v = F.coalesce(F.col("mean_v"), F.lit(0.0))
+    mean = F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("n_v") * mean_v / n)
+    m2 = F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(
+        F.coalesce(F.col("m2_v"), F.lit(0.0)) + F.col("n_v") * F.col("n_zero") / n * mean_v * mean_v
+    )
+    return first.where(n > 0).select(*SLICE_KEYS, "category", n.cast("bigint").alias("n"), mean.alias("mean"),
+                                     m2.alias("m2"))
 
 
 def slice_ends(sliced: DataFrame) -> DataFrame:
