@@ -31,13 +31,13 @@ def dedupe(ticks: DataFrame) -> DataFrame:
 def conflicting_ticks(ticks: DataFrame) -> DataFrame:
     """(symbol, timestamp) pairs observed with at least two distinct non-NULL prices.
 
-    One shuffle on (symbol, timestamp): both the per-price and the per-pair
-    aggregation then run inside the same partitions.
+    Rows are first counted per (symbol, timestamp, price), which combines
+    copies map-side, so even a large replayed batch is reduced before any
+    shuffle; the second aggregate then sees one row per distinct price.
     """
-    by_pair = ticks.select("symbol", "timestamp", "price", symbol_key().alias("_skey")).repartition(
-        "_skey", "timestamp"
+    per_price = ticks.groupBy(symbol_key().alias("_skey"), "symbol", "timestamp", "price").agg(
+        F.count(F.lit(1)).alias("_rows")
     )
-    per_price = by_pair.groupBy("_skey", "symbol", "timestamp", "price").agg(F.count(F.lit(1)).alias("_rows"))
     return (
         per_price.groupBy("_skey", "symbol", "timestamp")
         .agg(
@@ -54,16 +54,14 @@ def conflicting_ticks(ticks: DataFrame) -> DataFrame:
 def history_quality_report(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """One row of data-quality counts over the whole history.
 
-    One shuffle on (symbol, timestamp) serves every count: distinct rows and
-    distinct prices per (symbol, timestamp) are both finer groupings of that
-    key, so they aggregate inside the same partitions.
+    Rows are first counted per distinct value (copies combine map-side);
+    every count is then taken from those distinct rows.
     """
     universe = bounded_broadcast(markets.select(F.col("symbol").alias("_known")).distinct(), bounded_by=markets)
     flagged = ticks.join(universe, ticks["symbol"] == universe["_known"], "left").select(
         *TICK_COLUMNS, F.col("_known").isNotNull().alias("_listed"), symbol_key().alias("_skey")
     )
-    by_pair = flagged.repartition("_skey", "timestamp")
-    distinct_rows = by_pair.groupBy("_skey", *TICK_COLUMNS, "_listed").agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = flagged.groupBy("_skey", *TICK_COLUMNS, "_listed").agg(F.count(F.lit(1)).alias("_n"))
 
     def count_if(cond):
         return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstats.operators import quality as Q
 from tickstats.operators.membership import solid_set
@@ -62,8 +63,12 @@ def compact_stored_history(store: TickStore, target_file_bytes: int = TARGET_FIL
     history = store.read("history", TICKS)
     source_bytes = sum(store.size_bytes(p) for p in history.inputFiles())
     files = max(1, math.ceil(source_bytes / target_file_bytes))
-    compacted = history.repartitionByRange(files, "symbol", "timestamp").sortWithinPartitions(
-        "symbol", "timestamp"
+    # The row id breaks ties between identical rows, so a large replayed batch
+    # (one symbol and timestamp) is still spread over several files.
+    compacted = (
+        history.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(files, "symbol", "timestamp", "_row")
+        .sortWithinPartitions("symbol", "timestamp")
     )
     store.replace("history", compacted.select(*TICK_COLUMNS))
     return store.read("history", TICKS)
