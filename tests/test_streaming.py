@@ -5,7 +5,6 @@ batch report on the whole table."""
 from __future__ import annotations
 
 import glob
-import os
 import shutil
 import tempfile
 
