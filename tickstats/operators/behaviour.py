@@ -63,7 +63,7 @@ def labelled(features: DataFrame, markets: DataFrame) -> DataFrame:
 
 def _holdout(fraction: float) -> F.Column:
     """A stable per-symbol split: the same symbol is always on the same side."""
-    return (F.abs(F.xxhash64(F.coalesce(F.col("symbol"), F.lit("")))) % 1000) < int(fraction * 1000)
+    return F.pmod(F.xxhash64(F.coalesce(F.col("symbol"), F.lit(""))), F.lit(1000)) < int(fraction * 1000)
 
 
 def tier_classifier(features: DataFrame, markets: DataFrame, holdout: float = 0.25, seed: int = 7) -> DataFrame:
