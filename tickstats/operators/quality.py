@@ -58,16 +58,16 @@ def history_quality_report(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     every count is then taken from those distinct rows.
     """
     universe = bounded_broadcast(markets.select(F.col("symbol").alias("_known")).distinct(), bounded_by=markets)
-    flagged = ticks.join(universe, ticks["symbol"] == universe["_known"], "left").select(
-        *TICK_COLUMNS, F.col("_known").isNotNull().alias("_listed"), symbol_key().alias("_skey")
+    distinct_rows = ticks.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = distinct_rows.join(universe, distinct_rows["symbol"] == universe["_known"], "left").withColumn(
+        "_listed", F.col("_known").isNotNull()
     )
-    distinct_rows = flagged.groupBy("_skey", *TICK_COLUMNS, "_listed").agg(F.count(F.lit(1)).alias("_n"))
 
     def count_if(cond):
         return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
 
     price = F.col("price")
-    counts = distinct_rows.agg(
+    counts = flagged.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         count_if(F.col("symbol").isNull()).alias("null_symbol"),
         count_if(F.col("symbol").isNotNull() & ~F.col("_listed")).alias("unknown_symbol"),
@@ -78,12 +78,13 @@ def history_quality_report(ticks: DataFrame, markets: DataFrame) -> DataFrame:
         count_if(F.col("category").isNotNull() & ~F.col("category").isin(SOLID, MEME)).alias("other_category"),
         F.count(F.lit(1)).alias("_distinct"),
     )
+    # Two distinct non-NULL prices exactly when the smallest and largest
+    # differ (NaN sorts last and equals NaN), so one partial aggregate counts
+    # the conflicting pairs.
     conflicts = (
-        distinct_rows.select("_skey", "timestamp", "price")
-        .distinct()
-        .groupBy("_skey", "timestamp")
-        .agg(F.count("price").alias("_prices"))
-        .where(F.col("_prices") >= 2)
+        ticks.groupBy(symbol_key().alias("_skey"), "timestamp")
+        .agg(F.min("price").alias("_low"), F.max("price").alias("_high"))
+        .where(F.col("_low") != F.col("_high"))
         .agg(F.count(F.lit(1)))
         .scalar()
     )
