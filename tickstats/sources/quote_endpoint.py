@@ -12,9 +12,6 @@ output once and read that back.
 
 from __future__ import annotations
 
-import datetime as dt
-import urllib.parse
-import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,27 +26,34 @@ RESPONSES = T.StructType([
 ])
 
 
-def _request(url: str, timeout: float) -> tuple[str | None, str | None]:
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as reply:
-            return reply.read().decode("utf-8", errors="replace"), None
-    except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}"
-
-
 def fetch_quotes(symbols: DataFrame, url_template: str, tasks: int = 8, timeout: float = 10.0) -> DataFrame:
     """Request ``url_template`` (with ``{symbol}`` filled in) for every row of
-    ``symbols``; returns ``requested_symbol, payload, fetched_at, error``."""
+    ``symbols``; returns ``requested_symbol, payload, fetched_at, error``.
+
+    The task function uses only the standard library and pandas, so it is
+    shipped by value and executors need no copy of this package.
+    """
+    columns = RESPONSES.fieldNames()
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import datetime
+        import urllib.parse
+        import urllib.request
+
+        import pandas
+
         for batch in batches:
             rows = []
             for symbol in batch["symbol"]:
                 url = url_template.replace("{symbol}", urllib.parse.quote(str(symbol), safe=""))
-                body, error = _request(url, timeout)
-                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout) as reply:
+                        body, error = reply.read().decode("utf-8", errors="replace"), None
+                except Exception as exc:
+                    body, error = None, f"{type(exc).__name__}: {exc}"
+                now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
                 rows.append((symbol, body, now, error))
-            yield pd.DataFrame(rows, columns=RESPONSES.fieldNames())
+            yield pandas.DataFrame(rows, columns=columns)
 
     spread = symbols.select("symbol").where("symbol IS NOT NULL").repartition(tasks)
     return spread.mapInPandas(fetch, RESPONSES)
