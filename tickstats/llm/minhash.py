@@ -177,13 +177,15 @@ def _blocks(rows: np.ndarray, last: bool) -> tuple[np.ndarray, pa.RecordBatch |
     return rows[done:], pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(alike.astype(np.float64))], names=["a", "b", "alike"])
 
 
+def _linked(left: str, right: str) -> Column:
+    """True when two full sets share at least ``SIMILARITY`` percent of their union."""
+    return F.size(F.array_intersect(left, right)) * (100 + SIMILARITY) >= (F.size(left) + F.size(right)) * SIMILARITY
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Keep the pairs whose full sets overlap by at least ``SIMILARITY`` percent of their union."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    both = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"), F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
-    return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * SIMILARITY).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(_linked("of_a", "of_b")).select("a", "b")
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
@@ -249,14 +251,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bulk = saved(bulk.where("parts > 1"), "split-clusters")
     split = saved(
         placed.join(bulk, "cluster").join(sketches.select(F.col("doc_id").alias("id"), *_SIGNATURE), "id")
-        .select("id", "cluster", "part", (F.col("part") != F.col("bulk")).alias("apart"), *_SIGNATURE),
+        .join(sets.withColumnRenamed("doc_id", "id"), "id")
+        .select("id", "cluster", "part", (F.col("part") != F.col("bulk")).alias("apart"), "shingles", *_SIGNATURE),
         "split-members",
     )
     near = (F.col("l.cluster") == F.col("r.cluster")) & (F.col("l.part") != F.col("r.part"))
     near &= ~F.col("r.apart") | (F.col("l.id") < F.col("r.id"))
-    rest = split.where("apart").alias("l").join(split.alias("r"), near & (_alike("l", "r") >= LEAST_ESTIMATE))
-    rest = rest.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).join(first, ["a", "b"], "left_anti")
-    links = links.union(saved(_confirmed(rest, sets), "late-links"))
+    # The join itself compares the sets, so only links leave it.
+    near &= (_alike("l", "r") >= LEAST_ESTIMATE) & _linked("l.shingles", "r.shingles")
+    late = split.where("apart").alias("l").join(split.alias("r"), near)
+    links = links.union(saved(late.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")), "late-links"))
 
     joined = connected_components(links)
     named = saved(
