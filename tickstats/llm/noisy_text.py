@@ -33,6 +33,9 @@ _WORD = re.compile(f"{_LETTER}+")
 _DISGUISED = re.compile(
     rf"{_LETTER}{_SIGN}{{1,3}}{_LETTER}|^{_SIGN}{{1,2}}{_LETTER}|{_LETTER}{_SIGN}{{1,2}}$|({_LETTER})\1\1|^(\w[.*_-]){{3,}}\w"
 )
+_TRIPLE = re.compile(r"(.)\1\1")
+_STOPS = ".,;:!?"
+_SINGLE = frozenset("abcdefghijklmnopqrstuvwxyz") | frozenset(LOOK_ALIKES)
 SPACED = 4  # letters in a row that stand alone
 
 
@@ -68,6 +71,12 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(model).astype(np.float32)
 
 
+def _repeats(text: str) -> bool:
+    """True when a byte stands three times in a row, as any repeated ASCII letter does."""
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
+    return bool(((raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & (raw[2:] >= 65)).any())
+
+
 class Restorer(dict):
     """The words of each token it is asked for, disguised ones decoded by Viterbi; remembers what it has seen."""
 
@@ -77,6 +86,8 @@ class Restorer(dict):
     def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) > 300_000:
             self.clear()
+        if token[-1] in _STOPS and token[:-1].isalpha() and not _TRIPLE.search(token):
+            return (token[:-1],)
         hidden = len(token) <= LONGEST and _DISGUISED.search(token)
         self[token] = words = tuple(_WORD.findall(self.decode(token) if hidden else token))
         return words
@@ -110,10 +121,14 @@ class Restorer(dict):
 
     def words(self, text: str | None) -> set[str]:
         """The distinct words of a whole text in lower case, as they were meant."""
-        tokens = (text or "").lower().split()
-        found = set().union(*map(self.__getitem__, set(tokens)))
+        text = (text or "").lower()
+        tokens = text.split()
+        distinct = set(tokens)
+        # Most tokens are plain words.
+        found = set() if _repeats(text) else {t for t in distinct if t.isalpha()}
+        found.update(*map(self.__getitem__, distinct - found))
         row: list[str] = []
-        for token in [*tokens, ""] if sum(len(t) == 1 for t in set(tokens)) > 1 else ():
+        for token in [*tokens, ""] if len(_SINGLE & distinct) > 1 else ():
             if len(token) == 1:
                 row.append(token)
             else:

@@ -73,22 +73,22 @@ def _lexicon(found: DataFrame, rows: dict[int, int]) -> dict[str, float]:
     return {r["stem"]: r["odds"] for r in best}
 
 
-class _Weights(dict):
-    """The weight of each word under a lexicon of stems."""
+class _Weights:
+    """The weights of words under a lexicon of stems."""
 
     def __init__(self, lexicon: dict[str, float]) -> None:
         self.lexicon = lexicon
+        self.starts = {s[: STEMS[0]] for s in lexicon}
 
-    def __missing__(self, word: str) -> float:
-        if len(self) > 300_000:
-            self.clear()
-        self[word] = weight = max(self.lexicon.get(s, 0.0) for s in _stems(word))
-        return weight
+    def of(self, words: set[str] | list[str]) -> list[float]:
+        """The weights above zero of ``words``."""
+        start, starts = STEMS[0], self.starts
+        return [w for x in words if x[:start] in starts and (w := max(self.lexicon.get(s, 0.0) for s in _stems(x)))]
 
 
 def _features(words: set[str] | list[str], weights: _Weights) -> list[float]:
-    found = [weights[w] for w in words]
-    return [1.0, max(found, default=0.0), float(np.log1p(sum(found))), float(np.log1p(100 * sum(found) / max(len(found), 1)))]
+    found = weights.of(words)
+    return [1.0, max(found, default=0.0), float(np.log1p(sum(found))), float(np.log1p(100 * sum(found) / max(len(words), 1)))]
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
