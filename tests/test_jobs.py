@@ -16,6 +16,7 @@ from tests.fixtures import history, ts
 from tickstats.operators import history as H
 from tickstats.operators import snapshot as SN
 from tickstats.operators.membership import solid_set
+from tickstats.operators.quotes import accepted_ticks
 from tickstats.plans import ingest, maintenance, publish
 from tickstats.schema import INGESTED_TICKS, QUOTE_RESPONSES, TICKS
 from tickstats.sources.tables import read_fetch_runs, read_markets, read_snapshot_rows, read_ticks
@@ -63,24 +64,26 @@ def test_quote_stream_over_several_batches_equals_refresh(spark, data_root):
     folder = f"{data_root}/sf0.001"
     responses = spark.read.parquet(f"{folder}/quote_responses.parquet")
     landing = tempfile.mkdtemp(prefix="responses-") + "/files"
-    # Responses land in time order over four files; then copies of every
-    # fifth response are delivered again in a later file.
-    quarter = F.ntile(4).over(Window.orderBy("fetched_at", "response_id"))
-    ordered = responses.withColumn("quarter", quarter)
-    for q in range(1, 5):
-        ordered.where(F.col("quarter") == q).drop("quarter").coalesce(1).write.mode("append").parquet(landing)
-    responses.where(F.col("response_id") % 5 == 0).coalesce(1).write.mode("append").parquet(landing)
+    # Responses land in random order over four files, the last with a bad response
+    # of an otherwise good run; then copies of every fifth one arrive again.
+    bad_run = spark.read.parquet(f"{folder}/fetch_runs.parquet").where("finished_at IS NOT NULL").agg(F.min("run_id")).first()[0]
+    made_up = responses.where(F.col("run_id") == bad_run).limit(1).withColumns({"response_id": F.lit(-1).cast("long"), "payload": F.lit("cut")})
+    for part in responses.randomSplit([1.0] * 4, seed=5):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    responses.where(F.col("response_id") % 5 == 0).union(made_up).coalesce(1).write.mode("append").parquet(landing)
     store = TickStore(spark, tempfile.mkdtemp(prefix="ingest-stream-"))
     fetch_runs = read_fetch_runs(spark, folder)
     solid = solid_set(read_markets(spark, folder))
     stream = stream_table(spark, landing, QUOTE_RESPONSES, max_files_per_trigger=1)
     J.run(J.ingest_quotes_stream(stream, fetch_runs, solid, store, store.root + "/_checkpoint"))
     assert len(glob.glob(store.root + "/seen_responses/*.appends/*")) >= 5
-    decided_early = store.read("ingested_ticks", INGESTED_TICKS).count()
-    J.decide_runs(store, fetch_runs, solid, "final", None, final=True)
+    J.decide_runs(store, fetch_runs, solid)
     got = store.read("ingested_ticks", INGESTED_TICKS).collect()
-    assert 0 < decided_early <= len(got)
-    assert_same_rows(got, duck_for(folder).execute(ingest.REFRESH_REPORTS_SQL).fetchall())
+    whole = accepted_ticks(fetch_runs, responses.union(made_up), solid).select(*INGESTED_TICKS.fieldNames())
+    assert_same_rows(got, whole.collect())
+    without = accepted_ticks(fetch_runs, responses, solid)
+    assert without.where(F.col("run_id") == bad_run).count() == without.count() - len(got)
+    J.decide_runs(store, fetch_runs, solid)
     assert store.read("history", TICKS).count() == len(got)
 
 

@@ -35,10 +35,3 @@ def newest_first(with_category: bool = True) -> list[Column]:
     if with_category:
         order.append(F.col("category").desc_nulls_last())
     return order
-
-
-def newest_key(with_category: bool = True) -> Column:
-    """``newest_first`` as a struct: the max of this key is the newest row
-    (NULLs sort lowest in struct comparison, i.e. last when descending)."""
-    cols = ["timestamp", "symbol", "price"] + (["category"] if with_category else [])
-    return F.struct(*cols)

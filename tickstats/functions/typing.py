@@ -69,8 +69,14 @@ def timestamp_has_offset(text: Column) -> Column:
 # ---------------------------------------------------------------- JSON quotes
 
 def parse_payload(payload: Column) -> Column:
-    """The payload as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a VARIANT, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value.  Inside an array, text after the
+    value is an error; inside an object, a second value is.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    held = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
+    return F.when(alone, F.variant_get(held, "$.p", "variant"))
 
 
 def json_type(variant: Column, path: str | None = None) -> Column:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats.operators import history as H
-from tickstats.operators.keys import bounded_broadcast
 
 
 def daily_volatility(variations: DataFrame, key: str, min_variations: int = 5) -> DataFrame:
     """Sample deviation of each ``key``'s variations per UTC day (days with at
-    least ``min_variations`` variations)."""
+    least ``min_variations`` variations).  A day with a NaN price has none."""
     return (
         variations.groupBy(F.col(key).alias("key"), F.to_date("timestamp").alias("day"))
         .agg(F.stddev_samp("variation").alias("volatility"), F.count("variation").alias("variations"))
-        .where(F.col("variations") >= min_variations)
+        .where((F.col("variations") >= min_variations) & ~F.isnan("volatility"))
     )
 
 
@@ -23,7 +22,9 @@ def abnormal_volatility(
     daily: DataFrame, lookback_days: int = 30, min_history: int = 7, threshold: float = 3.0
 ) -> DataFrame:
     """Days whose volatility lies ``threshold`` standard deviations above the
-    mean of the key's previous ``lookback_days`` active days.
+    mean of the key's previous ``lookback_days`` active days.  After a baseline
+    without any spread, such as a pegged price, every higher day counts, with an
+    infinite score.
 
     The window is per key over its days, so it holds one row per active day.
     """
@@ -34,8 +35,9 @@ def abnormal_volatility(
         F.stddev_samp("volatility").over(history).alias("baseline_std"),
         F.count("volatility").over(history).alias("baseline_days"),
     )
-    z = (F.col("volatility") - F.col("baseline_mean")) / F.col("baseline_std")
-    return scored.where((F.col("baseline_days") >= min_history) & (F.col("baseline_std") > 0)).select(
+    above = F.col("volatility") - F.col("baseline_mean")
+    z = F.when(F.col("baseline_std") > 0, above / F.col("baseline_std")).when(above > 0, F.lit(float("inf")))
+    return scored.where(F.col("baseline_days") >= min_history).select(
         "key", "day", "volatility", "baseline_mean", "baseline_std", z.alias("zscore")
     ).where(F.col("zscore") >= threshold)
 
@@ -55,12 +57,11 @@ def crossings(ticks: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Ticks whose price crosses its symbol's threshold from the previous tick.
 
     ``ticks`` carry ``previous_price``; ``thresholds`` is ``(symbol, threshold)``,
-    a user list broadcast after a size check.  Direction 'up' when the price
+    a user list.  Direction 'up' when the price
     reaches the threshold from below, 'down' when it falls to it from above;
     NULL and NaN prices never cross.
     """
-    limits = bounded_broadcast(thresholds.select("symbol", "threshold"))
-    joined = ticks.join(limits, "symbol").where(~F.isnan("price") & ~F.isnan("previous_price"))
+    joined = ticks.join(thresholds.select("symbol", "threshold"), "symbol").where(~F.isnan("price") & ~F.isnan("previous_price"))
     up = (F.col("previous_price") < F.col("threshold")) & (F.col("price") >= F.col("threshold"))
     down = (F.col("previous_price") > F.col("threshold")) & (F.col("price") <= F.col("threshold"))
     direction = F.when(up, F.lit("up")).when(down, F.lit("down"))

@@ -1,14 +1,10 @@
-"""Grouping keys and bounded broadcasts."""
+"""Grouping keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that the library broadcasts after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def symbol_key(symbol: Column | str = "symbol") -> Column:
     """A never-NULL key that keeps every symbol text apart and makes NULL one group.
 
@@ -18,33 +14,3 @@ def symbol_key(symbol: Column | str = "symbol") -> Column:
     col = F.col(symbol) if isinstance(symbol, str) else symbol
     return F.when(col.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), col))
 
-
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None
-) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
-
-    ``bounded_by`` is a cheaper frame with at least as many rows as ``df``
-    (for example the table a distinct projection is taken from); counting it
-    skips the shuffle of the distinct.  Larger inputs are returned as they are
-    and joined by shuffle.
-    """
-    probe = df if bounded_by is None else bounded_by
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work (JSON and text parsing) at least one task per core.
-
-    A large table already arrives in many splits and passes through without a
-    shuffle; only an input with fewer splits than cores (one small file) is
-    redistributed.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

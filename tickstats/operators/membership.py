@@ -2,38 +2,25 @@
 
 The solid set is the symbols of the universe whose tier is 'solid'.  Members
 match on exact, case-sensitive symbol text; NULL is never a member.  The set
-is small (a fraction of the universe, which does not grow with tick volume),
-so it is broadcast after its size is checked.
+is small: a fraction of the universe, which does not grow with tick volume.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.operators.keys import bounded_broadcast
 from tickstats.schema import MEME, SOLID
 
 
 def solid_set(markets: DataFrame) -> DataFrame:
-    """The solid symbols of the universe (rows with tier 'solid').
-
-    Not de-duplicated here: the membership joins de-duplicate after proving
-    the size bound on these rows, which needs no shuffle.
-    """
+    """The solid symbols of the universe (rows with tier 'solid')."""
     return markets.where(F.col("tier") == SOLID).select("symbol")
 
 
 def _members(solid: DataFrame, *columns) -> DataFrame:
-    """The distinct solid set as a broadcast side, its size proven first."""
-    return bounded_broadcast(solid.select(*columns).distinct(), bounded_by=solid)
-
-
-def solid_set_of(spark: SparkSession, symbols: Iterable[str]) -> DataFrame:
-    """A solid set given as a list of symbols."""
-    return spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    """The distinct solid set; Spark broadcasts it by its size in bytes."""
+    return solid.select(*columns).distinct()
 
 
 def _flag(df: DataFrame, solid: DataFrame, flag: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.typing import strip_white
-from tickstats.operators.keys import bounded_broadcast, symbol_key
+from tickstats.operators.keys import symbol_key
 from tickstats.schema import MEME, SOLID, TICK_COLUMNS
 
 
@@ -57,7 +57,7 @@ def history_quality_report(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     Rows are first counted per distinct value (copies combine map-side);
     every count is then taken from those distinct rows.
     """
-    universe = bounded_broadcast(markets.select(F.col("symbol").alias("_known")).distinct(), bounded_by=markets)
+    universe = markets.select(F.col("symbol").alias("_known")).distinct()
     distinct_rows = ticks.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     flagged = distinct_rows.join(universe, distinct_rows["symbol"] == universe["_known"], "left").withColumn(
         "_listed", F.col("_known").isNotNull()

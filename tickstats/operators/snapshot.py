@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from tickstats.functions import typing as TY
 from tickstats.operators.history import latest_ticks
-from tickstats.operators.keys import spread_for_cpu
 
 HEADER = ("symbol", "price", "timestamp")
 
 
 def type_snapshot(rows: DataFrame) -> DataFrame:
     """Typed snapshot rows, one per input row (header lines and repeats stay)."""
-    return spread_for_cpu(rows).select(
+    return rows.select(
         F.col("symbol"),
         TY.price_from_text(F.col("price")).alias("price"),
         TY.timestamp_from_text(F.col("timestamp")).alias("timestamp"),
@@ -98,26 +97,6 @@ def snapshot_latest_per_symbol(typed: DataFrame) -> DataFrame:
     return usable.groupBy("symbol").agg(newest.alias("row")).select("row.*")
 
 
-def latest_observations(history: DataFrame, typed_snapshot: DataFrame) -> DataFrame:
-    """Per symbol, the newest usable observation from the history or the snapshot.
-
-    Usable means non-NULL symbol, timestamp and price, and a price that is not
-    NaN.  Ties go to the larger price, then to the history.
-    """
-
-    def usable(df: DataFrame, source: str, rank: int) -> DataFrame:
-        return df.where(
-            F.col("symbol").isNotNull()
-            & F.col("timestamp").isNotNull()
-            & F.col("price").isNotNull()
-            & ~F.isnan("price")
-        ).select("symbol", "price", "timestamp", F.lit(source).alias("source"), F.lit(rank).alias("_rank"))
-
-    candidates = usable(history, "history", 1).unionByName(usable(typed_snapshot, "snapshot", 0))
-    newest = F.max_by(F.struct("symbol", "price", "timestamp", "source"), F.struct("timestamp", "price", "_rank"))
-    return candidates.groupBy("symbol").agg(newest.alias("row")).select("row.*")
-
-
 def latest_observations_of(observations: DataFrame) -> DataFrame:
     """Per symbol, the newest usable row of ``(symbol, price, timestamp, source)``
     observations from one source (greatest timestamp, then larger price)."""

@@ -24,5 +24,4 @@ def price_alerts_from_stream(spark: SparkSession, ticks_path: str, thresholds: D
     root = fresh_folder(spark, "price-alerts")
     store = TickStore(spark, root)
     J.run(J.price_alerts_stream(stream_table(spark, ticks_path, TICKS), thresholds, store, f"{root}/_checkpoint"))
-    return store.read("price_alerts", "symbol string, timestamp timestamp_ntz, previous_price double, "
-                                      "price double, threshold double, direction string")
+    return store.read("price_alerts", J.ALERTS)

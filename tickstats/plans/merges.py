@@ -132,7 +132,8 @@ def upsert_summary(state: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     merged = both.select(
         F.col(f"d.{key}").alias(key),
         (F.col("d.n") + F.coalesce(F.col("s.n"), F.lit(0))).alias("n"),
-        F.when(F.col("s.n").isNull(), F.col("d.total")).otherwise(F.col("d.total") + F.col("s.total")).alias("total"),
+        # A side without prices has a NULL total; it must not erase the other side's.
+        (F.coalesce("d.total", F.lit(0.0)) + F.coalesce("s.total", F.lit(0.0))).alias("total"),
         F.least(F.col("d.min_price"), F.col("s.min_price")).alias("min_price"),
         F.greatest(F.col("d.max_price"), F.col("s.max_price")).alias("max_price"),
     )

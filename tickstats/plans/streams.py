@@ -14,7 +14,7 @@ from tickstats.session import fresh_folder
 from tickstats.sources.tables import read_fetch_runs, read_markets, table_path
 from tickstats.store import TickStore
 from tickstats.streaming import jobs as J
-from tickstats.streaming.sources import stream_snapshot_csv, stream_table
+from tickstats.streaming.sources import stream_new_files, stream_table
 
 
 # After every row has arrived, each stream's table equals the batch report
@@ -67,19 +67,19 @@ def stream_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the quote responses, then decide the runs still open once the
-    source is exhausted, and return the ingested ticks."""
+    """Stream the quote responses, decide the runs once the source is exhausted,
+    and return the ingested ticks."""
     store, checkpoint = _store(spark, "stream-ingest")
     fetch_runs = read_fetch_runs(spark, data_dir)
     solid = solid_set(read_markets(spark, data_dir))
     responses = stream_table(spark, table_path(data_dir, "quote_responses"), QUOTE_RESPONSES)
     J.run(J.ingest_quotes_stream(responses, fetch_runs, solid, store, checkpoint))
-    J.decide_runs(store, fetch_runs, solid, "final", None, final=True)
+    J.decide_runs(store, fetch_runs, solid)
     return store.read("ingested_ticks", INGESTED_TICKS)
 
 
 def stream_load_snapshot_folder(spark: SparkSession, csv_folder: str, output: str, checkpoint: str) -> DataFrame:
     """Type the snapshot CSV files in ``csv_folder`` into the Parquet table at
     ``output`` (each file once) and return the table."""
-    J.run(J.snapshot_load_stream(stream_snapshot_csv(spark, csv_folder), output, checkpoint))
+    J.run(J.snapshot_load_stream(stream_new_files(spark, csv_folder), output, checkpoint))
     return J.read_snapshot_output(spark, output)

@@ -61,6 +61,3 @@ TICK_COLUMNS = [f.name for f in TICKS.fields]
 # The two stored categories.
 SOLID = "solid"
 MEME = "meme"
-
-# Default solid set when no symbol universe is given: the two large-cap pairs.
-DEFAULT_SOLID_SYMBOLS = ("BTCUSDT", "ETHUSDT")

@@ -94,8 +94,8 @@ class TickStore:
         number = self.current_version(name)
         if number is None:
             return []
-        folder = self._version_dir(name, number) + ".appends"
-        return [b for b in self._children(folder) if self._committed(f"{folder}/{b}")]
+        fs, markers = self._fs(self._version_dir(name, number) + ".appends/*/_SUCCESS")
+        return sorted(s.getPath().getParent().getName() for s in fs.globStatus(markers) or [])
 
     # ------------------------------------------------------------ reading
 
@@ -119,11 +119,9 @@ class TickStore:
             schema = self._reader(None, "parquet" if link else None).load(base).schema
         frame = self._reader(schema, "parquet" if link else None).load(base)
         folder = self._version_dir(name, number) + ".appends"
-        # Each batch is its own dataset root (it may be partitioned), so batches
-        # are scanned separately and unioned.
-        for batch in self.batches(name):
-            frame = frame.unionByName(self._reader(schema).load(f"{folder}/{batch}"))
-        return frame
+        # One scan for all batches; each is a dataset root of its own, as it may be partitioned.
+        batches = [f"{folder}/{b}" for b in self.batches(name)]
+        return frame.unionByName(self._reader(schema).load(batches)) if batches else frame
 
     def read_version(self, name: str, number: int, schema: T.StructType) -> DataFrame:
         """Version ``number`` of ``name`` (without appended batches); empty when

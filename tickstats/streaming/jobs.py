@@ -21,9 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstats.operators import history as H
 from tickstats.operators import quotes as QT
 from tickstats.operators import snapshot as SN
+from tickstats.operators.alerts import crossings
 from tickstats.operators.membership import classify
 from tickstats.plans.merges import apply_volatility_batch, build_volatility_state
 from tickstats.schema import INGESTED_TICKS, SNAPSHOT, TICK_COLUMNS, TICKS
+from tickstats.sources.files import read_snapshot_csv
 from tickstats.store import TickStore
 
 
@@ -109,22 +111,29 @@ def volatility_stream(ticks: DataFrame, store: TickStore, checkpoint: str, once:
     return _start(ticks, checkpoint, sink, "append", once)
 
 
-def snapshot_load_stream(rows: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Type landing snapshot CSV rows and append them to a Parquet table; the
-    file sink and source together process each file exactly once."""
-    writer = (
-        SN.type_snapshot(rows)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def snapshot_load_stream(files: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Type landing snapshot CSV files and add them to a Parquet table.
+
+    ``files`` streams their paths.  Each micro-batch reads its files, whatever the
+    order of their columns, into a partition of its own; a repeated micro-batch
+    overwrites it.
+    """
+    spark = files.sparkSession
+    # The table can be read before the first file lands.
+    spark.createDataFrame([], SNAPSHOT).write.mode("overwrite").parquet(f"{output}/batch=start")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        paths = [row["path"] for row in batch.collect()]
+        if paths:
+            typed = SN.type_snapshot(read_snapshot_csv(spark, paths))
+            typed.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
+
+    return _start(files, checkpoint, sink, "append", once)
 
 
 def read_snapshot_output(spark: SparkSession, output: str) -> DataFrame:
-    """Rows committed by ``snapshot_load_stream`` (read through the sink's log)."""
-    return spark.read.schema(SNAPSHOT).parquet(output)
+    """Rows that ``snapshot_load_stream`` has written."""
+    return spark.read.schema(SNAPSHOT).parquet(output).select(*SNAPSHOT.fieldNames())
 
 
 # ---------------------------------------------------------------- quote ingestion
@@ -136,70 +145,49 @@ def ingest_quotes_stream(
     solid: DataFrame,
     store: TickStore,
     checkpoint: str,
-    lateness: str = "1 hour",
+    decide: bool = False,
     once: bool = True,
 ) -> StreamingQuery:
     """Turn arriving quote responses of accepted runs into classified ticks.
 
-    Each micro-batch records its checked responses; a finished run is decided
-    once the newest response time seen passes its finish time by ``lateness``:
-    accepted when none of its responses is bad.  Ticks of accepted runs (one
-    per response id, however often delivered) are appended to the history and
-    to ``ingested_ticks``; a decided run is never appended again.
-    ``decide_runs(..., final=True)`` decides the rest when the source is known
-    to be complete.
-
-    No response marks the end of a run, so ``lateness`` must cover the longest
-    delivery delay: a response arriving later than that after its run was
-    decided is not counted.  Responses that arrive roughly in time order (with
-    copies and retries) give the same ticks as a batch refresh.
+    Each micro-batch keeps its checked responses, all of them, in any order of
+    arrival.  ``decide_runs`` then brings the ticks of accepted runs up to date: call it when the source is exhausted, or pass
+    ``decide`` to do so after every micro-batch, at the cost of reading all
+    responses so far each time.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = QT.check_payloads(batch).select(
-            "response_id", "run_id", "symbol", "price", "fetched_at", F.col("reason").isNull().alias("good")
+            "response_id", "run_id", "symbol", "price", F.col("fetched_at").alias("timestamp"), F.col("reason").isNotNull().alias("bad")
         )
         store.append("seen_responses", checked, f"{batch_id:012d}")
-        decide_runs(store, fetch_runs, solid, f"{batch_id:012d}", lateness)
+        if decide:
+            decide_runs(store, fetch_runs, solid)
 
     return _start(responses, checkpoint, sink, "append", once)
 
 
-def decide_runs(
-    store: TickStore, fetch_runs: DataFrame, solid: DataFrame, batch: str, lateness: str | None, final: bool = False
-) -> None:
-    """Decide every finished run whose responses are all in (or all runs when
-    ``final``) and append the ticks of the accepted ones, once."""
-    seen = store.read("seen_responses")
-    ledger = store.read("decided_runs", _DECIDED).where(F.col("batch") != batch)
-    finished = fetch_runs.where(F.col("finished_at").isNotNull()).select("run_id", "finished_at")
-    if not final:
-        newest = seen.agg(F.max("fetched_at")).scalar()
-        finished = finished.where(F.col("finished_at") <= newest - F.expr(f"INTERVAL {lateness}"))
-    # Only runs with responses seen are decided; a run without any adds nothing.
-    answered = seen.select("run_id").distinct()
-    pending = finished.join(ledger, "run_id", "left_anti").join(answered, "run_id", "left_semi").select("run_id")
-    bad = seen.where(~F.col("good")).select("run_id").distinct()
-    accepted = pending.join(bad, "run_id", "left_anti")
-    good = seen.where(F.col("good")).join(accepted, "run_id", "left_semi")
-    ticks = classify(
-        good.select("response_id", "symbol", "price", F.col("fetched_at").alias("timestamp")).distinct(), solid
-    ).select(*INGESTED_TICKS.fieldNames())
-    store.append("decided_runs", pending.withColumn("batch", F.lit(batch)), batch)
-    store.append("ingested_ticks", ticks, batch)
-    store.append("history", store.read_batch("ingested_ticks", batch, INGESTED_TICKS).select(*TICK_COLUMNS), batch)
-    # Keep only responses of runs not decided before this batch, so the next
-    # micro-batch reads open runs only; this batch's runs stay until then, so
-    # a retry of this batch still finds their responses.
-    store.replace("seen_responses", seen.join(ledger.select("run_id"), "run_id", "left_anti"))
-
-
-_DECIDED = "run_id bigint, batch string"
+def decide_runs(store: TickStore, fetch_runs: DataFrame, solid: DataFrame) -> None:
+    """Bring ``ingested_ticks`` and their part of ``history`` up to date: the ticks of
+    the runs accepted by now, which are finished and have no bad response.  A late good response adds its tick, and a late
+    bad one withdraws those of its run."""
+    seen = store.read("seen_responses", _SEEN).distinct()
+    bad = seen.where("bad").select("run_id").distinct()
+    finished = fetch_runs.where(F.col("finished_at").isNotNull()).select("run_id")
+    good = seen.join(finished, "run_id", "left_semi").join(bad, "run_id", "left_anti")
+    store.replace("ingested_ticks", classify(good, solid).select(*INGESTED_TICKS.fieldNames()))
+    # Writing the same batch again replaces it.
+    store.append("history", store.read("ingested_ticks").select(*TICK_COLUMNS), "streamed-quotes")
+
+
+_SEEN = "response_id bigint, run_id bigint, symbol string, price double, timestamp timestamp_ntz, bad boolean"
 
 
 # ---------------------------------------------------------------- price alerts
 
-LAST_TICKS = T.StructType([*TICKS.fields])
+ALERTS = (
+    "symbol string, timestamp timestamp_ntz, previous_price double, price double, threshold double, direction string"
+)
 
 
 def price_alerts_stream(
@@ -207,20 +195,18 @@ def price_alerts_stream(
 ) -> StreamingQuery:
     """Alert when a symbol's price crosses its threshold as ticks arrive.
 
-    Each micro-batch is ordered by time within each symbol behind the symbol's
-    newest stored tick, so the first tick of a batch compares with the last one
-    seen before it.  Alerts are appended per micro-batch; the per-symbol last
-    tick (one row per symbol) is versioned by micro-batch id.  A tick older
-    than the newest one already seen compares with its neighbours in the batch.
+    The ticks of symbols with a threshold are kept, and each micro-batch works
+    out the alerts of its symbols anew from all of them.  So alerts do not depend on
+    how ticks fall into micro-batches, and a late tick corrects them.
     """
-    from tickstats.operators.alerts import crossings
+    watched = thresholds.select("symbol").distinct()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        previous = store.read_version("last_ticks", batch_id, LAST_TICKS).withColumn("_seen", F.lit(True))
-        current = batch.select(*TICK_COLUMNS).withColumn("_seen", F.lit(False))
-        merged = H.price_variation(previous.unionByName(current), keep=("_seen",)).where(~F.col("_seen"))
-        store.append("price_alerts", crossings(merged, thresholds), f"{batch_id:012d}")
-        latest = H.latest_price_per_symbol(previous.drop("_seen").unionByName(current.drop("_seen")))
-        store.replace("last_ticks", latest, version=batch_id + 1)
+        store.append("watched_ticks", batch.select(*TICK_COLUMNS).join(watched, "symbol", "left_semi"), f"{batch_id:012d}")
+        touched = store.read_batch("watched_ticks", f"{batch_id:012d}", TICKS).select("symbol").distinct()
+        stored = store.read("watched_ticks", TICKS).join(touched, "symbol", "left_semi")
+        others = store.read_version("price_alerts", batch_id, ALERTS).join(touched, "symbol", "left_anti")
+        found = crossings(H.price_variation(stored), thresholds)
+        store.replace("price_alerts", others.unionByName(found), version=batch_id + 1)
 
     return _start(ticks, checkpoint, sink, "append", once)

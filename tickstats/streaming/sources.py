@@ -7,8 +7,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tickstats.schema import SNAPSHOT_TEXT
-
 
 def _file_glob(path: str) -> str:
     """A glob that matches exactly the file or folder at ``path``.
@@ -31,19 +29,11 @@ def stream_table(
     return reader.parquet(_file_glob(path))
 
 
-def stream_snapshot_csv(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Headed CSV snapshot files as they land in ``folder``, as text columns.
-
-    ``enforceSchema=false`` makes Spark check every file's header against the
-    column names instead of silently binding columns by position.
-    """
-    reader = (
-        spark.readStream.schema(SNAPSHOT_TEXT)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+def stream_new_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of files as they land in ``folder``; their content is not read."""
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(folder)
+    return reader.load(folder).select("path")
