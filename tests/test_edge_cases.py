@@ -189,7 +189,7 @@ def test_store_readers_ignore_uncommitted_versions_and_batches(spark):
     two = history(spark, [("B", 2.0, ts("2025-01-01T00:00:00"), "meme")] * 3)
     two.write.parquet(store.root + "/history/v00000002")
     os.remove(store.root + "/history/v00000002/_SUCCESS")
-    two.write.parquet(store.root + "/history/v00000001.appends/half")
-    os.remove(store.root + "/history/v00000001.appends/half/_SUCCESS")
+    two.write.parquet(store.root + "/history/v00000001.appends/batch=half")
+    os.remove(store.root + "/history/v00000001.appends/batch=half/_SUCCESS")
     assert [r.symbol for r in store.read("history", TICKS).collect()] == ["A"]
     assert store.current_version("history") == 1

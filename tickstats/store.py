@@ -7,7 +7,8 @@ immutable versions written by Spark's own committers::
     <root>/<table>/v00000003/                 a full version (Parquet by default)
     <root>/<table>/v00000002.link/            a version that is an existing dataset
                                               elsewhere (one text row: its path)
-    <root>/<table>/v00000003.appends/<batch>/ batches appended to version 3
+    <root>/<table>/v00000003.appends/batch=<batch>/
+                                              batches appended to version 3
 
 A version or batch counts once its ``_SUCCESS`` marker exists, i.e. after
 Spark's job commit.  Readers take the highest committed version plus its
@@ -94,8 +95,8 @@ class TickStore:
         number = self.current_version(name)
         if number is None:
             return []
-        fs, markers = self._fs(self._version_dir(name, number) + ".appends/*/_SUCCESS")
-        return sorted(s.getPath().getParent().getName() for s in fs.globStatus(markers) or [])
+        fs, markers = self._fs(self._version_dir(name, number) + ".appends/batch=*/_SUCCESS")
+        return sorted(s.getPath().getParent().getName().removeprefix("batch=") for s in fs.globStatus(markers) or [])
 
     # ------------------------------------------------------------ reading
 
@@ -119,9 +120,12 @@ class TickStore:
             schema = self._reader(None, "parquet" if link else None).load(base).schema
         frame = self._reader(schema, "parquet" if link else None).load(base)
         folder = self._version_dir(name, number) + ".appends"
-        # One scan for all batches; each is a dataset root of its own, as it may be partitioned.
-        batches = [f"{folder}/{b}" for b in self.batches(name)]
-        return frame.unionByName(self._reader(schema).load(batches)) if batches else frame
+        # One scan for all batches, as partitions of the folder that holds them.
+        batches = [f"{folder}/batch={b}" for b in self.batches(name)]
+        if not batches:
+            return frame
+        appended = self._reader(schema).option("basePath", folder).load(batches)
+        return frame.unionByName(appended.select(*frame.columns))
 
     def read_version(self, name: str, number: int, schema: T.StructType) -> DataFrame:
         """Version ``number`` of ``name`` (without appended batches); empty when
@@ -141,7 +145,7 @@ class TickStore:
 
     def read_batch(self, name: str, batch: str, schema: T.StructType | None = None) -> DataFrame:
         number = self.current_version(name)
-        return self._reader(schema).load(self._version_dir(name, number) + f".appends/{batch}")
+        return self._reader(schema).load(self._version_dir(name, number) + f".appends/batch={batch}")
 
     # ------------------------------------------------------------ writing
 
@@ -172,4 +176,4 @@ class TickStore:
         number = self.current_version(name)
         if number is None:
             number = self.replace(name, df.limit(0), partition_by=partition_by)
-        self._writer(df, partition_by).save(self._version_dir(name, number) + f".appends/{batch}")
+        self._writer(df, partition_by).save(self._version_dir(name, number) + f".appends/batch={batch}")
