@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tickstats.operators import alerts, quotes
+from tickstats.operators import alerts, history, quotes
 from tickstats.operators.snapshot import type_snapshot
 from tickstats.plans.merges import summary_state, summary_view, upsert_summary
 from tickstats.schema import TICKS
@@ -70,12 +70,17 @@ def test_csv_files_with_other_column_orders(spark, tmp_path):
 
 def test_volatility_alerts_after_a_flat_or_broken_day(spark):
     days = [("flat", d, 0.0) for d in range(8)] + [("flat", 8, 0.5)]
-    days += [("odd", d, 1.0 + d % 2) for d in range(20)] + [("odd", 20, 50.0)]
+    days += [("odd", d, 1.0 + d % 2) for d in range(18)] + [("odd", 18, float("nan")), ("odd", 19, 1.5), ("odd", 20, 50.0)]
     daily = spark.createDataFrame([(k, (START + timedelta(days=d)).date(), v) for k, d, v in days], "key string, day date, volatility double")
     found = {(r["key"], r["day"].day): r["zscore"] for r in alerts.abnormal_volatility(daily).collect()}
     assert set(found) == {("flat", 9), ("odd", 21)} and math.isinf(found["flat", 9])
-    moves = spark.createDataFrame([("A", START, float("nan") if i == 3 else 1.0 * i) for i in range(9)], "symbol string, timestamp timestamp_ntz, variation double")
-    assert alerts.daily_volatility(moves, "symbol").count() == 0
+
+
+def test_return_volatility_ignores_the_price_level(spark):
+    rows = [("A", 1.0, 0), ("A", 2.0, 1), ("A", 1.0, 2), ("B", 100.0, 0), ("B", 200.0, 1), ("B", 0.0, 2), ("B", 5.0, 3), (None, 1.0, 0), (None, 9.0, 1)]
+    (row,) = history.return_volatility(_ticks(spark, rows)).collect()
+    # The returns are 1, -0.5, 1 and -1; the one after the price of 0 is left out.
+    assert row["category"] == "meme" and math.isclose(row["return_volatility"], 1.0307764064044151)
 
 
 def test_price_alerts_do_not_depend_on_batches(spark, tmp_path):

@@ -10,11 +10,11 @@ from tickstats.operators import history as H
 
 def daily_volatility(variations: DataFrame, key: str, min_variations: int = 5) -> DataFrame:
     """Sample deviation of each ``key``'s variations per UTC day (days with at
-    least ``min_variations`` variations).  A day with a NaN price has none."""
+    least ``min_variations`` variations)."""
     return (
         variations.groupBy(F.col(key).alias("key"), F.to_date("timestamp").alias("day"))
         .agg(F.stddev_samp("variation").alias("volatility"), F.count("variation").alias("variations"))
-        .where((F.col("variations") >= min_variations) & ~F.isnan("volatility"))
+        .where(F.col("variations") >= min_variations)
     )
 
 
@@ -29,7 +29,8 @@ def abnormal_volatility(
     The window is per key over its days, so it holds one row per active day.
     """
     history = Window.partitionBy("key").orderBy("day").rowsBetween(-lookback_days, -1)
-    scored = daily.select(
+    # A day with a NaN price has no volatility to judge or to compare with.
+    scored = daily.where(~F.isnan("volatility")).select(
         "*",
         F.avg("volatility").over(history).alias("baseline_mean"),
         F.stddev_samp("volatility").over(history).alias("baseline_std"),

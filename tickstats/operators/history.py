@@ -247,6 +247,23 @@ def volatility(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) ->
     )
 
 
+def return_volatility(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Sample standard deviation of relative price changes per category of the later row.
+
+    Unlike ``volatility`` it does not depend on price levels.  Ticks without a
+    symbol and changes from a price of 0 are left out; categories need two changes.
+    """
+    changes = price_variation(ticks.where(F.col("symbol").isNotNull()), rows_per_task)
+    change = F.when(F.col("previous_price") != 0, F.col("price") / F.col("previous_price") - 1)
+    return (
+        changes.select("category", change.alias("change"))
+        .groupBy("category")
+        .agg(F.stddev_samp("change").alias("return_volatility"), F.count("change").alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("category", "return_volatility")
+    )
+
+
 def symbol_volatility(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Each symbol's own variation deviation, for symbols with at least two variations."""
     return (

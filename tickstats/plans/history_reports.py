@@ -62,6 +62,15 @@ SELECT category, stddev_samp(variation) AS volatility
 FROM v GROUP BY category HAVING count(variation) >= 2
 """
 
+CATEGORY_RETURN_VOLATILITY_SQL = """
+WITH v AS (
+  SELECT category, price / nullif(lag(price) OVER (PARTITION BY symbol
+             ORDER BY "timestamp" NULLS FIRST, price NULLS FIRST, category NULLS FIRST), 0) - 1 AS change
+  FROM tick_history WHERE symbol IS NOT NULL)
+SELECT category, stddev_samp(change) AS return_volatility
+FROM v GROUP BY category HAVING count(change) >= 2
+"""
+
 SYMBOL_VOLATILITY_SQL = VARIATIONS_CTE + """
 SELECT symbol, stddev_samp(variation) AS volatility, count(variation) AS variations
 FROM v GROUP BY symbol HAVING count(variation) >= 2
@@ -345,6 +354,10 @@ def symbol_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.daily_candles(read_ticks(spark, data_dir))
 
 
+def category_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.return_volatility(read_ticks(spark, data_dir))
+
+
 def category_daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility of each stored category per UTC day (days with at least two
     variations): the series the volatility alerts compare against."""
