@@ -72,18 +72,19 @@ def test_groups_cut_by_range_boundaries(spark):
     assert found.where("kept").count() == 1001
 
 
-def test_near_duplicates(docs):
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates(docs, width):
     sets = {}
     for r in docs.collect():
         words = (r["text"] or "").encode().lower().split()
-        sets[r["doc_id"]] = set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} - {()}
+        sets[r["doc_id"]] = set(zip(*(words[k:] for k in range(width)))) if len(words) >= width else {tuple(words)} - {()}
     label = {i: i for i in sets}
     for _ in sets:
         for i, a in sets.items():
             for j, b in sets.items():
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     label[i] = label[j] = min(label[i], label[j])
-    found = _by_id(minhash.near_duplicates(docs))
+    found = _by_id(minhash.near_duplicates(docs, width))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {
         i: (len(s), label[i], label[i] == i) for i, s in sets.items()
     }

@@ -1,6 +1,6 @@
 """Near-duplicate groups by b-bit MinHash.
 
-A document is the set of its distinct two-word shingles.  One pass computes
+A document is the set of its distinct shingles of ``width`` words.  One pass computes
 ``BANDS * ROWS`` minima for each set; bands of minima propose candidates, and
 the lowest ``BITS`` bits of every minimum, packed into machine words, estimate
 the similarity of a pair by counting equal fields, corrected for fields that
@@ -19,7 +19,7 @@ with all its other members, so rare links at the edge are found too.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ BANDS, ROWS, BITS = 50, 8, 2
 MINIMA = BANDS * ROWS
 WORDS = -(-MINIMA * BITS // 64)
 SIMILARITY = 80  # percent of the union
+WIDTH = 5  # words of a shingle
 # Four standard deviations below the limit at 400 fields of two bits.
 LEAST_ESTIMATE = 0.70
 BLOCK = 512
@@ -51,14 +52,18 @@ class _WordHashes(dict):
         return value
 
 
-def shingle_set(text: str | None, known: _WordHashes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the two-word shingles; a single word counts as one shingle."""
+def shingle_set(text: str | None, known: _WordHashes, width: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the shingles; a text of fewer than ``width`` words is one shingle."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
     h = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-    x = h * np.uint64(0x9E3779B97F4A7C15)
-    x = x[:-1] + (h[1:] ^ (h[1:] >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F) if len(h) > 1 else x
+    width = min(width, len(h))
+    n = len(h) - width + 1
+    x = h[:n] * np.uint64(0x9E3779B97F4A7C15)
+    for at in range(1, width):
+        x ^= x >> np.uint64(31)
+        x = x * np.uint64(0xC2B2AE3D27D4EB4F) + h[at : at + n]
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xD6E8FEB86659FD93)
     x ^= x >> np.uint64(32)
@@ -77,7 +82,7 @@ def minima(shingles: np.ndarray, by: np.ndarray) -> np.ndarray:
     return low
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     by, known = _multipliers(), _WordHashes()
     for batch in batches:
         for part in (batch.slice(at, 2000) for at in range(0, batch.num_rows, 2000)):
@@ -85,7 +90,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes, digests = np.zeros(n, dtype=np.int64), []
             low = np.zeros((n, MINIMA), dtype=np.uint32)
             for i, text in enumerate(part.column("text")):
-                shingles = shingle_set(text.as_py(), known)
+                shingles = shingle_set(text.as_py(), known, width)
                 sizes[i] = len(shingles)
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 low[i] = minima(shingles, by)
@@ -105,11 +110,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
     for batch in batches:
         for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
-            sets = [shingle_set(t.as_py(), known).view(np.int64) for t in part.column("text")]
+            sets = [shingle_set(t.as_py(), known, width).view(np.int64) for t in part.column("text")]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(sets))], names=["doc_id", "shingles"]
@@ -202,18 +207,18 @@ def _alike(left: str, right: str) -> Column:
     return estimate(F.lit(float(MINIMA)) - reduce(lambda a, b: a + b, differ))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
-    Documents are linked when the intersection of their shingle sets is at
-    least 80 % of the union; ``component_id`` is the smallest id reachable over
+    Documents are linked when the intersection of their sets of ``width``-word
+    shingles is at least 80 % of the union; ``component_id`` is the smallest id reachable over
     links.  Letters A-Z count as lower case.  A text without words (or NULL)
     has no shingles and stays alone.  An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signature = ", ".join(f"{s} long" for s in _SIGNATURE)
     sketches = saved(
-        texts.mapInArrow(_sketch, f"doc_id long, n_shingles long, digest binary, bands array<long>, {signature}"), "sketches"
+        texts.mapInArrow(partial(_sketch, width=width), f"doc_id long, n_shingles long, digest binary, bands array<long>, {signature}"), "sketches"
     )
     # Documents with the same set share one representative.
     groups = saved(
@@ -236,7 +241,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = saved(_unordered(found.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= TRIES)), "first-pairs")
     clusters = connected_components(found)
     sets = saved(
-        texts.join(clusters.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"),
+        texts.join(clusters.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+        .mapInArrow(partial(_sets, width=width), "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
     links = saved(_confirmed(first, sets), "links")
@@ -274,5 +280,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group every document with its near copies and say which one stays."""
-    return near_duplicates(read_collection(spark, data_dir, "documents"))
+    """Group every document with its near copies, by pairs of words, and say which one stays."""
+    return near_duplicates(read_collection(spark, data_dir, "documents"), width=2)
