@@ -11,6 +11,7 @@ from tickstats.operators.quotes import accepted_ticks
 from tickstats.plans import ingest, merges
 from tickstats.schema import TICKS
 from tickstats.sources.tables import read_fetch_runs, read_markets, read_quote_responses
+from tickstats.store import TickStore
 
 
 @pytest.fixture()
@@ -71,3 +72,25 @@ def test_incremental_volatility_recovers_a_staged_batch(spark, folder):
     assert_same_rows(
         store.read("volatility").collect(), duck_for(folder).execute(merges.INCREMENTAL_VOLATILITY_SQL).fetchall()
     )
+
+
+def test_ticks_appended_during_a_rewrite_stay(spark, tmp_path):
+    store = TickStore(spark, str(tmp_path))
+    batch = lambda *xs: spark.createDataFrame([(x,) for x in xs], "x int")
+    rows = lambda: sorted(r["x"] for r in store.read("t").collect())
+    store.replace("t", batch(1, 1))
+    store.append("t", batch(2, 2), "early")
+
+    def distinct(found):
+        store.append("t", batch(3), "late")
+        return found.distinct()
+
+    store.rewrite("t", distinct)
+    assert rows() == [1, 2, 3] and store.batches("t") == ["late"]
+    store.append("t", batch(2, 2), "early")  # a retry of a batch that the rewrite took in
+    store.append("t", batch(4), "next")
+    assert rows() == [1, 2, 3, 4]
+    store.rewrite("t", lambda found: found)
+    assert rows() == [1, 2, 3, 4] and store.batches("t") == []
+    store.replace("t", batch(9))
+    assert rows() == [9]

@@ -2,7 +2,7 @@
 
 Each job computes the new history from the current one and writes it as the
 next version of the table, so readers switch from the old rows to the new
-ones in one step and later appends go to the new version.
+ones in one step.  Ticks appended while a job runs stay in the history.
 """
 
 from __future__ import annotations
@@ -40,14 +40,14 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 def dedupe_stored_history(store: TickStore) -> DataFrame:
     """Replace the history with each distinct row once; running it twice changes nothing."""
     finish_pending_batches(store)
-    store.replace("history", Q.dedupe(store.read("history", TICKS)))
+    store.rewrite("history", Q.dedupe, TICKS)
     return store.read("history", TICKS)
 
 
 def reclassify_stored_history(store: TickStore, solid: DataFrame) -> DataFrame:
     """Replace the history with every row's category recomputed from ``solid``."""
     finish_pending_batches(store)
-    store.replace("history", Q.reclassify(store.read("history", TICKS), solid))
+    store.rewrite("history", lambda history: Q.reclassify(history, solid), TICKS)
     return store.read("history", TICKS)
 
 
@@ -60,17 +60,19 @@ def compact_stored_history(store: TickStore, target_file_bytes: int = TARGET_FIL
     ranges, which lets later scans skip row groups by their min/max statistics.
     """
     finish_pending_batches(store)
-    history = store.read("history", TICKS)
-    source_bytes = sum(store.size_bytes(p) for p in history.inputFiles())
-    files = max(1, math.ceil(source_bytes / target_file_bytes))
-    # The row id breaks ties between identical rows, so a large replayed batch
-    # (one symbol and timestamp) is still spread over several files.
-    compacted = (
-        history.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(files, "symbol", "timestamp", "_row")
-        .sortWithinPartitions("symbol", "timestamp")
-    )
-    store.replace("history", compacted.select(*TICK_COLUMNS))
+    files = max(1, math.ceil(store.stored_bytes("history") / target_file_bytes))
+
+    def compacted(history: DataFrame) -> DataFrame:
+        # The row id breaks ties between identical rows, so a large replayed batch
+        # (one symbol and timestamp) is still spread over several files.
+        return (
+            history.withColumn("_row", F.monotonically_increasing_id())
+            .repartitionByRange(files, "symbol", "timestamp", "_row")
+            .sortWithinPartitions("symbol", "timestamp")
+            .select(*TICK_COLUMNS)
+        )
+
+    store.rewrite("history", compacted, TICKS)
     return store.read("history", TICKS)
 
 

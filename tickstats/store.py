@@ -9,12 +9,16 @@ immutable versions written by Spark's own committers::
                                               elsewhere (one text row: its path)
     <root>/<table>/v00000003.appends/batch=<batch>/
                                               batches appended to version 3
+    <root>/<table>/v00000003.covers/          for a rewritten version: the earlier append
+                                              folders and the batches it took from them
 
 A version or batch counts once its ``_SUCCESS`` marker exists, i.e. after
 Spark's job commit.  Readers take the highest committed version plus its
 committed batches, so a replace becomes visible in one step and a half-written
 batch is never read.  Appends name their batch; writing the same batch again
-overwrites it instead of adding a copy, which makes retries safe.
+overwrites it instead of adding a copy, which makes retries safe.  A batch that
+lands in an earlier version while that one is being rewritten stays visible: the
+new version lists what it covers, and readers add the rest.
 
 With a table format such as Delta Lake or Iceberg on the classpath, the same
 jobs can use its atomic overwrite and MERGE; this layout needs only a
@@ -24,6 +28,7 @@ Hadoop-compatible file system.  Old versions are kept; the store never deletes.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,13 +95,37 @@ class TickStore:
         row = self.spark.read.text(self._version_dir(name, number, link=True)).head()
         return row[0]
 
+    def _covers(self, name: str, number: int) -> tuple[set[str], set[str]]:
+        """The earlier append folders a rewritten version continues, and the batches (``folder/batch=...``) it holds."""
+        path = self._version_dir(name, number) + ".covers"
+        if not self._committed(path):
+            return set(), set()
+        rows = {r[0] for r in self.spark.read.text(path).collect()}
+        taken = {x for x in rows if "/" in x}
+        return rows - taken, taken
+
+    def _visible_batches(self, name: str, number: int) -> dict[str, list[str]]:
+        """Committed batches to read beside version ``number``, by their append folder."""
+        folders, taken = self._covers(name, number)
+        found = {}
+        for folder in sorted(folders | {f"v{number:08d}.appends"}):
+            fs, markers = self._fs(self._path(name, folder) + "/batch=*/_SUCCESS")
+            names = (s.getPath().getParent().getName() for s in fs.globStatus(markers) or [])
+            if batches := sorted(b for b in names if f"{folder}/{b}" not in taken):
+                found[folder] = batches
+        return found
+
     def batches(self, name: str) -> list[str]:
         """Committed batches appended to the current version of ``name``."""
         number = self.current_version(name)
         if number is None:
             return []
-        fs, markers = self._fs(self._version_dir(name, number) + ".appends/batch=*/_SUCCESS")
-        return sorted(s.getPath().getParent().getName().removeprefix("batch=") for s in fs.globStatus(markers) or [])
+        return sorted(b.removeprefix("batch=") for found in self._visible_batches(name, number).values() for b in found)
+
+    def stored_bytes(self, name: str) -> int:
+        """Size of the current version of ``name`` and the batches appended to it, asked for by folder."""
+        number = self.current_version(name)
+        return self.size_bytes(self.version_path(name)) + self.size_bytes(self._version_dir(name, number) + ".appends")
 
     # ------------------------------------------------------------ reading
 
@@ -115,17 +144,21 @@ class TickStore:
                 raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
             return self.spark.createDataFrame([], schema)
         number, link = versions[-1]
+        return self._read(name, number, link, self._visible_batches(name, number), schema)
+
+    def _read(
+        self, name: str, number: int, link: bool, batches: dict[str, list[str]], schema: T.StructType | None
+    ) -> DataFrame:
         base = self._base_path(name, number, link)
         if schema is None:
             schema = self._reader(None, "parquet" if link else None).load(base).schema
         frame = self._reader(schema, "parquet" if link else None).load(base)
-        folder = self._version_dir(name, number) + ".appends"
-        # One scan for all batches, as partitions of the folder that holds them.
-        batches = [f"{folder}/batch={b}" for b in self.batches(name)]
-        if not batches:
-            return frame
-        appended = self._reader(schema).option("basePath", folder).load(batches)
-        return frame.unionByName(appended.select(*frame.columns))
+        # One scan for all batches of a folder, as its partitions.
+        for folder, names in batches.items():
+            root = self._path(name, folder)
+            appended = self._reader(schema).option("basePath", root).load([f"{root}/{b}" for b in names])
+            frame = frame.unionByName(appended.select(*frame.columns))
+        return frame
 
     def read_version(self, name: str, number: int, schema: T.StructType) -> DataFrame:
         """Version ``number`` of ``name`` (without appended batches); empty when
@@ -160,9 +193,31 @@ class TickStore:
         jobs that number versions themselves to make a retry overwrite its own
         earlier attempt).  Readers switch to it when the write commits."""
         number = version if version is not None else (self.current_version(name) or 0) + 1
+        self._set_covers(name, number, [])
         self._writer(df, partition_by).save(self._version_dir(name, number))
         return number
 
+    def _set_covers(self, name: str, number: int, rows: list[str]) -> None:
+        path = self._version_dir(name, number) + ".covers"
+        # An empty list only matters where a rewrite that was stopped left one behind.
+        if rows or self._committed(path):
+            listed = self.spark.createDataFrame([(x,) for x in rows], "value string")
+            listed.coalesce(1).write.mode("overwrite").text(path)
+
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame], schema: T.StructType | None = None) -> int:
+        """Replace ``name`` by ``change`` of its rows, keeping batches that are appended meanwhile.
+
+        One rewrite of a table may run at a time, beside any number of appends.
+        """
+        number, link = self.versions(name)[-1]
+        folders, taken = self._covers(name, number)
+        batches = self._visible_batches(name, number)
+        df = change(self._read(name, number, link, batches, schema))
+        taken |= {f"{folder}/{b}" for folder, names in batches.items() for b in names}
+        self._set_covers(name, number + 1, sorted(folders | taken | {f"v{number:08d}.appends"}))
+        self._writer(df).save(self._version_dir(name, number + 1))
+        return number + 1
+
     def link(self, name: str, path: str) -> int:
         """Make an existing Parquet dataset the next version of ``name`` without copying it."""
         number = (self.current_version(name) or 0) + 1
@@ -172,8 +227,11 @@ class TickStore:
 
     def append(self, name: str, df: DataFrame, batch: str, partition_by: tuple[str, ...] = ()) -> None:
         """Append ``df`` to ``name`` as batch ``batch``; writing the same batch
-        again replaces that batch rather than adding a second copy."""
+        again replaces that batch rather than adding a second copy.  A batch that
+        a rewritten version already holds is left as it is."""
         number = self.current_version(name)
         if number is None:
             number = self.replace(name, df.limit(0), partition_by=partition_by)
+        if any(x.endswith(f"/batch={batch}") for x in self._covers(name, number)[1]):
+            return
         self._writer(df, partition_by).save(self._version_dir(name, number) + f".appends/batch={batch}")
