@@ -179,6 +179,31 @@ def test_mix_keeps_every_row(docs):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_repeated_and_missing_ids(spark, tmp_path):
+    # Invented rows: an id twice with one text, an id with two texts, and rows without id.
+    rows = [(1, "a b"), (1, "a b"), (2, "secret = abcdef1"), (2, "token: zyxwvu9"), (None, "a b"), (None, "passwd=qwerty77")]
+    odd = spark.createDataFrame([(i, t, None, "web", 0, "x", "y") for i, t in rows], SCHEMA).repartition(2)
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted(((r["doc_id"], r["text"]) for r in mixing.in_mixed_order(odd).collect()), key=key) == sorted(rows, key=key)
+    groups = content_sort.exact_duplicates(odd).where("group_size = 3").select("doc_id", "keep_id", "kept").collect()
+    assert sorted(map(tuple, groups), key=str) == [(1, 1, True), (1, 1, True), (None, 1, False)]
+    found = secret_ledger.scan_versions(odd, str(tmp_path / "ledger"), key="doc_id").collect()
+    assert sorted((str(r["doc_id"]), len(r["spans"])) for r in found) == [("1", 0), ("1", 0), ("2", 1), ("2", 1), ("None", 0), ("None", 1)]
+    assert minhash.near_duplicates(odd).count() == len(rows)
+
+
+def test_license_containment():
+    rules = license_rules.signatures()
+    rng = random.Random(5)
+    words = "licensed under the terms of the gnu general public license v2 or mit license apache license version 2 0 affero cc by sa 4 0".split()
+    for _ in range(200):
+        text = f" {' '.join(rng.choice(words) if rng.random() < 0.3 else w for w in words * 2)} ".encode()
+        found = [(m.start(), m.end(), r) for r in rules if r.keyword in text for m in r.pattern.finditer(text)]
+        over = lambda x, y: x[0] <= y[0] and y[1] <= x[1] and (x[2].priority, x[1] - x[0]) > (y[2].priority, y[1] - y[0]) and x[2].priority >= y[2].priority
+        expected = {(a, b) for a, b, r in found if not any(over(x, (a, b, r)) for x in found)}
+        assert {(a, b) for a, b, _ in license_rules.detect(text, rules)} == expected
+
+
 def test_disguised_words(spark):
     docs = spark.createDataFrame([("you are an idiot and a clown " * 20,)], "text string")
     words = Restorer(character_model(docs))

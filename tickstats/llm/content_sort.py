@@ -61,12 +61,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     ``keep_id`` is the smallest id among equal texts.  A NULL text counts as
     empty, so NULL and empty texts form one group, while a text of white space
-    alone is a single space.  An empty table gives an empty result.
+    alone is a single space.  A NULL id is larger than all others; rows that repeat
+    the smallest id all stay.  An empty table gives an empty result.
     """
     body = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), WHITE_SPACE, " ")
     rows = docs.select(F.col("doc_id").cast("long"), body.alias("body"))
     rows = rows.select("*", F.unhex(F.sha2("body", 256)).alias("digest"), F.substring("body", 1, HEAD_CHARS).alias("head"))
-    ranges = rows.repartitionByRange("head", "digest", "doc_id").sortWithinPartitions("head", "digest", "body", "doc_id")
+    by_id = F.col("doc_id").asc_nulls_last()
+    ranges = rows.repartitionByRange("head", "digest", by_id).sortWithinPartitions("head", "digest", "body", by_id)
     runs = saved(
         ranges.select("doc_id", "body", "digest").mapInArrow(
             _mark_runs, "doc_id long, digest binary, keep_id long, group_size long, leads boolean, at_end boolean"
@@ -82,7 +84,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.coalesce("first_id", "keep_id").alias("keep_id"),
         F.coalesce("whole_size", "group_size").alias("group_size"),
-        (F.col("doc_id") == F.coalesce("first_id", "keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.coalesce("first_id", "keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

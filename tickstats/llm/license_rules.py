@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -108,12 +109,16 @@ def signatures(families: tuple[Family, ...] = FAMILIES) -> list[Signature]:
 def detect(text: bytes, rules: list[Signature]) -> list[tuple[int, int, Signature]]:
     """Detections in normalised words, without those inside one of equal or higher priority."""
     hit = {k for k in {r.keyword for r in rules} if k in text}
-    kept: list[tuple[int, int, Signature]] = []
     found = [(m.start(), m.end(), r) for r in rules if r.keyword in hit for m in r.pattern.finditer(text)]
-    # A container comes before what it holds: by priority, then length.
-    for start, end, rule in sorted(found, key=lambda x: (-x[2].priority, x[0] - x[1], x[0], x[2].label)):
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
+    kept: list[tuple[int, int, Signature]] = []
+    for _, level in groupby(sorted(found, key=lambda x: -x[2].priority), key=lambda x: x[2].priority):
+        # From left to right, and a container before what it holds; a detection is new if it ends beyond all before it.
+        spans = [(a, -b, False, r.label, r) for a, b, r in kept] + [(a, -b, True, r.label, r) for a, b, r in level]
+        kept, reach = [], 0
+        for start, end, new, _, rule in sorted(spans, key=lambda x: x[:4]):
+            if not new or -end > reach:
+                kept.append((start, -end, rule))
+            reach = max(reach, -end)
     return kept
 
 
@@ -127,9 +132,10 @@ def _scan(batches: Iterator[pa.RecordBatch], families: tuple[Family, ...]) -> It
             text = b" " + b" ".join(words) + b" "
             places, base = [], set()
             for label, phrase in phrases:
-                at = text.find(phrase)
+                at, word, counted = text.find(phrase), 0, 0
                 while at >= 0:
-                    places.append(text.count(b" ", 0, at))
+                    word, counted = word + text.count(b" ", counted, at), at
+                    places.append(word)
                     base.add(label)
                     at = text.find(phrase, at + 1)
             found = detect(text, rules)

@@ -102,10 +102,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """The rows of ``docs``, unchanged, in the order of the mix over all partitions."""
-    order = mix_sources(docs, weights).select(F.col("doc_id").alias("_mixed_id"), F.col("slot").alias("_slot"), F.col("place").alias("_place"))
-    placed = docs.join(order, F.col("doc_id") == F.col("_mixed_id"))
-    return placed.repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place").select(*[docs[c] for c in docs.columns])
+    """The rows of ``docs``, unchanged, in the order of the mix over all partitions.
+
+    Rows that share an id, or have none, stand together at the first place of that id.
+    """
+    first = mix_sources(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_at"))
+    placed = docs.join(first.withColumnRenamed("doc_id", "_mixed_id"), F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
+    return placed.repartitionByRange("_at", "doc_id").sortWithinPartitions("_at", "doc_id").select(*[docs[c] for c in docs.columns])
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

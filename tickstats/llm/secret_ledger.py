@@ -99,14 +99,17 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
 
     ``key`` names one version of one file.  New contents are scanned and appended
     to the folder ``ledger``; a run that fails leaves it as it was.  NULL counts
-    as an empty text, which has no spans.
+    as an empty text, which has no spans.  Rows with a NULL or repeated ``key`` are
+    scanned and returned like all others.
     """
     spark, version = versions.sparkSession, rules_version(rules)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = versions.select(F.col(key).alias("path"), text.alias("text"))
-    blobs = saved(texts.select("path", F.unhex(F.sha2("text", 256)).alias("blob")), "blobs")
+    texts = versions.select(F.col(key).alias("path"), text.alias("text")).withColumn("blob", F.unhex(F.sha2("text", 256)))
+    blobs = saved(texts.select("path", "blob"), "blobs")
     unseen = blobs.groupBy("blob").agg(F.min("path").alias("path")).join(_ledger(spark, ledger, version).select("blob"), "blob", "left_anti")
-    new = texts.join(unseen, "path").select("blob", "text")
+    # Both columns, as a path may be NULL or stand for several contents.
+    one = (F.col("t.blob") == F.col("u.blob")) & F.col("t.path").eqNullSafe(F.col("u.path"))
+    new = texts.alias("t").join(unseen.alias("u"), one).select("t.blob", "t.text")
     new.mapInArrow(
         partial(_scan, rules=rules), "blob binary, spans array<struct<kind: string, start: bigint, end: bigint>>"
     ).dropDuplicates(["blob"]).write.mode("append").parquet(f"{ledger}/rules={version}")
