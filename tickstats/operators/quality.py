@@ -64,38 +64,28 @@ def history_quality_report(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
     def count_if(cond):
-        return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
-
-    price = F.col("price")
-    counts = flagged.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        count_if(F.col("symbol").isNull()).alias("null_symbol"),
-        count_if(F.col("symbol").isNotNull() & ~F.col("_listed")).alias("unknown_symbol"),
-        count_if(price.isNull()).alias("null_price"),
-        count_if(F.isnan(price)).alias("nan_price"),
-        count_if(price <= 0).alias("nonpositive_price"),
-        count_if(F.col("category").isNull()).alias("null_category"),
-        count_if(F.col("category").isNotNull() & ~F.col("category").isin(SOLID, MEME)).alias("other_category"),
-        F.count(F.lit(1)).alias("_distinct"),
-    )
+        return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0)))
+
+    price, category = F.col("price"), F.col("category")
+    counted = {
+        "rows": F.sum("_n"),
+        "null_symbol": count_if(F.col("symbol").isNull()),
+        "unknown_symbol": count_if(F.col("symbol").isNotNull() & ~F.col("_listed")),
+        "null_price": count_if(price.isNull()),
+        "nan_price": count_if(F.isnan(price)),
+        "nonpositive_price": count_if(price <= 0),
+        "null_category": count_if(category.isNull()),
+        "other_category": count_if(category.isNotNull() & ~category.isin(SOLID, MEME)),
+        "duplicate_rows": F.sum(F.col("_n") - 1),
+    }
     # Two distinct non-NULL prices exactly when the smallest and largest
-    # differ (NaN sorts last and equals NaN), so one partial aggregate counts
-    # the conflicting pairs.
-    conflicts = (
-        ticks.groupBy(symbol_key().alias("_skey"), "timestamp")
-        .agg(F.min("price").alias("_low"), F.max("price").alias("_high"))
-        .where(F.col("_low") != F.col("_high"))
-        .agg(F.count(F.lit(1)))
-        .scalar()
+    # differ (NaN sorts last and equals NaN).
+    conflicting = F.coalesce(F.min("price") != F.max("price"), F.lit(False)).cast("bigint")
+    per_key = flagged.groupBy(symbol_key().alias("_skey"), "timestamp").agg(
+        *[expr.alias(name) for name, expr in counted.items()], conflicting.alias("conflicting_keys")
     )
-    filled = [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in (
-        "rows", "null_symbol", "unknown_symbol", "null_price", "nan_price", "nonpositive_price",
-        "null_category", "other_category",
-    )]
-    return counts.select(
-        *filled,
-        (F.col("rows") - F.col("_distinct")).alias("duplicate_rows"),
-        conflicts.alias("conflicting_keys"),
+    return per_key.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in (*counted, "conflicting_keys")]
     )
 
 
