@@ -63,7 +63,8 @@ def latest_accepted_run_ticks(fetch_runs: DataFrame, responses: DataFrame) -> Da
     (ties: larger run id); empty when no run is accepted."""
     accepted = QT.accepted_runs(fetch_runs, responses).join(fetch_runs, "run_id")
     newest = accepted.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1).select("run_id")
-    return QT.parse_quotes(responses).join(newest, "run_id", "left_semi").select("symbol", "price", "timestamp")
+    # Only the published run's payloads are parsed again.
+    return QT.parse_quotes(responses.join(newest, "run_id", "left_semi")).select("symbol", "price", "timestamp")
 
 
 def typed_csv_snapshot(spark: SparkSession, path: str) -> DataFrame:
