@@ -23,7 +23,7 @@ from tickstats.llm.storage import read_collection, saved
 PERIOD = 1_000
 BLOCK = 100  # documents
 TEMPER = 0.5
-SPREAD = 20_000  # documents that one task numbers
+SPREAD = 4_000  # documents that one task numbers
 
 
 def whole_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
