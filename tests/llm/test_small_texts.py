@@ -162,6 +162,14 @@ def test_packing_round_trip(docs):
     assert max(ends.values()) <= 64
 
 
+def test_special_tokens_stay_whole():
+    folder = os.environ["TOKENIZER_DIR"]
+    known, tokenizer = packing.load_tokenizer(f"{folder}/{packing.VOCABULARY}"), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in ("end <|endoftext|> start", "<|endoftext|><|endoftext|>", "a<|endoftext|>\n\n b <|endoftext", "it's  <|endoftext|>  "):
+        want = [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT]
+        assert packing.tokens_of(text, known).tolist() == want
+
+
 def test_mix_stays_within_a_block():
     shares = mixing.whole_shares({"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.001})
     slots = mixing.schedule(shares)

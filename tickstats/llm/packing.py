@@ -25,6 +25,7 @@ from tickstats.llm.storage import read_collection
 SEQUENCE = 1024
 END_OF_TEXT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}  # stays whole wherever a text holds it
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -34,7 +35,12 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level BPE from a file of base64 tokens and their ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+def tokens_of(text: str | None, vocabulary: tiktoken.Encoding) -> np.ndarray:
+    """The token ids of a whole text and the end of text."""
+    return np.array([*vocabulary.encode(text or "", allowed_special="all"), END_OF_TEXT], dtype="<u4")
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:
@@ -94,11 +100,11 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int) -> Iterator[pa.RecordBatch]:
-    encode = load_tokenizer(tokenizer).encode_ordinary
+    vocabulary = load_tokenizer(tokenizer)
     docs, pieces, starts, ids = [], [], [], []
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            tokens = np.array([*encode(text.as_py() or ""), END_OF_TEXT], dtype="<u4")
+            tokens = tokens_of(text.as_py(), vocabulary)
             for k, (start, n) in enumerate(cut(len(tokens), size)):
                 docs.append(doc_id)
                 pieces.append(k)
