@@ -10,6 +10,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -162,6 +163,29 @@ def test_packing_round_trip(docs):
     assert max(ends.values()) <= 64
 
 
+def test_packing_fills_sequences_across_files(spark):
+    # Six tokens in every text of the first partition, four in those of the second.
+    rows = [(i, " a" * (5 if i < 30 else 3)) for i in range(60)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    assert packing.pack_documents(docs, size=10).select("sequence_id").distinct().count() == 30
+
+
+def test_packing_in_order():
+    rng = random.Random(4)
+    lengths = np.array([rng.randint(1, 64) for _ in range(5000)])
+    found = list(packing.pack_in_windows(lengths, 64, 500))
+    pieces, sequence, offset = (np.concatenate(x) for x in zip(*found))
+    assert sorted(pieces) == list(range(5000))
+    assert len(set(sequence)) == max(sequence) + 1 <= 1.01 * lengths.sum() / 64
+    ends: dict[int, int] = {}
+    for s, at, piece in sorted(zip(sequence, offset, pieces)):
+        assert ends.get(s, 0) == at
+        ends[s] = at + lengths[piece]
+    assert max(ends.values()) <= 64
+    # A sequence of the n-th window holds nothing from later windows.
+    assert all(p.max() < 500 * (n + 1) for n, (p, _, _) in enumerate(found))
+
+
 def test_special_tokens_stay_whole():
     folder = os.environ["TOKENIZER_DIR"]
     known, tokenizer = packing.load_tokenizer(f"{folder}/{packing.VOCABULARY}"), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")

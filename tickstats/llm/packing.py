@@ -1,9 +1,10 @@
 """Pack tokenised documents into training sequences of a fixed length by best-two-fit.
 
-Each task tokenises and packs the rows of its own input partition, so nothing is
-shuffled, a busy source cannot overload a task, and sequences stay in the part of
-the data where their documents were.  Only the last few sequences of a partition
-can have room left.
+Documents are tokenised where they lie.  Then only the lengths of their pieces are
+dealt out anew, at random or in a given order, so every task packs long and short
+pieces of the whole collection, however its files are sorted.  Each task packs its
+pieces window by window; what leaves room in a sequence waits for the next window,
+so only the last few sequences of a task can have room left.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.llm.storage import read_collection
+from tickstats.llm.storage import read_collection, saved
 
 SEQUENCE = 1024
 END_OF_TEXT = 2
+SPREAD = 20_000  # pieces that one task packs
+WINDOW = 2_000  # pieces of a given order that are packed together
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}  # stays whole wherever a text holds it
 # How the vocabulary splits text before merging bytes.
@@ -99,48 +102,92 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
-def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int) -> Iterator[pa.RecordBatch]:
-    vocabulary = load_tokenizer(tokenizer)
-    docs, pieces, starts, ids = [], [], [], []
+def _tokenise(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int) -> Iterator[pa.RecordBatch]:
+    vocabulary, key = load_tokenizer(tokenizer), TaskContext.get().partitionId() << 32
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            tokens = tokens_of(text.as_py(), vocabulary)
-            for k, (start, n) in enumerate(cut(len(tokens), size)):
-                docs.append(doc_id)
-                pieces.append(k)
-                starts.append(start)
-                ids.append(tokens[start : start + n].tobytes())
-    lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-    sequence, offset = best_two_fit(lengths, size)
-    sequence += TaskContext.get().partitionId() << 32
-    for at in range(0, len(docs), 5_000):
-        part = slice(at, at + 5_000)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[part], pa.int64()), pa.array(pieces[part], pa.int32()), pa.array(starts[part], pa.int64()),
-             *[pa.array(x[part]) for x in (lengths, sequence, offset)], pa.array(ids[part], pa.binary())],
-            names=["doc_id", "piece", "start", "length", "sequence_id", "offset", "ids"],
-        )
-
-
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE) -> DataFrame:
+        for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
+            rows: list[tuple] = []
+            for doc_id, at, text in zip(part.column("doc_id").to_pylist(), part.column("at").to_pylist(), part.column("text")):
+                tokens = tokens_of(text.as_py(), vocabulary)
+                for k, (start, n) in enumerate(cut(len(tokens), size)):
+                    rows.append((key, at, doc_id, k, start, n, tokens[start : start + n].tobytes()))
+                    key += 1
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=["key", "at", "doc_id", "piece", "start", "length", "ids"]
+            )
+
+
+def pack_in_windows(lengths: np.ndarray, size: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pieces, their sequence numbers and their offsets, window by window.
+
+    Pieces of sequences with room left wait for the next window, unless they are
+    half a window: then nothing nearby fills them.  The sequences of a window are
+    numbered by the mean place of their tokens.
+    """
+    waiting, number = np.empty(0, dtype=np.int64), 0
+    for at in range(0, len(lengths), window):
+        pieces = np.concatenate([waiting, np.arange(at, min(at + window, len(lengths)))])
+        sequence, offset = best_two_fit(lengths[pieces], size)
+        filled = np.bincount(sequence, lengths[pieces])
+        ready = filled == size
+        if at + window >= len(lengths) or 2 * np.count_nonzero(~ready[sequence]) > window:
+            ready[:] = True
+        order = np.argsort(np.where(ready, np.bincount(sequence, lengths[pieces] * pieces) / filled, np.inf), kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(number, number + len(order))
+        done = ready[sequence]
+        yield pieces[done], place[sequence[done]], offset[done]
+        waiting, number = pieces[~done], number + np.count_nonzero(ready)
+
+
+def _place(batches: Iterator[pa.RecordBatch], size: int, window: int | None) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("length", pa.int64())]))
+    keys, lengths = rows.column("key").to_numpy(), rows.column("length").to_numpy()
+    first = TaskContext.get().partitionId() << 32
+    for pieces, sequence, offset in pack_in_windows(lengths, size, window or max(len(lengths), 1)):
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[pieces], first + sequence, offset)], names=["key", "sequence_id", "offset"])
+
+
+def _pieces(docs: DataFrame, tokenizer: str | None, size: int, order: str | None) -> DataFrame:
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    at = F.col(order) if order else F.lit(None)
+    return docs.select("doc_id", "text", at.cast("long").alias("at")).mapInArrow(
+        partial(_tokenise, tokenizer=tokenizer, size=size),
+        "key long, at long, doc_id long, piece int, start long, length long, ids binary",
+    )
+
+
+def _packed(pieces: DataFrame, size: int, ordered: bool) -> DataFrame:
+    """``pieces`` with their ``sequence_id`` and ``offset``."""
+    pieces = saved(pieces, "token-pieces")
+    tasks = -(-pieces.count() // SPREAD) or 1
+    by = [F.col("at") if ordered else F.xxhash64("key"), F.col("key")]
+    dealt = pieces.select("key", "length", "at").repartitionByRange(tasks, *by).sortWithinPartitions(*by).select("key", "length")
+    places = dealt.mapInArrow(
+        partial(_place, size=size, window=WINDOW if ordered else None), "key long, sequence_id long, offset long"
+    )
+    return pieces.join(places, "key")
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE, order: str | None = None) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, sequence_id, offset, ids``.
 
     ``ids`` holds the piece's token ids as little-endian 32-bit integers; the
     pieces of a sequence, by ``offset``, follow each other without gaps.  Every
     document ends with token 2, so an empty or NULL text is one token long.
     ``tokenizer`` is a rank file that all executors can read, by default the
-    byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.  With
+    ``order``, a column of whole numbers, the sequences by ``sequence_id`` follow
+    the documents in that order, window by window.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_pack, tokenizer=tokenizer, size=size),
-        "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary",
-    )
+    packed = _packed(_pieces(docs, tokenizer, size, order), size, order is not None)
+    return packed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
-    packed = pack_documents(read_collection(spark, data_dir, "documents"))
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    pieces = _pieces(read_collection(spark, data_dir, "documents"), None, SEQUENCE, None)
+    # The checksum stands in for the ids before the pieces are written.
+    packed = _packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE, False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
