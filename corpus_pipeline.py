@@ -18,6 +18,8 @@ from tickstats.llm.packing import pack_documents
 from tickstats.llm.storage import read_collection, saved
 from tickstats.llm.toxicity import score_toxicity
 
+PLACE = "mixed_place"
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is not in ``dropped``, with all their columns."""
@@ -41,13 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in an order that mixes their sources to target weights."""
-    return in_mixed_order(docs)
+    """Number the documents in an order that mixes their sources to target weights."""
+    return in_mixed_order(docs, order=PLACE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them, part by part of the mix, into sequences."""
-    return pack_documents(docs)
+    """Tokenise the documents and pack them into sequences that follow the order of the mix."""
+    return pack_documents(docs, order=PLACE)
 
 
 STAGES = [

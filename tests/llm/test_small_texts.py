@@ -211,6 +211,14 @@ def test_mix_keeps_every_row(docs):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_sequences_follow_the_mix(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(" a a a").alias("text"), F.when(F.col("id") % 10 > 0, "web").otherwise("books").alias("source"))
+    mixed = corpus_pipeline.mix(spark, rows, "").cache()
+    packed = corpus_pipeline.pack(spark, mixed.orderBy(F.desc(corpus_pipeline.PLACE)), "")
+    order = lambda df, *by: [r["doc_id"] for r in df.orderBy(*by).select("doc_id").collect()]
+    assert order(packed, "sequence_id", "offset") == order(mixed, corpus_pipeline.PLACE)
+
+
 def test_repeated_and_missing_ids(spark, tmp_path):
     # Invented rows: an id twice with one text, an id with two texts, and rows without id.
     rows = [(1, "a b"), (1, "a b"), (2, "secret = abcdef1"), (2, "token: zyxwvu9"), (None, "a b"), (None, "passwd=qwerty77")]

@@ -101,14 +101,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     return placed.select("doc_id", "source", "block", slot.alias("slot"), (F.col("index") % block).alias("place"))
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, order: str | None = None) -> DataFrame:
     """The rows of ``docs``, unchanged, in the order of the mix over all partitions.
 
     Rows that share an id, or have none, stand together at the first place of that id.
+    Files may be read in another order than they were written, so ``order`` names a
+    column to add that holds each row's place in the mix.
     """
     first = mix_sources(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_at"))
     placed = docs.join(first.withColumnRenamed("doc_id", "_mixed_id"), F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-    return placed.repartitionByRange("_at", "doc_id").sortWithinPartitions("_at", "doc_id").select(*[docs[c] for c in docs.columns])
+    number = [(F.col("_at.slot") * BLOCK + F.col("_at.place")).alias(order)] if order else []
+    return placed.repartitionByRange("_at", "doc_id").sortWithinPartitions("_at", "doc_id").select(*[docs[c] for c in docs.columns], *number)
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
