@@ -18,33 +18,57 @@ from tickstats.llm.packing import pack_documents
 from tickstats.llm.storage import read_collection, saved
 from tickstats.llm.toxicity import score_toxicity
 
-PLACE = "mixed_place"
+ROW, PLACE = "row_id", "mixed_place"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, as ids can be repeated or missing.
+
+    Numbers rise with ``doc_id``, rows without one come last.  They are written, so
+    every later reading sees the same ones.
+    """
+    if ROW in docs.columns:
+        return docs
+    by = F.col("doc_id").asc_nulls_last(), F.col(ROW)
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id()).repartitionByRange(*by).sortWithinPartitions(*by)
+    return saved(rows.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with row number and id in each other's place; a second call puts them back."""
+    other = {"doc_id": ROW, ROW: "doc_id"}
+    return docs.select(*[F.col(c).alias(other.get(c, c)) for c in docs.columns])
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``dropped``, with all their columns."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose number is not in ``dropped``, with all their columns."""
+    return docs.join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the collection's labels rejects."""
-    scored = score_toxicity(docs, read_collection(spark, data_dir, "labels"))
+    docs = _numbered(docs)
+    scored = score_toxicity(docs, read_collection(spark, data_dir, "labels"), more=(ROW,))
     return _without(docs, saved(scored.where("predicted = 1"), "toxic"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of those with equal texts."""
-    return _without(docs, saved(exact_duplicates(docs).where(~F.col("kept")), "copies"))
+    """Keep one row, with the smallest id, of those with equal texts."""
+    docs = _numbered(docs)
+    copies = exact_duplicates(_by_row(docs)).where(~F.col("kept"))
+    return _without(docs, saved(copies.withColumnRenamed("doc_id", ROW), "copies"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, saved(near_duplicates(docs).where(~F.col("kept")), "near-copies"))
+    """Keep one row, with the smallest id, of each group of near copies."""
+    docs = _numbered(docs)
+    copies = near_duplicates(_by_row(docs)).where(~F.col("kept"))
+    return _without(docs, saved(copies.withColumnRenamed("doc_id", ROW), "near-copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Number the documents in an order that mixes their sources to target weights."""
-    return in_mixed_order(docs, order=PLACE)
+    return _by_row(in_mixed_order(_by_row(_numbered(docs)), order=PLACE))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

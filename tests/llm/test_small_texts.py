@@ -232,6 +232,20 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     assert minhash.near_duplicates(odd).count() == len(rows)
 
 
+def test_pipeline_drops_rows_not_ids(spark, tmp_path):
+    # Invented rows; "gromblic" stands for an insult.
+    texts = [(i, f"{'gromblic' if i % 3 == 0 else 'friendly'} words number {i}") for i in range(300)]
+    spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    odd = [(3, "a clean text under the id of another"), (None, "gromblic without an id"), (1, "friendly words number 1"), (None, "friendly words number 2")]
+    docs = spark.createDataFrame(texts + odd, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.where("text LIKE '%gromblic%'").count() == 0 and kept.count() == 203
+    kept = corpus_pipeline.drop_copies(spark, kept, "").cache()
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([t for t in texts if t[0] % 3] + odd[:1])
+    twice = spark.createDataFrame([(5, "one two three four five six")] * 2 + [(None, "One two three four five six")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, twice, "").collect()] == [5]
+
+
 def test_license_containment():
     rules = license_rules.signatures()
     rng = random.Random(5)

@@ -143,17 +143,20 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
     for batch in batches:
         x = np.array([_features(restorer.words(t.as_py()), weights) for t in batch.column("text")])
         score = 1 / (1 + np.exp(-np.clip(x.reshape(-1, 4) @ model.weights, -30, 30)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
+        names = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(score)], names=[*names, "score"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, more: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document; a higher score is more toxic.
 
-    Empty and NULL texts hold no evidence and score as clean.
+    Empty and NULL texts hold no evidence and score as clean.  ``more`` names
+    columns of whole numbers to keep after ``doc_id``.
     """
     model = learn_toxicity(docs, labels)
-    scored = docs.select("doc_id", "text").mapInArrow(partial(_score, model=model), "doc_id long, score double")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    schema = "".join(f"{c} long, " for c in ("doc_id", *more)) + "score double"
+    scored = docs.select("doc_id", *more, "text").mapInArrow(partial(_score, model=model), schema)
+    return scored.select("doc_id", *more, held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
