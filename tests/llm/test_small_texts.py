@@ -264,6 +264,10 @@ def test_disguised_words(spark):
     for text in ("1d10t", "i d i o t", "idiooot", "i.d.i.o.t", "!diot"):
         assert "idiot" in words.words(text)
     assert words.words(None) == set()
+    assert words.words("you are a i d i o t") >= {"a", "idiot"}
+    assert words.words("y o u i d i o t") >= {"you", "idiot"}
+    whole = " ".join("you are an idiot and a clown".replace(" ", "") * 200)
+    assert {w for w in words.words(whole) if len(w) > 1} == {"you", "are", "an", "idiot", "and", "clown"}
 
 
 def test_classifiers_on_odd_rows(docs, labels):

@@ -3,13 +3,15 @@
 Writers hide words by swapping letters for look-alikes (``1d10t``), spacing them
 out (``i d i o t``) or repeating letters (``idiooot``).  Every disguised word is a
 lattice of the letters it may stand for; the Viterbi path under a character model
-of the whole collection gives the word that was most likely meant.
+of the whole collection gives the word that was most likely meant.  Letters that
+stand alone may spell several words, so their lattice also has gaps between words.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ _TRIPLE = re.compile(r"(.)\1\1")
 _STOPS = ".,;:!?"
 _SINGLE = frozenset("abcdefghijklmnopqrstuvwxyz") | frozenset(LOOK_ALIKES)
 SPACED = 4  # letters in a row that stand alone
+BEAM = 40  # readings of a row that are followed at a time; a row can be a whole document
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +80,15 @@ def _repeats(text: str) -> bool:
     return bool(((raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & (raw[2:] >= 65)).any())
 
 
+def _spelled(path: tuple) -> str:
+    """The text of a path, which holds the path before its last letter and that letter."""
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
 class Restorer(dict):
     """The words of each token it is asked for, disguised ones decoded by Viterbi; remembers what it has seen."""
 
@@ -102,22 +114,32 @@ class Restorer(dict):
             return [(x, SWAPPED) for x in LOOK_ALIKES[c]] + (again or [("", DROPPED)])
         return [("", 0.0)]
 
-    def decode(self, token: str) -> str:
-        """The most likely word behind a token in lower case."""
-        paths = {(0, 0, 0): (0.0, "")}
+    def decode(self, token: str, gaps: bool = False) -> str:
+        """The most likely word behind a token in lower case; with ``gaps``, words wherever the letters suggest them."""
+        paths: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}
         for i in range(len(token)):
-            after: dict[tuple[int, int, int], tuple[float, str]] = {}
+            if gaps:
+                if len(paths) > BEAM:
+                    paths = dict(nlargest(BEAM, paths.items(), key=lambda path: path[1][0]))
+                for (a, b, c), (score, text) in list(paths.items()):
+                    total = score + float(self.model[a, b, c, 0])
+                    if c and ((b, c, 0) not in paths or total > paths[b, c, 0][0]):
+                        paths[b, c, 0] = (total, (text, " "))
+            after: dict[tuple[int, int, int], tuple[float, tuple]] = {}
+            readings = self._readings(token, i)
             for (a, b, c), (score, text) in paths.items():
-                for letter, cost in self._readings(token, i):
+                for letter, cost in readings:
                     state, total = (a, b, c), score + cost
                     if letter:
                         code = ord(letter) - 96 if "a" <= letter <= "z" else 27
                         total += float(self.model[a, b, c, code])
                         state = (b, c, code)
                     if state not in after or total > after[state][0]:
-                        after[state] = (total, text + letter)
+                        after[state] = (total, (text, letter) if letter else text)
             paths = after
-        return max((score + float(self.model[*state, 0]), text) for state, (score, text) in paths.items())[1]
+        ends = [(score + float(self.model[*state, 0]), text) for state, (score, text) in paths.items()]
+        best = max(score for score, _ in ends)
+        return max(_spelled(text) for score, text in ends if score == best)
 
     def words(self, text: str | None) -> set[str]:
         """The distinct words of a whole text in lower case, as they were meant."""
@@ -132,7 +154,10 @@ class Restorer(dict):
             if len(token) == 1:
                 row.append(token)
             else:
-                if SPACED <= len(row) <= LONGEST:
-                    found.update(_WORD.findall(self.decode("".join(row))))
+                if len(row) >= SPACED:
+                    letters = "".join(row)
+                    found.update(_WORD.findall(self.decode(letters, gaps=True)))
+                    if len(row) <= LONGEST:  # or one word that the collection hardly knows
+                        found.update(_WORD.findall(self.decode(letters)))
                 row = []
         return found
