@@ -137,6 +137,14 @@ def test_url_rules_and_reputation(spark):
     assert (found[0]["host"], found[0]["path"], found[4]["path"], found[5]["host"], found[6]["host"]) == ("www.example.com", "/en/1", "", "", "")
 
 
+def test_hosts_without_labelled_pages(spark):
+    # 10,000 labelled pages under one suffix, 48 % of them good, on hosts that differ widely.
+    outcomes = spark.createDataFrame([(f"h{i}.net", 96.0 * (i % 2), 100) for i in range(100)], "host string, good double, total long")
+    pages = spark.createDataFrame([(0, "http://new.net/"), (1, "http://h2.net/"), (2, "http://h1.net/"), (3, "http://sub.h1.net/")], "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_reputation.filter_urls(pages, outcomes).collect()}
+    assert found == {0: "allow", 1: "block", 2: "allow", 3: "allow"}
+
+
 def test_license_labels(spark):
     texts = ["Released under the MIT License.", "CC BY-NC 4.0; cc by", "mit der MIT", None, "GNU General Public License, version 3. All rights reserved"]
     found = _by_id(license_rules.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))

@@ -11,6 +11,7 @@ are left alone.
 
 from __future__ import annotations
 
+from math import prod
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,8 +80,10 @@ def _strength(groups: DataFrame, mean: float) -> float:
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior share of good pages for every host, domain and suffix of ``outcomes`` (``host, good, total``).
 
-    Returns ``level, name, share, weight``: the beta posterior's mean and its
-    weight in pages, the prior's included.
+    Returns ``level, name, share, weight``: the beta posterior's mean, and the weight
+    in pages of what it says about a single host.  A host's own posterior counts in
+    full.  However many pages a domain or suffix has, it says no more about a host
+    without labelled pages than the hosts below it are alike.
     """
     labels = F.split("host", r"\.")
     hosts = saved(
@@ -93,7 +96,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     )
     whole = hosts.agg(F.sum("good"), F.sum("total")).first()
     mean = (whole[0] or 0) / whole[1] if whole[1] else 1.0
-    prior, levels = None, []
+    prior, levels, weights = None, [], []
     for level, above in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         keys = [level] + [above] * (above is not None)
         groups = hosts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("total").alias("total"))
@@ -103,8 +106,13 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         levels.append(groups.select(
             F.lit(level).alias("level"), F.col(level).alias("name"), share.alias("share"), (F.col("total") + weight).alias("weight")
         ))
+        weights.append(weight)
         prior = groups.select(F.col(level), share.alias("prior"))
-    return levels[0].union(levels[1]).union(levels[2])
+    # Each level below a group adds the spread of its own groups.
+    alike = lambda weight: weight / (weight + 1)
+    about_host = lambda below: 1 / (1 - alike(F.col("weight")) * prod(map(alike, below))) - 1
+    suffixes, domains = (levels[i].withColumn("weight", about_host(weights[i + 1 :])) for i in (0, 1))
+    return suffixes.union(domains).union(levels[2])
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[HostRule, ...] = DEFAULT_RULES) -> DataFrame:
