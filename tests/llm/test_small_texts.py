@@ -240,6 +240,17 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     assert minhash.near_duplicates(odd).count() == len(rows)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("GPL3", "gpl-3"), ("GPLv3", "gpl-3"), ("the LGPL", "lgpl"), ("AGPL", "agpl"), ("BSD 3-Clause License", "bsd-3-clause"),
+    ("Creative Commons Attribution-Non-Commercial", "cc-by-nc"), ("SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+])
+def test_license_forms(text, label):
+    words = b" " + b" ".join(text.encode().translate(license_rules._WORD_BYTES).split()) + b" "
+    assert {r.label for _, _, r in license_rules.detect(words, license_rules.signatures())} == {label}
+
+
 def test_pipeline_drops_rows_not_ids(spark, tmp_path):
     # Invented rows; "gromblic" stands for an insult.
     texts = [(i, f"{'gromblic' if i % 3 == 0 else 'friendly'} words number {i}") for i in range(300)]

@@ -21,59 +21,86 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstats.llm.storage import read_collection
 
 
+# Priority, confidence and pattern; ``@`` stands for the license with its version, if any.
+TEMPLATES = (
+    (4, 0.99, "(re)?(licen[cs]ed|released|distributed|published|available) under (the )?(terms (and conditions )?of )?(the )?@"),
+    (3, 0.95, "(subject to|governed by|see|read) (the )?(terms (and conditions )?of )?(the )?@"),
+    (2, 0.9, "(under )?(the )?terms (and conditions )?of (the )?@"),
+    (1, 0.6, "@"),
+)
+STATED = ((4, 0.99, "@"),)  # says by itself that the license applies
+
+
 class Family(NamedTuple):
     label: str
-    keyword: str
+    keyword: str  # a part of every match
     names: str  # a regular expression over lower-case words with single spaces
     versions: tuple[str, ...] = ()
+    templates: tuple[tuple[int, float, str], ...] = TEMPLATES
 
 
+# Identifiers as in ``SPDX-License-Identifier: Apache-2.0``.
+_IDENTIFIERS = (
+    ("agpl", "agpl", ("3",)), ("lgpl", "lgpl", ("3", "2 1", "2")), ("gpl", "gpl", ("3", "2", "1")), ("apache", "apache", ("2 0", "1 1", "1 0")),
+    ("mit", "mit", ()), ("bsd-3-clause", "bsd 3 clause", ()), ("bsd-2-clause", "bsd 2 clause", ()), ("isc", "isc", ()), ("zlib", "zlib", ()),
+    ("mpl", "mpl", ("2 0", "1 1", "1 0")), ("epl", "epl", ("2 0", "1 0")), ("bsl", "bsl", ("1 0",)), ("unlicense", "unlicense", ()),
+)
+# Sentences that only the license's own text has.
+_SENTENCES = (
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+)
 FAMILIES = (
+    *[Family(label, "spdx license identifier", f"spdx license identifier {name}", versions, STATED) for label, name, versions in _IDENTIFIERS],
+    *[Family(label, sentence, sentence, (), STATED) for label, sentence in _SENTENCES],
+    Family("agpl", "agpl", "(gnu )?agpl", ("3", "1")),
+    Family("lgpl", "lgpl", "(gnu )?lgpl", ("3", "2 1", "2")),
+    Family("bsd-3-clause", "bsd", "bsd (3|three) clause( license)?"),
+    Family("bsd-2-clause", "bsd", "bsd (2|two) clause( license)?"),
+    Family("cc-by-nc-sa", "alike", "creative commons attribution non ?commercial share ?alike( licen[cs]e)?", ("4 0", "3 0")),
+    Family("cc-by-nc-nd", "commercial", "creative commons attribution non ?commercial no ?deriv(ative)?s( licen[cs]e)?", ("4 0", "3 0")),
+    Family("cc-by-nd", "deriv", "creative commons attribution no ?deriv(ative)?s( licen[cs]e)?", ("4 0", "3 0")),
     Family("agpl", "affero", "(gnu )?affero general public license", ("3", "1")),
-    Family("lgpl", "lesser", "(gnu )?lesser general public license", ("3", "2 1", "2")),
-    Family("lgpl", "library", "(gnu )?library general public license", ("2",)),
-    Family("gpl", "general", "(gnu )?general public license", ("3", "2", "1")),
+    Family("lgpl", "lesser general", "(gnu )?lesser general public license", ("3", "2 1", "2")),
+    Family("lgpl", "library general", "(gnu )?library general public license", ("2",)),
+    Family("gpl", "general public license", "(gnu )?general public license", ("3", "2", "1")),
     Family("gpl", "gpl", "(gnu )?gpl", ("3", "2", "1")),
-    Family("gfdl", "documentation", "(gnu )?free documentation license", ("1 3", "1 2", "1 1")),
+    Family("gfdl", "free documentation", "(gnu )?free documentation license", ("1 3", "1 2", "1 1")),
     Family("apache", "apache", "apache (software )?license", ("2 0", "1 1", "1 0")),
-    Family("mit", "mit", "mit license"),
+    Family("mit", "mit license", "mit license"),
     Family("mit", "expat", "expat license"),
     Family("bsd", "bsd", "bsd( style)? license"),
-    Family("bsd-3-clause", "clause", "(3|three) clause bsd license"),
-    Family("bsd-2-clause", "clause", "(2|two) clause bsd license"),
-    Family("isc", "isc", "isc license"),
+    Family("bsd-3-clause", "clause bsd", "(3|three) clause bsd license"),
+    Family("bsd-2-clause", "clause bsd", "(2|two) clause bsd license"),
+    Family("isc", "isc license", "isc license"),
     Family("zlib", "zlib", "zlib license"),
     Family("mpl", "mozilla", "mozilla public license", ("2 0", "1 1", "1 0")),
     Family("epl", "eclipse", "eclipse public license", ("2 0", "1 0")),
     Family("eupl", "european", "european union public licen[cs]e", ("1 2", "1 1")),
     Family("cddl", "cddl", "cddl", ("1 1", "1 0")),
-    Family("cddl", "distribution", "common development and distribution license", ("1 1", "1 0")),
+    Family("cddl", "development and distribution", "common development and distribution license", ("1 1", "1 0")),
     Family("artistic", "artistic", "artistic license", ("2 0", "1 0")),
     Family("bsl", "boost", "boost software license", ("1 0",)),
-    Family("ofl", "font", "(sil )?open font license", ("1 1", "1 0")),
+    Family("ofl", "open font license", "(sil )?open font license", ("1 1", "1 0")),
     Family("unlicense", "unlicense", "unlicense"),
     Family("wtfpl", "wtfpl", "wtfpl", ("2",)),
     Family("psf", "python", "python software foundation license", ("2",)),
     Family("postgresql", "postgresql", "postgresql license"),
     Family("openssl", "openssl", "openssl license"),
-    Family("odbl", "database", "open (data commons )?database license", ("1 0",)),
+    Family("odbl", "database license", "open (data commons )?database license", ("1 0",)),
     Family("cc0", "cc0", "cc0", ("1 0",)),
-    Family("cc-by-nc-sa", "cc", "cc by nc sa", ("4 0", "3 0", "2 0")),
-    Family("cc-by-nc-nd", "cc", "cc by nc nd", ("4 0", "3 0", "2 0")),
-    Family("cc-by-nc", "cc", "cc by nc", ("4 0", "3 0", "2 0")),
-    Family("cc-by-nd", "cc", "cc by nd", ("4 0", "3 0", "2 0")),
-    Family("cc-by-sa", "cc", "cc by sa", ("4 0", "3 0", "2 0")),
-    Family("cc-by", "cc", "cc by", ("4 0", "3 0", "2 0")),
-    Family("cc-by-sa", "sharealike", "creative commons attribution sharealike( licen[cs]e)?", ("4 0", "3 0")),
-    Family("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial( licen[cs]e)?", ("4 0", "3 0")),
-    Family("cc-by", "creative", "creative commons attribution( licen[cs]e)?", ("4 0", "3 0")),
-)
-# Priority, confidence and pattern; ``@`` stands for the license with its version, if any.
-TEMPLATES = (
-    (4, 0.99, "(re)?(licen[cs]ed|released|distributed|published|available) under (the )?(terms (and conditions )?of )?(the )?@"),
-    (3, 0.95, "(subject to|governed by|see|read) (the )?(terms (and conditions )?of )?(the )?@"),
-    (2, 0.9, "(under )?(the )?terms (and conditions )?of (the )?@"),
-    (1, 0.6, "@"),
+    Family("cc-by-nc-sa", "cc by", "cc by nc sa", ("4 0", "3 0", "2 0")),
+    Family("cc-by-nc-nd", "cc by", "cc by nc nd", ("4 0", "3 0", "2 0")),
+    Family("cc-by-nc", "cc by", "cc by nc", ("4 0", "3 0", "2 0")),
+    Family("cc-by-nd", "cc by", "cc by nd", ("4 0", "3 0", "2 0")),
+    Family("cc-by-sa", "cc by", "cc by sa", ("4 0", "3 0", "2 0")),
+    Family("cc-by", "cc by", "cc by", ("4 0", "3 0", "2 0")),
+    Family("cc-by-sa", "alike", "creative commons attribution share ?alike( licen[cs]e)?", ("4 0", "3 0")),
+    Family("cc-by-nc", "commercial", "creative commons attribution non ?commercial( licen[cs]e)?", ("4 0", "3 0")),
+    Family("cc-by", "creative commons", "creative commons attribution( licen[cs]e)?", ("4 0", "3 0")),
 )
 PHRASES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))
 PHRASE_CONFIDENCE = 0.5
@@ -99,10 +126,10 @@ def signatures(families: tuple[Family, ...] = FAMILIES) -> list[Signature]:
         for version in (*f.versions, None):
             name, label = f.names, f.label
             if version:
-                name, label = f"{f.names}( v| version)? ?{version}", f"{f.label}-{version.replace(' ', '.')}"
-            for priority, confidence, template in TEMPLATES:
+                name, label = f"{f.names}( ?v| version)? ?{version}", f"{f.label}-{version.replace(' ', '.')}"
+            for priority, confidence, template in f.templates:
                 pattern = re.compile(f"(?<= )({template.replace('@', name)})(?= )".encode())
-                out.append(Signature(label, f" {f.keyword} ".encode(), 2 * priority + bool(version), confidence, pattern))
+                out.append(Signature(label, f.keyword.encode(), 2 * priority + bool(version), confidence, pattern))
     return sorted(out, key=lambda s: -s.priority)
 
 
