@@ -21,7 +21,7 @@ def divergence_by_hand(rows, least, top):
     for text, lang, source in rows:
         lang, source = lang or "", source or ""
         lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-        words = re.findall(D.WORD, lower)
+        words = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower)
         groups.add((lang, source))
         counts[lang, source].update(words)
         docs[lang].update(set(words))

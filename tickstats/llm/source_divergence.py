@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from tickstats.llm.storage import read_collection, saved
 from tickstats.session import fresh_folder
 
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARE = 1_000_000_000  # shares are counted in billionths
@@ -49,18 +49,18 @@ def word_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> tuple[DataFram
     fitted together with their language, so one fit serves all languages.
     """
     lower = F.translate("text", _UPPER, _UPPER.lower())
-    terms = F.transform(F.regexp_extract_all(lower, F.lit(WORD), 0), lambda t: F.concat(F.col("lang"), F.lit(_MARK), t))
+    terms = F.transform(F.split(lower, BETWEEN_WORDS), lambda t: F.concat(F.col("lang"), F.lit(_MARK), t))
     rows = docs.select("source", terms.alias("terms"))
-    # The vectoriser refuses an empty vocabulary, so a word of no document is always in it.
+    # Splitting can leave an empty term at either end, which is no word.  The vectoriser refuses
+    # an empty vocabulary, so there is always such a term for it to keep.
     spare = docs.sparkSession.range(least).select(F.array(F.lit(_MARK)).alias("terms"))
     fitted = CountVectorizer(inputCol="terms", outputCol="counts", minDF=least, vocabSize=EVERY_WORD).fit(rows.select("terms").union(spare))
     path = fresh_folder(docs.sparkSession, "vocabulary")
     fitted.save(path)
     found = docs.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("word", "key"))
     lang = F.substring("key", F.lit(1), F.length("key") - F.length(F.substring_index("key", _MARK, -1)) - 1)
-    vocabulary = saved(
-        found.where(F.col("key") != _MARK).select("word", lang.alias("lang"), F.substring_index("key", _MARK, -1).alias("term")), "terms"
-    )
+    named = found.select("word", lang.alias("lang"), F.substring_index("key", _MARK, -1).alias("term"))
+    vocabulary = saved(named.where("term <> ''"), "terms")
     vector = F.unwrap_udt("counts")
     entries = F.explode(F.arrays_zip(vector["indices"].alias("word"), vector["values"].alias("count"))).alias("entry")
     used = fitted.transform(rows).select("source", entries).select("source", "entry.word", F.col("entry.count").cast("long").alias("count"))
