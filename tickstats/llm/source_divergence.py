@@ -20,13 +20,13 @@ from pyspark.sql.window import Window
 from tickstats.llm.storage import read_collection, saved
 from tickstats.session import fresh_folder
 
-BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARE = 1_000_000_000  # shares are counted in billionths
 EVERY_WORD = 2**31 - 1
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_MARK = "\0"  # words cannot hold it
+# Words are made of letters and of all characters beyond ASCII.
+_BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalpha())
 
 
 def _share(count: Column | str, total: str, vocabulary: str) -> Column:
@@ -43,28 +43,30 @@ def _apart(p: str | Column, q: str | Column) -> Column:
 
 
 def word_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """The vocabulary (``word, lang, term``) and the counts (``source, word, count``) of every source.
+    """Terms by number (``word, term``) and the uses of each language's words (``lang, source, word, count``).
 
-    A language keeps the terms that at least ``least`` of its documents use.  Terms are
-    fitted together with their language, so one fit serves all languages.
+    A language keeps the terms that at least ``least`` of its documents use.  One fit serves
+    all languages: a term that is frequent enough in one of them is so in the whole
+    collection, and the sums by source say where.
     """
-    lower = F.translate("text", _UPPER, _UPPER.lower())
-    terms = F.transform(F.split(lower, BETWEEN_WORDS), lambda t: F.concat(F.col("lang"), F.lit(_MARK), t))
-    rows = docs.select("source", terms.alias("terms"))
-    # Splitting can leave an empty term at either end, which is no word.  The vectoriser refuses
-    # an empty vocabulary, so there is always such a term for it to keep.
-    spare = docs.sparkSession.range(least).select(F.array(F.lit(_MARK)).alias("terms"))
+    spark = docs.sparkSession
+    terms = F.split(F.translate("text", _UPPER + _BETWEEN, _UPPER.lower() + " " * len(_BETWEEN)), " ")
+    rows = docs.select("lang", "source", terms.alias("terms"))
+    # Splitting leaves empty terms between separators, which are no words.  The vectoriser
+    # refuses an empty vocabulary, so there is always such a term for it to keep.
+    spare = spark.range(least).select(F.array(F.lit("")).alias("terms"))
     fitted = CountVectorizer(inputCol="terms", outputCol="counts", minDF=least, vocabSize=EVERY_WORD).fit(rows.select("terms").union(spare))
-    path = fresh_folder(docs.sparkSession, "vocabulary")
+    path = fresh_folder(spark, "vocabulary")
     fitted.save(path)
-    found = docs.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("word", "key"))
-    lang = F.substring("key", F.lit(1), F.length("key") - F.length(F.substring_index("key", _MARK, -1)) - 1)
-    named = found.select("word", lang.alias("lang"), F.substring_index("key", _MARK, -1).alias("term"))
-    vocabulary = saved(named.where("term <> ''"), "terms")
+    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("word", "term"))
+    vocabulary = saved(vocabulary.where("term <> ''"), "terms")
     vector = F.unwrap_udt("counts")
     entries = F.explode(F.arrays_zip(vector["indices"].alias("word"), vector["values"].alias("count"))).alias("entry")
-    used = fitted.transform(rows).select("source", entries).select("source", "entry.word", F.col("entry.count").cast("long").alias("count"))
-    return vocabulary, used.groupBy("source", "word").agg(F.sum("count").alias("count"))
+    used = fitted.transform(rows).select("lang", "source", entries).groupBy("lang", "source", "entry.word").agg(
+        F.sum(F.col("entry.count").cast("long")).alias("count"), F.count(F.lit(1)).alias("docs"))
+    used = saved(used, "word-uses")
+    kept = used.groupBy("lang", "word").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).join(vocabulary, "word", "left_semi")
+    return vocabulary, saved(used.join(kept.select("lang", "word"), ["lang", "word"]).drop("docs"), "source-counts")
 
 
 def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
@@ -77,11 +79,11 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     vocabulary, counts = word_counts(docs, least)
-    sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("v"))
-    counts = saved(counts.join(vocabulary.select("word", "lang"), "word"), "source-counts")
+    whole = saved(counts.groupBy("lang", "word").agg(F.sum("count").alias("count")), "language-counts")
+    sizes = whole.groupBy("lang").agg(F.count(F.lit(1)).alias("v"), F.sum("count").alias("of_lang"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("used"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
+    groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes.drop("of_lang"), "lang", "left")
     groups = groups.select("lang", "source", zero("n"), zero("used"), zero("v"))
     # Without any kept word there is nothing to share out.
     groups = saved(groups.withColumn("unused", F.when(F.col("v") > 0, _share(F.lit(0), "n", "v"))), "source-groups")
@@ -109,10 +111,8 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     pairs = pairs.select("lang", F.col("sourcea").alias("source"), F.col("sourceb").alias("item"), "value").union(
         pairs.select("lang", "sourceb", "sourcea", "value"))
 
-    whole = counts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    whole = whole.join(counts.groupBy("lang").agg(F.sum("count").alias("n")), "lang").join(sizes, "lang")
-    whole = whole.select("word", _share("count", "n", "v").alias("q"))
-    terms = shares.join(whole, "word").where("p > q").join(vocabulary.select("word", "term"), "word")
+    whole = whole.join(sizes, "lang").select("lang", "word", _share("count", "of_lang", "v").alias("q"))
+    terms = shares.join(whole, ["lang", "word"]).where("p > q").join(vocabulary, "word")
     terms = terms.select("lang", "source", F.col("term").alias("item"), _apart("p", "q").alias("value"))
 
     nth = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
