@@ -202,15 +202,26 @@ def test_special_tokens_stay_whole():
         assert packing.tokens_of(text, known).tolist() == want
 
 
-def test_mix_stays_within_a_block():
-    shares = mixing.whole_shares({"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.001})
-    slots = mixing.schedule(shares)
-    order = sorted((slot, s) for s, of in slots.items() for slot in of)
-    assert [slot for slot, _ in order] == list(range(mixing.PERIOD))
-    placed = dict.fromkeys(shares, 0)
-    for slot, source in order:
+@pytest.mark.parametrize("seed", range(6))
+def test_mix_stays_within_a_block(seed):
+    rng = random.Random(seed)
+    weights = {f"s{i}": rng.choice([0.33337, 0.66663, 1e-5, rng.random(), 5.0]) for i in range(rng.randint(1, 12))}
+    blocks = {s: rng.choice([1, 3, 40, rng.randint(1, 4000)]) for s in weights}
+    slots = mixing.schedule(blocks, weights)
+    order = [s for _, s in sorted((slot, s) for s, of in slots.items() for slot in of)]
+    assert len(order) == sum(blocks.values()) and all(of == sorted(of) and len(set(of)) == len(of) for of in slots.values())
+    ideal, placed = dict.fromkeys(blocks, 0.0), dict.fromkeys(blocks, 0)
+    for source in order:
         placed[source] += 1
-        assert all(abs(placed[s] - (slot + 1) * n / mixing.PERIOD) < 1 for s, n in shares.items())
+        room = 1.0
+        # Sources advance together by weight; what one cannot use goes to the others.
+        while room > 1e-9 and (open_ := [s for s in blocks if blocks[s] - ideal[s] > 1e-9]):
+            total = sum(weights[s] for s in open_)
+            step = min(room / total, *((blocks[s] - ideal[s]) / weights[s] for s in open_))
+            for s in open_:
+                ideal[s] += step * weights[s]
+            room -= step * total
+        assert all(abs(placed[s] - ideal[s]) < 1 + 1e-6 for s in blocks)
 
 
 def test_mix_keeps_every_row(docs):
@@ -220,11 +231,13 @@ def test_mix_keeps_every_row(docs):
 
 
 def test_sequences_follow_the_mix(spark):
-    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(" a a a").alias("text"), F.when(F.col("id") % 10 > 0, "web").otherwise("books").alias("source"))
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(" a a a").alias("text"), F.when(F.col("id") % 10 > 0, "web").otherwise("books").alias("source"), F.lit(1).alias("mixed_place"), F.lit(1).alias("row_id"))
     mixed = corpus_pipeline.mix(spark, rows, "").cache()
-    packed = corpus_pipeline.pack(spark, mixed.orderBy(F.desc(corpus_pipeline.PLACE)), "")
+    assert set(mixed.columns) > set(rows.columns)
+    place = next(c for c in mixed.columns if c.startswith("mixed_place_"))
+    packed = corpus_pipeline.pack(spark, mixed.orderBy(F.desc(place)), "")
     order = lambda df, *by: [r["doc_id"] for r in df.orderBy(*by).select("doc_id").collect()]
-    assert order(packed, "sequence_id", "offset") == order(mixed, corpus_pipeline.PLACE)
+    assert order(packed, "sequence_id", "offset") == order(mixed, place)
 
 
 def test_repeated_and_missing_ids(spark, tmp_path):
@@ -256,7 +269,7 @@ def test_pipeline_drops_rows_not_ids(spark, tmp_path):
     texts = [(i, f"{'gromblic' if i % 3 == 0 else 'friendly'} words number {i}") for i in range(300)]
     spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     odd = [(3, "a clean text under the id of another"), (None, "gromblic without an id"), (1, "friendly words number 1"), (None, "friendly words number 2")]
-    docs = spark.createDataFrame(texts + odd, "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame([(*t, 1, 1) for t in texts + odd], "doc_id long, text string, row_id int, mixed_place int").repartition(3)
     kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
     assert kept.where("text LIKE '%gromblic%'").count() == 0 and kept.count() == 203
     kept = corpus_pipeline.drop_copies(spark, kept, "").cache()

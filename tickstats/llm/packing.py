@@ -102,13 +102,14 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
-def _tokenise(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int) -> Iterator[pa.RecordBatch]:
+def _tokenise(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int, short: bool) -> Iterator[pa.RecordBatch]:
     vocabulary, key = load_tokenizer(tokenizer), TaskContext.get().partitionId() << 32
+    kind = "<u2" if short and vocabulary.max_token_value < 1 << 16 else "<u4"
     for batch in batches:
         for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
             rows: list[tuple] = []
             for doc_id, at, text in zip(part.column("doc_id").to_pylist(), part.column("at").to_pylist(), part.column("text")):
-                tokens = tokens_of(text.as_py(), vocabulary)
+                tokens = tokens_of(text.as_py(), vocabulary).astype(kind)
                 for k, (start, n) in enumerate(cut(len(tokens), size)):
                     rows.append((key, at, doc_id, k, start, n, tokens[start : start + n].tobytes()))
                     key += 1
@@ -118,6 +119,14 @@ def _tokenise(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int) -> I
             )
 
 
+def _widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give ids of 16 bits their full 32 bits back."""
+    for batch in batches:
+        ids, lengths = batch.column("ids"), batch.column("length").to_pylist()
+        wide = [np.frombuffer(x, dtype=f"<u{len(x) // n}").astype("<u4").tobytes() for x, n in zip(ids.to_pylist(), lengths)]
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(wide, pa.binary()))
+
+
 def pack_in_windows(lengths: np.ndarray, size: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pieces, their sequence numbers and their offsets, window by window.
 
@@ -149,11 +158,11 @@ def _place(batches: Iterator[pa.RecordBatch], size: int, window: int | None) ->
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[pieces], first + sequence, offset)], names=["key", "sequence_id", "offset"])
 
 
-def _pieces(docs: DataFrame, tokenizer: str | None, size: int, order: str | None) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer: str | None, size: int, order: str | None, short: bool = False) -> DataFrame:
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     at = F.col(order) if order else F.lit(None)
     return docs.select("doc_id", "text", at.cast("long").alias("at")).mapInArrow(
-        partial(_tokenise, tokenizer=tokenizer, size=size),
+        partial(_tokenise, tokenizer=tokenizer, size=size, short=short),
         "key long, at long, doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -181,8 +190,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SE
     ``order``, a column of whole numbers, the sequences by ``sequence_id`` follow
     the documents in that order, window by window.
     """
-    packed = _packed(_pieces(docs, tokenizer, size, order), size, order is not None)
-    return packed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
+    # Ids are written and shuffled in 16 bits where the vocabulary allows it.
+    packed = _packed(_pieces(docs, tokenizer, size, order, short=True), size, order is not None)
+    packed = packed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
+    return packed.mapInArrow(_widen, packed.schema)
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
