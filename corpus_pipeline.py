@@ -18,62 +18,80 @@ from tickstats.llm.packing import pack_documents
 from tickstats.llm.storage import read_collection, saved
 from tickstats.llm.toxicity import score_toxicity
 
-ROW, PLACE = "row_id", "mixed_place"
+# Columns that the stages add are known by this mark, whatever columns the documents have.
+ADDED = "corpus_pipeline"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row, as ids can be repeated or missing.
+def _added(docs: DataFrame, what: str) -> str | None:
+    """The name of the column that an earlier stage added as ``what``."""
+    return next((f.name for f in docs.schema if f.metadata.get(ADDED) == what), None)
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, as ids can be repeated or missing, and that column's name.
 
     Numbers rise with ``doc_id``, rows without one come last.  They are written, so
     every later reading sees the same ones.
     """
-    if ROW in docs.columns:
-        return docs
-    by = F.col("doc_id").asc_nulls_last(), F.col(ROW)
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id()).repartitionByRange(*by).sortWithinPartitions(*by)
-    return saved(rows.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    if name := _added(docs, "row"):
+        return docs, name
+    row = _free_name(docs, "row_id")
+    by = F.col("doc_id").asc_nulls_last(), F.col(row)
+    rows = docs.withColumn(row, F.monotonically_increasing_id()).repartitionByRange(*by).sortWithinPartitions(*by)
+    return saved(rows.withColumn(row, F.monotonically_increasing_id().alias(row, metadata={ADDED: "row"})), "rows"), row
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
+def _by_row(docs: DataFrame, row: str) -> DataFrame:
     """``docs`` with row number and id in each other's place; a second call puts them back."""
-    other = {"doc_id": ROW, ROW: "doc_id"}
-    return docs.select(*[F.col(c).alias(other.get(c, c)) for c in docs.columns])
+    other = {"doc_id": row, row: "doc_id"}
+    return docs.select(*[F.col(f"`{c}`").alias(other.get(c, c)) for c in docs.columns])
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose number is not in ``dropped``, with all their columns."""
-    return docs.join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
+    gone = dropped.select(F.col(row).alias("gone"))
+    return docs.join(gone, docs[row] == gone["gone"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the collection's labels rejects."""
-    docs = _numbered(docs)
-    scored = score_toxicity(docs, read_collection(spark, data_dir, "labels"), more=(ROW,))
-    return _without(docs, saved(scored.where("predicted = 1"), "toxic"))
+    docs, row = _numbered(docs)
+    scored = score_toxicity(docs, read_collection(spark, data_dir, "labels"), more=(row,))
+    return _without(docs, row, saved(scored.where("predicted = 1"), "toxic"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of those with equal texts."""
-    docs = _numbered(docs)
-    copies = exact_duplicates(_by_row(docs)).where(~F.col("kept"))
-    return _without(docs, saved(copies.withColumnRenamed("doc_id", ROW), "copies"))
+    docs, row = _numbered(docs)
+    copies = exact_duplicates(_by_row(docs, row)).where(~F.col("kept"))
+    return _without(docs, row, saved(copies.withColumnRenamed("doc_id", row), "copies"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near copies."""
-    docs = _numbered(docs)
-    copies = near_duplicates(_by_row(docs)).where(~F.col("kept"))
-    return _without(docs, saved(copies.withColumnRenamed("doc_id", ROW), "near-copies"))
+    docs, row = _numbered(docs)
+    copies = near_duplicates(_by_row(docs, row)).where(~F.col("kept"))
+    return _without(docs, row, saved(copies.withColumnRenamed("doc_id", row), "near-copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Number the documents in an order that mixes their sources to target weights."""
-    return _by_row(in_mixed_order(_by_row(_numbered(docs)), order=PLACE))
+    docs, row = _numbered(docs)
+    place = _free_name(docs, "mixed_place")
+    mixed = _by_row(in_mixed_order(_by_row(docs, row), order=place), row)
+    return mixed.withColumn(place, F.col(place).alias(place, metadata={ADDED: "place"}))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences that follow the order of the mix."""
-    return pack_documents(docs, order=PLACE)
+    return pack_documents(docs, order=_added(docs, "place"))
 
 
 STAGES = [
