@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.operators import quality as Q
+from tickstats.operators.cleaning import split_history
 from tickstats.operators.membership import solid_set
 from tickstats.plans.ingest import finish_pending_batches, history_store
 from tickstats.schema import TICK_COLUMNS, TICKS
-from tickstats.sources.tables import read_markets
+from tickstats.session import fresh_folder
+from tickstats.sources.tables import read_markets, read_ticks
 from tickstats.store import TickStore
 
 DEDUPE_HISTORY_SQL = """
@@ -33,6 +35,14 @@ COMPACT_HISTORY_SQL = """
 SELECT symbol, price, "timestamp", category FROM tick_history
 """
 
+CLEAN_HISTORY_SQL = """
+WITH known AS (
+  SELECT coalesce(e.symbol, r.symbol) AS symbol, price, "timestamp", CASE WHEN e.symbol IS NULL THEN r.tier ELSE e.tier END AS category
+  FROM tick_history t LEFT JOIN markets e ON t.symbol = e.symbol
+  LEFT JOIN markets r ON upper(regexp_replace(t.symbol, '^\\s+|\\s+$', '', 'g')) = r.symbol)
+SELECT DISTINCT * FROM known WHERE symbol IS NOT NULL AND price > 0 AND price < 'Infinity'::DOUBLE
+"""
+
 # Target size of one compacted history file.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -76,6 +86,23 @@ def compact_stored_history(store: TickStore, target_file_bytes: int = TARGET_FIL
     return store.read("history", TICKS)
 
 
+def clean_stored_history(store: TickStore, history: DataFrame, markets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the clean history and the quarantine; return both as stored.
+
+    They are the two partitions of one table version, so readers see both change in one step.  The history stays as it is.
+    """
+    split = split_history(history, markets).withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    store.replace("clean_history", split, partition_by=("part",))
+    stored = store.read("clean_history", split.schema)
+    return stored.where("part = 'clean'").select(*TICK_COLUMNS), stored.where("part = 'quarantine'").select(*TICK_COLUMNS, "reason")
+
+
+def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tick history the reports can trust, beside a quarantine of the unusable rows."""
+    store = TickStore(spark, fresh_folder(spark, "clean"))
+    return clean_stored_history(store, read_ticks(spark, data_dir), read_markets(spark, data_dir))[0]
+
+
 def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_stored_history(history_store(spark, data_dir, "dedupe"))
 
