@@ -6,6 +6,8 @@ whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,15 +70,23 @@ def timestamp_has_offset(text: Column) -> Column:
 
 # ---------------------------------------------------------------- JSON quotes
 
+# Follows each payload when it is parsed; drawn anew by each process, so no payload can hold it.
+_AFTER = uuid.uuid4().hex
+
+
 def parse_payload(payload: Column) -> Column:
-    """The payload as a VARIANT, NULL when it is not exactly one JSON value.
+    """The payload as a VARIANT in an array with what follows it, NULL when it is not JSON.
 
-    The parser stops after the first value.  Inside an array, text after the
-    value is an error; inside an object, a second value is.
+    The parser stops after the first value and ignores the rest.  So the payload becomes the first of two
+    elements: ``payload_value`` accepts it only when the second one is what was put there.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
-    held = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
-    return F.when(alone, F.variant_get(held, "$.p", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_AFTER}"]')))
+
+
+def payload_value(parsed: Column) -> Column:
+    """The payload's value from what ``parse_payload`` returns, NULL when it is not exactly one JSON value."""
+    follows = F.try_variant_get(parsed, "$[1]", "string") == _AFTER
+    return F.when(follows, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def json_type(variant: Column, path: str | None = None) -> Column:

@@ -78,9 +78,9 @@ def price_variation(
     """
     columns = [*TICK_COLUMNS, *keep]
     keyed = ticks.select(*columns, symbol_key().alias("_skey"))
-    # An input of at most rows_per_task rows cannot hold a hot symbol; reading
-    # that many rows is cheaper than the per-symbol probe.
-    small = ticks.limit(rows_per_task + 1).count() <= rows_per_task
+    # An input of at most rows_per_task rows cannot hold a hot symbol; counting
+    # rows is cheaper than the per-symbol probe.
+    small = ticks.count() <= rows_per_task
     hot = None if small else hot_symbol_slices(ticks, rows_per_task)
     if hot is None:
         whole = Window.partitionBy("_skey").orderBy(*tick_order_asc())

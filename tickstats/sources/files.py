@@ -16,14 +16,22 @@ MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 SNAPSHOT_HEADER = ("symbol", "price", "timestamp")
 
-# CSV options shared by reader and writer: keep surrounding spaces as data.
+# CSV options shared by reader and writer: keep surrounding spaces as data, and double a
+# quote inside quotes, as other programs do.
 _CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": MICROS_FORMAT,
 }
 
+# An empty cell is NULL and a quoted empty one is empty text, which Spark only tells apart
+# when NULL is written otherwise.  Quoted cells can hold line breaks, so a file is read by one
+# task; the writer keeps files small enough for that.
+_READ_OPTIONS = {**_CSV_OPTIONS, "inferSchema": "false", "multiLine": "true", "nullValue": "\0"}
+_ROWS_PER_FILE = 1_000_000
+
 
 def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
     """The files under ``path`` by their first line."""
@@ -49,7 +57,7 @@ def read_snapshot_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     parts = []
     for _, files in sorted(_files_by_header(spark, path).items()):
-        raw = spark.read.options(**_CSV_OPTIONS, inferSchema="false").csv(files)
+        raw = spark.read.options(**_READ_OPTIONS).csv(files)
         present = set(raw.columns)
         parts.append(raw.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in SNAPSHOT_HEADER]))
     if not parts:
@@ -59,5 +67,5 @@ def read_snapshot_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def write_snapshot_csv(ticks: DataFrame, path: str) -> None:
     """Replace the CSV snapshot at ``path`` with ``symbol,price,timestamp`` rows."""
-    ticks.select(*SNAPSHOT_HEADER).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    ticks.select(*SNAPSHOT_HEADER).write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
