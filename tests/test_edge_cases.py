@@ -16,6 +16,7 @@ from tickstats.operators import history as H
 from tickstats.operators import quotes as QT
 from tickstats.operators import recent as R
 from tickstats.operators.membership import classify, filter_members, solid_set
+from tickstats.operators.quotes import check_payloads
 from tickstats.plans.publish import typed_csv_snapshot
 from tickstats.schema import QUOTE_RESPONSES, TICKS
 from tickstats.sources.files import read_snapshot_csv, write_snapshot_csv
@@ -193,3 +194,20 @@ def test_store_readers_ignore_uncommitted_versions_and_batches(spark):
     os.remove(store.root + "/history/v00000001.appends/batch=half/_SUCCESS")
     assert [r.symbol for r in store.read("history", TICKS).collect()] == ["A"]
     assert store.current_version("history") == 1
+
+
+def test_csv_keeps_empty_text_and_line_breaks(spark, tmp_path):
+    # Made-up cells that look like CSV syntax.
+    rows = [("", "1", "t"), (None, "1", None), ("A\nB", "x", ""), ('q"u', "a,b", "c\\"), ('\\"', " s ", "\r\n"), ("\r", "'", "z"), (None, None, None)]
+    write_snapshot_csv(spark.createDataFrame(rows, "symbol string, price string, timestamp string"), str(tmp_path / "csv"))
+    assert sorted(map(str, map(tuple, read_snapshot_csv(spark, str(tmp_path / "csv")).collect()))) == sorted(map(str, rows))
+
+
+def test_payloads_are_one_json_value(spark):
+    # Made-up bodies with something after or around the quote.
+    good = '{"symbol": "A", "price": "1"}'
+    odd = [good + x for x in (" x", "]", "]]", ', {"a": 1}', ', "x"', ", 7] [", ',"x"]')] + [f"[{good}]", "5", "", "null", '"x"', good[:-1], "<html>"]
+    rows = spark.createDataFrame([(p,) for p in [good, f" {good}\n", *odd]], "payload string")
+    reasons = {r["payload"]: r["reason"] for r in check_payloads(rows).collect()}
+    assert [reasons.pop(good), reasons.pop(f" {good}\n")] == [None, None]
+    assert set(reasons.values()) == {"not_json"}

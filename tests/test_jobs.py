@@ -18,7 +18,7 @@ from tickstats.operators import snapshot as SN
 from tickstats.operators.membership import solid_set
 from tickstats.operators.quotes import accepted_ticks
 from tickstats.plans import ingest, maintenance, publish
-from tickstats.schema import INGESTED_TICKS, QUOTE_RESPONSES, TICKS
+from tickstats.schema import FETCH_RUNS, INGESTED_TICKS, QUOTE_RESPONSES, TICKS
 from tickstats.sources.tables import read_fetch_runs, read_markets, read_snapshot_rows, read_ticks
 from tickstats.store import TickStore
 from tickstats.streaming import jobs as J
@@ -77,16 +77,43 @@ def test_quote_stream_over_several_batches_equals_refresh(spark, data_root):
     stream = stream_table(spark, landing, QUOTE_RESPONSES, max_files_per_trigger=1)
     J.run(J.ingest_quotes_stream(stream, fetch_runs, solid, store, store.root + "/_checkpoint"))
     assert len(glob.glob(store.root + "/seen_responses/*.appends/*")) >= 5
-    J.decide_runs(store, fetch_runs, solid)
-    got = store.read("ingested_ticks", INGESTED_TICKS).collect()
+    J.settle_runs(store, fetch_runs, solid)
+    got = J.ingested_ticks(store).collect()
     whole = accepted_ticks(fetch_runs, responses.union(made_up), solid).select(*INGESTED_TICKS.fieldNames())
     assert_same_rows(got, whole.collect())
     without = accepted_ticks(fetch_runs, responses, solid)
     assert without.where(F.col("run_id") == bad_run).count() == without.count() - len(got)
-    J.decide_runs(store, fetch_runs, solid)
+    J.settle_runs(store, fetch_runs, solid)
     assert store.read("history", TICKS).count() == len(got)
 
 
+def test_quote_stream_survives_a_compacted_history(spark, tmp_path):
+    # Made-up runs of two symbols: run 1 is whole at once, run 2 later, run 3 stays short of an answer.
+    at = ts("2025-04-01T00:00:00")
+    runs = spark.createDataFrame([(n, at, at, 2, "a", "") for n in (1, 2, 3)], FETCH_RUNS)
+    solid = spark.createDataFrame([("AAA",)], "symbol string")
+    landing, store = str(tmp_path / "landing"), TickStore(spark, str(tmp_path / "store"))
+    store.replace("history", history(spark, [("AAA", 1.0, at, "solid")]))
+
+    def arrive(*rows):
+        answers = [(i, run, s, f'{{"symbol": "{s}", "price": {price}}}' if price else "cut", at) for i, run, s, price in rows]
+        spark.createDataFrame(answers, QUOTE_RESPONSES).coalesce(1).write.mode("append").parquet(landing)
+        J.run(J.ingest_quotes_stream(stream_table(spark, landing, QUOTE_RESPONSES), runs, solid, store, store.root + "/_checkpoint"))
+        return sorted((r["symbol"], r["price"]) for r in store.read("history", TICKS).collect())
+
+    first = [("AAA", 1.0), ("AAA", 1.0), ("BBB", 2.0)]
+    assert arrive((1, 1, "AAA", 1), (2, 1, "BBB", 2), (3, 2, "AAA", 3)) == first
+    maintenance.compact_stored_history(store)
+    assert arrive((3, 2, "AAA", 3), (4, 2, "BBB", 4), (5, 3, "AAA", 5)) == sorted(first + [("AAA", 3.0), ("BBB", 4.0)])
+    maintenance.compact_stored_history(store)
+    # A late bad answer takes back run 1, and only one of two equal ticks.
+    left = [("AAA", 1.0), ("AAA", 3.0), ("BBB", 4.0)]
+    assert arrive((6, 1, "BBB", None)) == left
+    J.settle_runs(store, runs, solid)
+    assert sorted((r["symbol"], r["price"]) for r in store.read("history", TICKS).collect()) == sorted(left + [("AAA", 5.0)])
+    assert sorted(r["response_id"] for r in J.ingested_ticks(store).collect()) == [3, 4, 5]
+
+
 def test_dashboard_panels_carry_the_stored_reports(spark, data_root):
     from tickstats.plans.publish import dashboard_tables
 

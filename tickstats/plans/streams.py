@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstats.operators.membership import solid_set
 from tickstats.plans import history_reports as HR
 from tickstats.plans.ingest import REFRESH_REPORTS_SQL
-from tickstats.schema import INGESTED_TICKS, QUOTE_RESPONSES, TICKS
+from tickstats.schema import QUOTE_RESPONSES, TICKS
 from tickstats.session import fresh_folder
 from tickstats.sources.tables import read_fetch_runs, read_markets, table_path
 from tickstats.store import TickStore
@@ -67,15 +67,15 @@ def stream_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the quote responses, decide the runs once the source is exhausted,
+    """Stream the quote responses into a history, settle the runs that are short of answers,
     and return the ingested ticks."""
     store, checkpoint = _store(spark, "stream-ingest")
     fetch_runs = read_fetch_runs(spark, data_dir)
     solid = solid_set(read_markets(spark, data_dir))
     responses = stream_table(spark, table_path(data_dir, "quote_responses"), QUOTE_RESPONSES)
     J.run(J.ingest_quotes_stream(responses, fetch_runs, solid, store, checkpoint))
-    J.decide_runs(store, fetch_runs, solid)
-    return store.read("ingested_ticks", INGESTED_TICKS)
+    J.settle_runs(store, fetch_runs, solid)
+    return J.ingested_ticks(store)
 
 
 def stream_load_snapshot_folder(spark: SparkSession, csv_folder: str, output: str, checkpoint: str) -> DataFrame:

@@ -204,13 +204,20 @@ class TickStore:
             listed = self.spark.createDataFrame([(x,) for x in rows], "value string")
             listed.coalesce(1).write.mode("overwrite").text(path)
 
-    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame], schema: T.StructType | None = None) -> int:
+    def rewrite(
+        self, name: str, change: Callable[[DataFrame], DataFrame], schema: T.StructType | None = None, once: str | None = None
+    ) -> int:
         """Replace ``name`` by ``change`` of its rows, keeping batches that are appended meanwhile.
 
-        One rewrite of a table may run at a time, beside any number of appends.
+        One rewrite of a table may run at a time, beside any number of appends.  A change
+        named by ``once`` is left out when an earlier call has made it.
         """
         number, link = self.versions(name)[-1]
         folders, taken = self._covers(name, number)
+        if once is not None:
+            if f"once/{once}" in taken:
+                return number
+            taken = taken | {f"once/{once}"}
         batches = self._visible_batches(name, number)
         df = change(self._read(name, number, link, batches, schema))
         taken |= {f"{folder}/{b}" for folder, names in batches.items() for b in names}

@@ -11,6 +11,7 @@ volatility places a late row by its time (see ``tickstats.operators.moments``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,48 +140,83 @@ def read_snapshot_output(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- quote ingestion
 
 
+RUNS_PER_FOLDER = 1_000  # stored responses are found by their run without reading all of them
+
+_SEEN = T.StructType([
+    T.StructField("run_id", T.LongType()), *INGESTED_TICKS.fields[:-1], T.StructField("requested_symbol", T.StringType()),
+    T.StructField("bad", T.BooleanType()), T.StructField("runs", T.LongType()),
+])
+_CHANGES = T.StructType([
+    T.StructField("run_id", T.LongType()), *INGESTED_TICKS.fields, T.StructField("added", T.IntegerType()), T.StructField("runs", T.LongType()),
+])
+
+
 def ingest_quotes_stream(
-    responses: DataFrame,
-    fetch_runs: DataFrame,
-    solid: DataFrame,
-    store: TickStore,
-    checkpoint: str,
-    decide: bool = False,
-    once: bool = True,
+    responses: DataFrame, fetch_runs: DataFrame, solid: DataFrame, store: TickStore, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Turn arriving quote responses of accepted runs into classified ticks.
+    """Turn arriving quote responses of accepted runs into classified ticks of ``history``.
 
-    Each micro-batch keeps its checked responses, all of them, in any order of
-    arrival.  ``decide_runs`` then brings the ticks of accepted runs up to date: call it when the source is exhausted, or pass
-    ``decide`` to do so after every micro-batch, at the cost of reading all
-    responses so far each time.
+    Each micro-batch decides the runs it has responses of.  A finished run is accepted once every symbol it
+    requested is answered and no response is bad.  Its new ticks are appended as a batch of their own, so a
+    history that is compacted or cleaned meanwhile keeps receiving them.  A bad response that
+    comes later withdraws its run.  ``settle_runs`` accepts finished runs that never got all answers.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:012d}"
         checked = QT.check_payloads(batch).select(
-            "response_id", "run_id", "symbol", "price", F.col("fetched_at").alias("timestamp"), F.col("reason").isNotNull().alias("bad")
+            "run_id", "response_id", "symbol", "price", F.col("fetched_at").alias("timestamp"), "requested_symbol",
+            F.col("reason").isNotNull().alias("bad"), F.floor(F.col("run_id") / RUNS_PER_FOLDER).alias("runs"),
         )
-        store.append("seen_responses", checked, f"{batch_id:012d}")
-        if decide:
-            decide_runs(store, fetch_runs, solid)
+        store.append("seen_responses", checked, name, partition_by=("runs",))
+        touched = store.read_batch("seen_responses", name, _SEEN).select("run_id", "runs").distinct()
+        _decide(store, fetch_runs, solid, touched, name, settle=False)
 
     return _start(responses, checkpoint, sink, "append", once)
 
 
-def decide_runs(store: TickStore, fetch_runs: DataFrame, solid: DataFrame) -> None:
-    """Bring ``ingested_ticks`` and their part of ``history`` up to date: the ticks of
-    the runs accepted by now, which are finished and have no bad response.  A late good response adds its tick, and a late
-    bad one withdraws those of its run."""
-    seen = store.read("seen_responses", _SEEN).distinct()
-    bad = seen.where("bad").select("run_id").distinct()
-    finished = fetch_runs.where(F.col("finished_at").isNotNull()).select("run_id")
-    good = seen.join(finished, "run_id", "left_semi").join(bad, "run_id", "left_anti")
-    store.replace("ingested_ticks", classify(good, solid).select(*INGESTED_TICKS.fieldNames()))
-    # Writing the same batch again replaces it.
-    store.append("history", store.read("ingested_ticks").select(*TICK_COLUMNS), "streamed-quotes")
+def settle_runs(store: TickStore, fetch_runs: DataFrame, solid: DataFrame) -> None:
+    """Decide all runs by the responses so far; call it when no more are expected for them."""
+    touched = store.read("seen_responses", _SEEN).select("run_id", "runs").distinct()
+    _decide(store, fetch_runs, solid, touched, f"settled-{uuid.uuid4().hex}", settle=True)
+
 
+def ingested_ticks(store: TickStore) -> DataFrame:
+    """The ticks that the stream has added to the history and not withdrawn, one for each response."""
+    return _ingested(store.read("ingest_changes", _CHANGES)).select(*INGESTED_TICKS.fieldNames())
 
-_SEEN = "response_id bigint, run_id bigint, symbol string, price double, timestamp timestamp_ntz, bad boolean"
+
+def _ingested(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("run_id", "runs", *INGESTED_TICKS.fieldNames()).agg(F.sum("added").alias("there")).where("there > 0").drop("there")
+
+
+def _decide(store: TickStore, fetch_runs: DataFrame, solid: DataFrame, touched: DataFrame, name: str, settle: bool) -> None:
+    """Write what the ``touched`` runs add to the history and withdraw from it, then apply it.
+
+    A micro-batch that is run again finds its changes written and only applies what is open.
+    """
+    if name not in store.batches("ingest_changes"):
+        folders = [r["runs"] for r in touched.select("runs").distinct().collect()]
+        of_runs = lambda table: table.where(F.col("runs").isin(folders)).join(touched.select("run_id"), "run_id", "left_semi")
+        seen = of_runs(store.read("seen_responses", _SEEN)).distinct()
+        before = _ingested(of_runs(store.read("ingest_changes", _CHANGES)))
+        state = seen.groupBy("run_id").agg(F.max("bad").alias("rejected"), F.size(F.collect_set("requested_symbol")).alias("answered"))
+        finished = fetch_runs.where(F.col("finished_at").isNotNull()).select("run_id", "requested")
+        complete = F.lit(True) if settle else F.col("answered") >= F.col("requested")
+        accepted = state.join(finished, "run_id").where(~F.col("rejected") & complete)
+        new = seen.join(accepted, "run_id", "left_semi").join(before, "response_id", "left_anti")
+        withdrawn = before.join(state.where("rejected"), "run_id", "left_semi")
+        change = lambda ticks, n: ticks.withColumn("added", F.lit(n)).select(*_CHANGES.fieldNames())
+        store.append("ingest_changes", change(classify(new, solid), 1).union(change(withdrawn, -1)), name, partition_by=("runs",))
+    applied = set(store.batches("applied_changes"))
+    for batch in store.batches("ingest_changes"):
+        if batch not in applied:
+            changes = store.read_batch("ingest_changes", batch, _CHANGES)
+            store.append("history", changes.where("added > 0").select(*TICK_COLUMNS), f"quotes-{batch}")
+            gone = changes.where("added < 0").select(*TICK_COLUMNS)
+            if not gone.isEmpty():
+                store.rewrite("history", lambda history, gone=gone: history.exceptAll(gone), TICKS, once=f"withdrawn-{batch}")
+            store.append("applied_changes", store.spark.createDataFrame([(batch,)], "batch string"), batch)
 
 
 # ---------------------------------------------------------------- price alerts
