@@ -123,6 +123,10 @@ def test_secrets_and_ledger(spark, docs, tmp_path):
     assert scanned() == 5
     secret_ledger.scan_versions(versions.union(spark.createDataFrame([(7, "new")], versions.schema)), ledger).collect()
     assert scanned() == 6
+    # What an overlapping run would leave behind: every blob twice.
+    path = f"{ledger}/rules={rules}"
+    spark.createDataFrame(spark.read.parquet(path).collect(), spark.read.parquet(path).schema).write.mode("append").parquet(path)
+    assert scanned() == 12 and secret_ledger.scan_versions(versions, ledger).count() == len(rows)
 
 
 def test_url_rules_and_reputation(spark):

@@ -113,7 +113,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
     new.mapInArrow(
         partial(_scan, rules=rules), "blob binary, spans array<struct<kind: string, start: bigint, end: bigint>>"
     ).dropDuplicates(["blob"]).write.mode("append").parquet(f"{ledger}/rules={version}")
-    return blobs.join(_ledger(spark, ledger, version), "blob").select(F.col("path").alias(key), "spans")
+    # Runs that overlap in time can both have scanned a blob.
+    return blobs.join(_ledger(spark, ledger, version).dropDuplicates(["blob"]), "blob").select(F.col("path").alias(key), "spans")
 
 
 def _listed(spans: Column) -> Column:
