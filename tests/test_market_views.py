@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 
 import pytest
 
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_for
 from tests.fixtures import history, markets, ts
 from tickstats.operators import daily as DY
 from tickstats.operators import timeline as TL
 from tickstats.operators.cleaning import split_history
 from tickstats.operators.latency import run_latency
+from tickstats.plans import market_views as MV
 from tickstats.plans.maintenance import clean_stored_history
 from tickstats.schema import FETCH_RUNS, QUOTE_RESPONSES, SNAPSHOT, TICKS
 from tickstats.store import TickStore
@@ -64,6 +66,30 @@ def test_drawdown_is_the_same_for_any_slices(spark, width):
     assert_same_rows(TL.max_drawdown(history(spark, rows), width).collect(), expected)
 
 
+@pytest.mark.parametrize("width", [1, 3_000, 86_400, 10**9])
+def test_spikes_are_the_same_for_any_slices(spark, width):
+    rows, expected = ticks(6), []
+    for symbol in {r[0] for r in usable(rows)}:
+        mine = sorted({(t, p) for s, p, t, _ in usable(rows) if s == symbol})
+        for i, (at, price) in enumerate(mine[1:-1], 1):
+            usual = statistics.median(p for _, p in mine[max(i - 5, 0) : i] + mine[i + 1 : i + 6])
+            if price > 2 * usual or price < usual / 2:
+                expected.append((symbol, at, price, usual))
+    assert len(expected) > 20
+    assert_same_rows(TL.price_spikes(history(spark, rows), slice_seconds=width).collect(), expected)
+
+
+def test_index_of_each_tier(spark):
+    at = lambda n, hour=12: START + dt.timedelta(days=n, hours=hour)
+    rows = [("CCC", 1.0, at(0), ""), ("CCC", 9.0, at(1, 3), ""), ("CCC", 4.0, at(1), ""), ("CCC", 2.0, at(1), ""), ("DDD", 7.0, at(1), ""), ("DDD", 7.0, at(3), ""),
+            ("CCC", 1.0, at(3), ""), ("AAA", 5.0, at(2), ""), ("AAA", 10.0, at(4), ""), ("off list", 5.0, at(9), ""), ("AAA", float("nan"), at(8), "")]
+    day = lambda n: at(n).date()
+    expected = [("meme", day(0), 1, 100.0), ("meme", day(1), 2, 400.0), ("meme", day(2), 2, 400.0), ("meme", day(3), 2, 200.0), ("meme", day(4), 2, 200.0),
+                ("solid", day(0), 0, 100.0), ("solid", day(1), 0, 100.0), ("solid", day(2), 1, 100.0), ("solid", day(3), 1, 100.0), ("solid", day(4), 1, 200.0)]
+    assert_same_rows(DY.category_index(history(spark, rows), markets(spark)).collect(), expected)
+    assert DY.category_index(history(spark, []), markets(spark)).collect() == []
+
+
 def test_change_over_a_day(spark):
     rows = ticks(4)
     end = max(r[2] for r in usable(rows))
@@ -143,3 +169,9 @@ def test_cleaning_parts_the_history(spark, tmp_path):
     assert len(store.versions("clean_history")) == 1
     again = split_history(clean, markets(spark))
     assert_same_rows(again.drop("reason").collect(), expected)
+
+
+@pytest.mark.parametrize("view, sql", [(MV.price_spikes, MV.PRICE_SPIKES_SQL), (MV.category_index, MV.CATEGORY_INDEX_SQL)])
+def test_views_against_sql(spark, data_root, view, sql):
+    folder = f"{data_root}/sf0.01"
+    assert_same_rows(view(spark, folder).collect(), duck_for(folder).execute(sql).fetchall())

@@ -47,6 +47,27 @@ def solid_correlation(ticks: DataFrame, markets: DataFrame, least_days: int = 3)
     ).where(F.col("days") >= least_days)
 
 
+def category_index(ticks: DataFrame, markets: DataFrame) -> DataFrame:
+    """A price index of each tier for every day: ``tier, day, symbols, index``, 100 on the first day.
+
+    From day to day an index moves by the geometric mean of its symbols' close over their
+    previous close.  A symbol without ticks keeps its close, so it moves by 1 and only counts.
+    """
+    tiers = markets.select(F.col("symbol").alias("listed"), "tier")
+    closes = daily_closes(ticks)
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("day"))
+    moves = closes.join(tiers, closes["symbol"] == tiers["listed"]).select(
+        "tier", "day", F.log(F.col("close") / before).alias("move"), before.isNull().cast("long").alias("new")
+    ).groupBy("tier", "day").agg(F.coalesce(F.sum("move"), F.lit(0.0)).alias("move"), F.sum("new").alias("new"))
+    first, last = (moves.agg(end("day")).scalar() for end in (F.min, F.max))
+    days = moves.select("tier").distinct().select("tier", F.explode(F.sequence(first, last)).alias("day"), F.lit(0.0).alias("move"), F.lit(0).alias("new"))
+    by_day = moves.unionByName(days).groupBy("tier", "day").agg(F.sum("move").alias("move"), F.sum("new").alias("new"))
+    so_far = Window.partitionBy("tier").orderBy("day")
+    steps = by_day.withColumn("symbols", F.sum("new").over(so_far))
+    step = F.coalesce(F.try_divide(F.col("move"), F.col("symbols") - F.col("new")), F.lit(0.0))
+    return steps.withColumn("step", step).select("tier", "day", "symbols", (100 * F.exp(F.sum("step").over(so_far))).alias("index"))
+
+
 # ---------------------------------------------------------------- forecast
 
 LAGS = (1, 2, 5, 10)

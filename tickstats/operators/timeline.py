@@ -103,3 +103,31 @@ def price_change(ticks: DataFrame, hours: int = 24) -> DataFrame:
     change = F.col("last_price") / F.col("previous_price") - 1
     return found.where("last_price IS NOT NULL AND previous_price IS NOT NULL").select(
         "symbol", "last_price", "previous_price", change.alias("change"), "high", "low")
+
+
+def _around(rows: DataFrame, reach: int, *keys: str) -> DataFrame:
+    """``rows`` with the prices of the ``reach`` rows before and after each, as ``around``."""
+    in_order = Window.partitionBy(*keys).orderBy("timestamp", "price")
+    prices = lambda first, last: F.collect_list("price").over(in_order.rowsBetween(first, last))
+    return rows.withColumn("before", prices(-reach, -1)).withColumn("after", prices(1, reach))
+
+
+def price_spikes(ticks: DataFrame, factor: float = 2.0, reach: int = 5, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Ticks more than ``factor`` times above or below the ``usual_price`` around them.
+
+    The usual price is the median of the ``reach`` ticks before and after a tick, by time and price;
+    a symbol's first and last tick have none.  Ticks inside a slice find their
+    neighbours there.  Those near its ends find them among the ends of all slices of the symbol.
+    """
+    found = usable(ticks).select("symbol", "timestamp", "price").distinct().withColumn("slice", _slice(slice_seconds))
+    in_slice = Window.partitionBy("symbol", "slice").orderBy("timestamp", "price")
+    size = F.count(F.lit(1)).over(Window.partitionBy("symbol", "slice"))
+    to_end = found.withColumn("place", F.row_number().over(in_slice)).withColumn("to_end", F.least("place", size - F.col("place") + 1))
+    inner = _around(to_end, reach, "symbol", "slice").where(F.col("to_end") > reach)
+    outer = _around(to_end.where(F.col("to_end") <= 2 * reach), reach, "symbol").where(F.col("to_end") <= reach)
+    both = inner.unionByName(outer).where((F.size("before") > 0) & (F.size("after") > 0))
+    near = F.sort_array(F.concat("before", "after"))
+    middle = lambda at: F.get("near", F.floor(at).cast("int"))
+    usual = both.withColumn("near", near).withColumn("usual_price", (middle((F.size("near") - 1) / 2) + middle(F.size("near") / 2)) / 2)
+    far = (F.col("price") > F.col("usual_price") * factor) | (F.col("price") < F.col("usual_price") / factor)
+    return usual.where(far).select("symbol", "timestamp", "price", "usual_price")

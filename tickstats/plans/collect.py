@@ -1,4 +1,4 @@
-"""Collect the current quote of every symbol in the universe."""
+"""Collect the current quote of every symbol in the universe, once or round after round."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.session import fresh_folder
-from tickstats.sources.quote_endpoint import RESPONSES, fetch_quotes
+from tickstats.sources.quote_endpoint import POLLED, RESPONSES, fetch_quotes, quote_options
 from tickstats.sources.tables import read_fetch_runs, read_markets
 from tickstats.store import TickStore
+from tickstats.streaming.jobs import poll_quotes
 
 
 def latest_url_template(fetch_runs: DataFrame) -> str:
@@ -33,3 +34,9 @@ def collect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TickStore(spark, fresh_folder(spark, "collect"))
     template = latest_url_template(read_fetch_runs(spark, data_dir))
     return collect(store, read_markets(spark, data_dir), template)
+
+
+def poll_universe(store: TickStore, markets: DataFrame, url_template: str, rounds: int, checkpoint: str) -> DataFrame:
+    """Poll the endpoint for every universe symbol until ``rounds`` rounds are stored, and return them as written."""
+    poll_quotes(store, quote_options(store.spark, markets, url_template), rounds, checkpoint)
+    return store.read("polled_quotes", POLLED)

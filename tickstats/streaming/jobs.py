@@ -27,6 +27,7 @@ from tickstats.operators.membership import classify
 from tickstats.plans.merges import apply_volatility_batch, build_volatility_state
 from tickstats.schema import INGESTED_TICKS, SNAPSHOT, TICK_COLUMNS, TICKS
 from tickstats.sources.files import read_snapshot_csv
+from tickstats.sources.quote_endpoint import POLLED
 from tickstats.store import TickStore
 
 
@@ -140,6 +141,25 @@ def read_snapshot_output(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- quote ingestion
 
 
+def poll_quotes(store: TickStore, options: dict[str, str], rounds: int, checkpoint: str, every: str = "0 seconds") -> None:
+    """Ask the quote endpoint for all symbols until ``rounds`` rounds are in the table ``polled_quotes``.
+
+    ``options`` are those of the format ``quotes``.  Each round is a batch of its own.  After a
+    stop, the same call goes on with the round that was not finished.
+    """
+    finished = store.read("polled_quotes", POLLED).agg(F.coalesce(F.max("round"), F.lit(0))).first()[0]
+    quotes = store.spark.readStream.format("quotes").options(**options, rounds=rounds, finished=finished).load()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store.append("polled_quotes", batch, f"{batch_id:012d}")
+
+    query = quotes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 RUNS_PER_FOLDER = 1_000  # stored responses are found by their run without reading all of them
 
 _SEEN = T.StructType([
