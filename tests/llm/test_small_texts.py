@@ -149,6 +149,49 @@ def test_hosts_without_labelled_pages(spark):
     assert found == {0: "allow", 1: "block", 2: "allow", 3: "allow"}
 
 
+def test_registered_domains(spark):
+    hosts = {"a.co.uk": ("a.co.uk", "co.uk"), "x.a.co.uk:80": ("a.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "xco.uk": ("xco.uk", "uk"), "www.site.com.": ("site.com", "com"),
+             "com": ("com", "com"), "10.0.0.1:8080": ("10.0.0.1", "10.0.0.1"), "": ("", ""), "b.a.de": ("a.de", "de")}
+    names = url_reputation.reputation_names()
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", names["domain"], names["suffix"]).collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == hosts
+
+
+def test_pages_show_whole_texts(spark):
+    # Made-up pages; documents 1 and 2 open alike, 3 and 4 are copies with different labels.
+    opening = "The same first line & more.\n"
+    docs = spark.createDataFrame([(1, opening + "good <end>"), (2, opening + "bad end"), (3, "copy"), (4, " copy\n"), (5, ""), (6, None), (7, "never shown")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in (1, 3, 5, 6)), 0) for i in range(1, 8)], "doc_id long, quality int, toxic int")
+    page = lambda text: f"<body><p>menu</p><article><h1>The same</h1><p><b>{text}</p></article><footer>x</footer></body>"
+    shown = [("a.org", page("The same first line &amp; more.<br><p>good &lt;end&gt;</p>")), ("a.org", page("The same first line &amp; more.<br>bad end")),
+             ("b.org", page("copy")), ("b.org", page("copy")), ("c.org", page("unknown")), ("d.org", page("")), ("e.org", None), ("f.org", "copy")]
+    pages = spark.createDataFrame([(i, f"http://{host}/", html) for i, (host, html) in enumerate(shown)], "page_id long, url string, html string")
+    found = sorted(tuple(r) for r in url_reputation.page_outcomes(pages, docs, labels).collect())
+    assert found == [("a.org", 0.0, 1), ("a.org", 1.0, 1), ("b.org", 1.0, 2)]
+
+
+def test_shrinkage_against_plain_arithmetic(spark):
+    counts = {"a.x.org": (9, 10), "b.x.org": (2, 10), "a.y.org": (5, 8), "c.z.net": (1, 6), "d.z.net": (0, 4), "e.v.net": (3, 3)}
+    outcomes = spark.createDataFrame([(h, float(g), n) for h, (g, n) in counts.items()], "host string, good double, total long")
+    found = {(r["level"], r["name"]): r["share"] for r in url_reputation.host_reputation(outcomes).collect()}
+    prior = {"": sum(g for g, _ in counts.values()) / sum(n for _, n in counts.values())}
+    for level, labels in (("suffix", 1), ("domain", 2), ("host", 3)):
+        cut = lambda host, n: ".".join(host.split(".")[3 - n :])
+        groups: dict[str, list[int]] = {}
+        for host, (g, n) in counts.items():
+            total = groups.setdefault(cut(host, labels), [0, 0])
+            total[0] += g
+            total[1] += n
+        mean = {name: prior[".".join(name.split(".")[1:])] for name in groups}
+        spread = sum(n * (g / n - mean[name]) ** 2 for name, (g, n) in groups.items())
+        noise = {name: m * (1 - m) for name, m in mean.items()}
+        extra = (spread - sum(noise.values())) / sum(noise[name] * (n - 1) for name, (_, n) in groups.items())
+        weight = min(max(1 / extra - 1, 1.0), 200.0) if extra > 0 else 200.0
+        prior = {name: (g + mean[name] * weight) / (n + weight) for name, (g, n) in groups.items()}
+        for name, share in prior.items():
+            assert abs(found[level, name] - share) < 1e-9
+
+
 def test_license_labels(spark):
     texts = ["Released under the MIT License.", "CC BY-NC 4.0; cc by", "mit der MIT", None, "GNU General Public License, version 3. All rights reserved"]
     found = _by_id(license_rules.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))

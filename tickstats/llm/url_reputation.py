@@ -36,6 +36,15 @@ LEAST_GOOD = 0.5
 DEVIATIONS = 1.64  # a one-sided bound of 95 %
 STRENGTH = (1.0, 200.0)  # limits of a prior's weight, in pages
 
+# Below a country code, names of these kinds are open to everybody: example.co.uk is a domain, co.uk a suffix.
+# An address in numbers stands for itself.
+_NUMBERS = r"^[0-9.]+$"
+_PUBLIC = r"(?:(?:ac|co|com|edu|go|gob|gouv|gov|id|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}|[^.]+)$"
+SUFFIX = rf"{_NUMBERS}|(?<![^.]){_PUBLIC}"
+DOMAIN = rf"{_NUMBERS}|(?<![^.])(?:[^.]+\.)?{_PUBLIC}"
+
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&nbsp;": " ", "&amp;": "&"}
+
 
 def with_address(pages: DataFrame, *more: Column) -> DataFrame:
     """``page_id, host, path`` of every page and ``more``; both are empty without ``://`` or url."""
@@ -62,18 +71,24 @@ def listed(rules: tuple[HostRule, ...]) -> tuple[Column, Column]:
     return (F.lit(None).cast("string"),) * 2 if rule is None else (rule, verdict)
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
-    """Weight of a level's beta prior by the method of moments, from groups (``good``, ``total``)."""
+def reputation_names() -> dict[str, Column]:
+    """What an address is judged by: its ``host`` without a port, the registered ``domain`` and its public ``suffix``."""
+    host = F.regexp_replace("host", r"\.?(:[0-9]*)?$", "")
+    return {"host": host, "domain": F.regexp_extract(host, DOMAIN, 0), "suffix": F.regexp_extract(host, SUFFIX, 0)}
+
+
+def _strength(groups: DataFrame) -> float:
+    """Weight of a level's beta priors by the method of moments, from groups (``good``, ``total`` and their ``prior`` mean)."""
+    noise = F.col("prior") * (1 - F.col("prior"))
     row = groups.where("total > 1").agg(
-        F.sum("total").alias("n"),
-        F.sum(F.col("total") * F.pow(F.col("good") / F.col("total") - mean, 2)).alias("spread"),
-        F.count(F.lit(1)).alias("k"),
+        F.sum(F.col("total") * F.pow(F.col("good") / F.col("total") - F.col("prior"), 2)).alias("spread"),
+        F.sum(noise).alias("noise"),
+        F.sum(noise * (F.col("total") - 1)).alias("pairs"),
     ).first()
-    noise = mean * (1 - mean)
-    if not row["n"] or not noise:
+    if not row["pairs"]:
         return STRENGTH[1]
     # Correlation within groups beyond what counting noise alone would give.
-    extra = (row["spread"] - noise * row["k"]) / (noise * max(row["n"] - row["k"], 1))
+    extra = (row["spread"] - row["noise"]) / row["pairs"]
     return min(max(1 / extra - 1, STRENGTH[0]), STRENGTH[1]) if extra > 0 else STRENGTH[1]
 
 
@@ -85,13 +100,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     full.  However many pages a domain or suffix has, it says no more about a host
     without labelled pages than the hosts below it are alike.
     """
-    labels = F.split("host", r"\.")
     hosts = saved(
-        outcomes.groupBy("host").agg(F.sum("good").alias("good"), F.sum("total").alias("total")).select(
-            "*",
-            F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), F.lit(2)), ".").alias("domain"),
-            F.element_at(labels, -1).alias("suffix"),
-        ),
+        outcomes.select("good", "total", *[c.alias(n) for n, c in reputation_names().items()])
+        .groupBy("host", "domain", "suffix").agg(F.sum("good").alias("good"), F.sum("total").alias("total")),
         "host-outcomes",
     )
     whole = hosts.agg(F.sum("good"), F.sum("total")).first()
@@ -100,8 +111,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     for level, above in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         keys = [level] + [above] * (above is not None)
         groups = hosts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("total").alias("total"))
-        weight = _strength(groups, mean)
         groups = groups.join(prior, above) if prior is not None else groups.withColumn("prior", F.lit(mean))
+        weight = _strength(groups)
         share = (F.col("good") + F.col("prior") * weight) / (F.col("total") + weight)
         levels.append(groups.select(
             F.lit(level).alias("level"), F.col(level).alias("name"), share.alias("share"), (F.col("total") + weight).alias("weight")
@@ -129,21 +140,17 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[HostRule, ..
         "host-reputation",
     )
     addresses = with_address(pages)
-    labels = F.split("host", r"\.")
     # Judge each host once; a busy host then costs one row for each task.
-    hosts = addresses.select("host").distinct().select(
-        "host",
-        F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), F.lit(2)), ".").alias("domain"),
-        F.element_at(labels, -1).alias("suffix"),
-    )
-    for level in ("host", "domain", "suffix"):
+    names = reputation_names()
+    hosts = addresses.select("host").distinct().select("host", *[c.alias(f"{n}_name") for n, c in names.items()])
+    for level in names:
         hosts = hosts.join(
             bounds.where(F.col("level") == level).select(
-                F.col("name").alias(level), F.col("share").alias(f"{level}_share"), F.col("bound").alias(f"{level}_bound")
+                F.col("name").alias(f"{level}_name"), F.col("share").alias(f"{level}_share"), F.col("bound").alias(f"{level}_bound")
             ),
-            level, "left",
+            f"{level}_name", "left",
         )
-    first = lambda what: F.coalesce(*[F.col(f"{level}_{what}") for level in ("host", "domain", "suffix")])
+    first = lambda what: F.coalesce(*[F.col(f"{level}_{what}") for level in names])
     judged = saved(hosts.select("host", first("share").alias("good_share"), first("bound").alias("upper_bound")), "judged-hosts")
     learned = F.when(F.col("upper_bound") < LEAST_GOOD, "block").otherwise("allow")
     return addresses.join(judged, "host", "left").select(
@@ -151,26 +158,36 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[HostRule, ..
     )
 
 
-def _opening(text: Column) -> Column:
-    """The first line of a text, 60 characters at most: what a page shows as its heading."""
-    return F.substring(F.substring_index(text, "\n", 1), 1, 60)
+def _digest(text: Column) -> Column:
+    """The SHA-256 of a text without its white space, NULL if nothing is left."""
+    letters = F.regexp_replace(text, r"[\x20\x09-\x0D\xA0]+", "")
+    return F.when(letters != "", F.unhex(F.sha2(letters, 256)))
+
+
+def shown_text(html: Column) -> Column:
+    """The text of a page's article without its heading and tags; empty without an article."""
+    article = F.regexp_extract(F.coalesce(html, F.lit("")), r"(?s)<article[^>]*>(.*)</article>", 1)
+    text = F.regexp_replace(article, r"(?s)<h1.*?</h1>|<[^>]*>", " ")
+    for escaped, character in ENTITIES.items():
+        text = F.replace(text, F.lit(escaped), F.lit(character))
+    return text
 
 
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Good and labelled page counts of hosts, from labelled documents that pages show.
 
-    A page shows a document when its heading is the document's opening.  Both
-    sides are counted by opening before they meet, so an opening shared by very
-    many pages or documents stays one row for each host.
+    A page shows a document when its article is the document's whole text, whatever the
+    white space.  Both sides are counted by text before they meet, so a text shared by very
+    many pages or documents stays one row for each host.  Copies with
+    different labels count by their mean.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    known = docs.select("doc_id", _opening(F.col("text")).alias("opening")).join(
+    known = docs.select("doc_id", _digest(F.col("text")).alias("shown")).join(
         labels.where("quality IS NOT NULL").select("doc_id", good.cast("int").alias("good")), "doc_id"
     )
-    known = saved(known.groupBy("opening").agg(F.avg("good").alias("share")), "opening-outcomes")
-    heading = F.regexp_extract(F.coalesce("html", F.lit("")), r"<h1>([^<]*)</h1>", 1)
-    shown = with_address(pages, heading.alias("opening"))
-    return shown.groupBy("host", "opening").count().join(known, "opening").select(
+    known = saved(known.groupBy("shown").agg(F.avg("good").alias("share")), "text-outcomes")
+    shown = with_address(pages, _digest(shown_text(F.col("html"))).alias("shown"))
+    return shown.groupBy("host", "shown").count().join(known, "shown").select(
         "host", (F.col("share") * F.col("count")).alias("good"), F.col("count").alias("total")
     )
 
