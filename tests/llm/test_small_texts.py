@@ -109,6 +109,15 @@ def test_quality_measures(docs):
         assert not (got["base_failed"] and got["kept"])
 
 
+def test_quality_of_other_languages_and_lengths(spark):
+    # Invented sentences; the last text has no words that any language uses often.
+    texts = ["Não há nada para ver aqui, mas a casa da rua é um bom lugar.", "Пока мы шли домой, начался сильный дождь и стало темно.", "zxq vbn wrt plk mnb"]
+    rows = [(i, " ".join(f"{t} {i}{n}{k}" for k in range(9) for n in (t.split()[k % 5],))) for i, t in enumerate(texts)]
+    long = " ".join(f"the w{i}" for i in range(600_000))
+    found = _by_id(quality_rules.quality_filter(spark.createDataFrame([*rows, (3, long)], "doc_id long, text string"), (quality_rules.Rule("stop_word_share", least=0.02),)))
+    assert [found[i]["failed"] for i in range(4)] == [[], [], ["stop_word_share"], []] and found[3]["kept"]
+
+
 def test_secrets_and_ledger(spark, docs, tmp_path):
     key = "0123456789abcdef" * 2  # made up
     rows = [(1, f"token = '{key}'"), (2, f"é token = '{key}'"), (3, f"token = '{key}'"), (4, None), (5, "password: token = abcdefgh"), (6, "AKIA" + "Q" * 16)]
@@ -294,7 +303,7 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     key = lambda r: (r[0] is None, r[0] or 0, r[1])
     assert sorted(((r["doc_id"], r["text"]) for r in mixing.in_mixed_order(odd).collect()), key=key) == sorted(rows, key=key)
     groups = content_sort.exact_duplicates(odd).where("group_size = 3").select("doc_id", "keep_id", "kept").collect()
-    assert sorted(map(tuple, groups), key=str) == [(1, 1, True), (1, 1, True), (None, 1, False)]
+    assert sorted(map(tuple, groups), key=str) == [(1, 1, False), (1, 1, True), (None, 1, False)]
     found = secret_ledger.scan_versions(odd, str(tmp_path / "ledger"), key="doc_id").collect()
     assert sorted((str(r["doc_id"]), len(r["spans"])) for r in found) == [("1", 0), ("1", 0), ("2", 1), ("2", 1), ("None", 0), ("None", 1)]
     assert minhash.near_duplicates(odd).count() == len(rows)
@@ -345,6 +354,10 @@ def test_disguised_words(spark):
     assert words.words(None) == set()
     assert words.words("you are a i d i o t") >= {"a", "idiot"}
     assert words.words("y o u i d i o t") >= {"you", "idiot"}
+    # Tokens of any length, with punctuation between words or letters.
+    assert words.words("1d10t,you.clown") >= {"idiot", "you", "clown"}
+    assert words.words(".".join("youareanidiotandaclown" * 20)) >= {"you", "are", "an", "idiot", "and", "clown"}
+    assert words.words("c10wn" + "0123456789" * 5_000 + ",1d10t " + "1 2 3 4 " * 5_000) == {"clown", "idiot"}
     whole = " ".join("you are an idiot and a clown".replace(" ", "") * 200)
     assert {w for w in words.words(whole) if len(w) > 1} == {"you", "are", "an", "idiot", "and", "clown"}
 

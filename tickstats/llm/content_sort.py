@@ -61,8 +61,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     ``keep_id`` is the smallest id among equal texts.  A NULL text counts as
     empty, so NULL and empty texts form one group, while a text of white space
-    alone is a single space.  A NULL id is larger than all others; rows that repeat
-    the smallest id all stay.  An empty table gives an empty result.
+    alone is a single space.  A NULL id is larger than all others; of rows that
+    repeat the smallest id one stays.  An empty table gives an empty result.
     """
     body = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), WHITE_SPACE, " ")
     rows = docs.select(F.col("doc_id").cast("long"), body.alias("body"))
@@ -84,7 +84,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.coalesce("first_id", "keep_id").alias("keep_id"),
         F.coalesce("whole_size", "group_size").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.coalesce("first_id", "keep_id")).alias("kept"),
+        # Rows with one text and id share a range, so one run alone starts with the smallest id.
+        (F.col("leads") & F.col("doc_id").eqNullSafe(F.coalesce("first_id", "keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "<": "c", "€": "e", "£": "l", "¡": "i",
 }
 SWAPPED, REPEATED, DROPPED = np.log([0.3, 0.2, 0.1]).tolist()
-LONGEST = 40  # longer strings are keys or encoded data, not words
 ORDER, SYMBOLS = 4, 28  # letters a to z, any other letter, and the gap between words
 
 _CODES = bytes(b - 64 if 65 <= b <= 90 else b - 96 if 97 <= b <= 122 else 27 if b >= 128 else 0 for b in range(256))
@@ -35,11 +33,16 @@ _WORD = re.compile(f"{_LETTER}+")
 _DISGUISED = re.compile(
     rf"{_LETTER}{_SIGN}{{1,3}}{_LETTER}|^{_SIGN}{{1,2}}{_LETTER}|{_LETTER}{_SIGN}{{1,2}}$|({_LETTER})\1\1|^(\w[.*_-]){{3,}}\w"
 )
+# Four signs with no letter between them are a number or decoration, not letters.
+# A sign between punctuation and a letter begins the next word.
+_BEGINS = rf"(?<=[^\w{_SIGN[1:-1]}]){_SIGN}{_LETTER}"
+_NUMBER = re.compile(rf"(?:(?!{_BEGINS}){_SIGN}(?:(?!{_SIGN})[\W\d_])*+){{4,}}+")
 _TRIPLE = re.compile(r"(.)\1\1")
 _STOPS = ".,;:!?"
 _SINGLE = frozenset("abcdefghijklmnopqrstuvwxyz") | frozenset(LOOK_ALIKES)
+LONGEST_WORD = 40  # letters; a longer row is always several words
 SPACED = 4  # letters in a row that stand alone
-BEAM = 40  # readings of a row that are followed at a time; a row can be a whole document
+REMEMBERED = 100  # characters of a token that may come again
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +103,21 @@ class Restorer(dict):
             self.clear()
         if token[-1] in _STOPS and token[:-1].isalpha() and not _TRIPLE.search(token):
             return (token[:-1],)
-        hidden = len(token) <= LONGEST and _DISGUISED.search(token)
-        self[token] = words = tuple(_WORD.findall(self.decode(token) if hidden else token))
+        found = _WORD.findall(token)
+        if _DISGUISED.search(token):
+            # A mark is decoration (i.d.i.o.t) or parts two words (1d10t,clown).
+            marked = any(not c.isalpha() and c not in LOOK_ALIKES for c in token[1:-1])
+            found = self._meant(token, "none", "marks") if marked else self._meant(token, "none")
+        words = tuple(dict.fromkeys(found))
+        if len(token) <= REMEMBERED:
+            self[token] = words
         return words
 
+    def _meant(self, letters: str, *gaps: str) -> list[str]:
+        """The words between the numbers of ``letters``, read with each kind of gaps."""
+        parts = [part for part in _NUMBER.split(letters) if part]
+        return [word for part in parts for kind in gaps for word in _WORD.findall(self.decode(part, kind))]
+
     def _readings(self, token: str, i: int) -> list[tuple[str, float]]:
         """What the sign at ``i`` may stand for, with the cost of each reading."""
         c = token[i]
@@ -114,13 +128,14 @@ class Restorer(dict):
             return [(x, SWAPPED) for x in LOOK_ALIKES[c]] + (again or [("", DROPPED)])
         return [("", 0.0)]
 
-    def decode(self, token: str, gaps: bool = False) -> str:
-        """The most likely word behind a token in lower case; with ``gaps``, words wherever the letters suggest them."""
+    def decode(self, token: str, gaps: str = "none") -> str:
+        """The most likely word behind a token in lower case; with ``gaps``, words wherever the letters suggest them.
+
+        Gaps can stand before every letter (``all``) or where the token has ``marks``.
+        """
         paths: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}
         for i in range(len(token)):
-            if gaps:
-                if len(paths) > BEAM:
-                    paths = dict(nlargest(BEAM, paths.items(), key=lambda path: path[1][0]))
+            if gaps == "all" or gaps == "marks" and not token[i].isalpha() and token[i] not in LOOK_ALIKES:
                 for (a, b, c), (score, text) in list(paths.items()):
                     total = score + float(self.model[a, b, c, 0])
                     if c and ((b, c, 0) not in paths or total > paths[b, c, 0][0]):
@@ -155,9 +170,7 @@ class Restorer(dict):
                 row.append(token)
             else:
                 if len(row) >= SPACED:
-                    letters = "".join(row)
-                    found.update(_WORD.findall(self.decode(letters, gaps=True)))
-                    if len(row) <= LONGEST:  # or one word that the collection hardly knows
-                        found.update(_WORD.findall(self.decode(letters)))
+                    # Several words, or one that the collection hardly knows.
+                    found.update(self._meant("".join(row), "all", *["none"] * (len(row) <= LONGEST_WORD)))
                 row = []
         return found

@@ -17,17 +17,20 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish and Polish.
 STOP_WORDS = (
     "the and of to in is that it for on with as was are be this by from "
     "der die das und den von mit ist im nicht ein eine auf für sich dem des zu "
     "le la les de des et en un une du que qui dans pour par sur au est "
-    "el los las y del se con por su para una al lo es"
+    "el los las y del se con por su para una al lo es "
+    "il di che non per sono della gli ho o os as não um uma do da em com mais "
+    "het een van ik te dat niet zijn voor op och att det som på är av för inte "
+    "nie się na jest że i w z to jak"
 ).split()
 
 
 class Rule(NamedTuple):
-    """A text passes when ``least <= measure <= most``; a missing bound is open."""
+    """A text passes when ``least <= measure <= most``; a missing bound is open, and so is a NULL measure."""
 
     measure: str
     least: float | None = None
@@ -36,7 +39,6 @@ class Rule(NamedTuple):
 
 # Ratios are shares of words, of characters in words, or of lines with a word.
 DEFAULT_RULES = (
-    Rule("n_words", most=1_000_000),
     Rule("mean_word_chars", 2, 15),
     Rule("symbols_per_word", most=0.3),
     Rule("shouted_share", most=0.6),
@@ -105,6 +107,7 @@ def measured(docs: DataFrame) -> DataFrame:
         F.size("lines").alias("n_lines"),
         F.size(stops).alias("n_stop_words"),
         F.length(F.regexp_replace("letters", r"[^\p{Lu}]+", "")).alias("n_capitals"),
+        F.length(F.regexp_replace("letters", r"[\P{L}\p{IsLatin}]+", "")).alias("n_other_script"),
     )
     of = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return counts.select(
@@ -112,7 +115,8 @@ def measured(docs: DataFrame) -> DataFrame:
         of("word_chars", "n_words").alias("mean_word_chars"),
         of("n_symbols", "n_words").alias("symbols_per_word"),
         of("n_capitals", "word_chars").alias("shouted_share"),
-        of("n_stop_words", "n_words").alias("stop_word_share"),
+        # The stop words say nothing about texts in other scripts.
+        F.when(F.col("n_other_script") * 2 <= F.col("word_chars"), of("n_stop_words", "n_words")).alias("stop_word_share"),
         of("n_dup_lines", "n_lines").alias("dup_line_share"),
         of("n_repeat_words", "n_words").alias("repeat_word_share"),
     )
