@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tickstats.operators import history as H
+from tickstats.operators.timeline import active_days, feed_gaps
 from tickstats.schema import TICKS
 from tickstats.store import TickStore
 from tickstats.streaming import jobs as J
@@ -48,6 +49,7 @@ def _run_in_two_parts(spark, files, start_query):
         (J.price_range_stream, "ranking", H.price_range),
         (J.latest_ticks_stream, "latest_ticks", H.latest_ticks),
         (J.volatility_stream, "volatility", H.volatility),
+        (J.feed_gaps_stream, "feed_gaps", lambda ticks: feed_gaps(active_days(ticks))),
     ],
 )
 def test_stream_equals_batch_after_restart(spark, history_files, start, table, expected):

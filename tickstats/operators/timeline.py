@@ -131,3 +131,42 @@ def price_spikes(ticks: DataFrame, factor: float = 2.0, reach: int = 5, slice_se
     usual = both.withColumn("near", near).withColumn("usual_price", (middle((F.size("near") - 1) / 2) + middle(F.size("near") / 2)) / 2)
     far = (F.col("price") > F.col("usual_price") * factor) | (F.col("price") < F.col("usual_price") / factor)
     return usual.where(far).select("symbol", "timestamp", "price", "usual_price")
+
+
+def outside_history(rows: DataFrame, ticks: DataFrame, seconds: int = 3_600) -> DataFrame:
+    """The distinct usable ``rows`` (``symbol, price, timestamp``) without a tick of their symbol within ``seconds``.
+
+    A tick exactly that far away still counts as near.  Ticks of one slice, as wide as the reach, lie close enough
+    together to cover the whole time between them, so each slice becomes one span that matters for itself and its
+    two neighbours.
+    """
+    reach = F.expr(f"INTERVAL {seconds} SECONDS")
+    spans = usable(ticks).groupBy("symbol", _slice(seconds)).agg(
+        (F.min("timestamp") - reach).alias("start"), (F.max("timestamp") + reach).alias("end"))
+    near = F.explode(F.array(*[F.col("slice") + n for n in (-1, 0, 1)])).alias("slice")
+    spans = spans.select("symbol", near, "start", "end").alias("spans")
+    asked = usable(rows).where(F.col("timestamp").isNotNull()).select("symbol", "price", "timestamp").distinct()
+    asked = asked.withColumn("slice", _slice(seconds)).alias("asked")
+    covered = (F.col("asked.symbol") == F.col("spans.symbol")) & (F.col("asked.slice") == F.col("spans.slice")) & (
+        F.col("asked.timestamp").between(F.col("spans.start"), F.col("spans.end")))
+    return asked.join(spans, covered, "left_anti").drop("slice")
+
+
+def active_days(ticks: DataFrame) -> DataFrame:
+    """The first and last tick of every symbol and UTC day: ``symbol, day, first, last``; any price counts."""
+    return ticks.where(F.col("symbol").isNotNull()).groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+
+
+def feed_gaps(days: DataFrame) -> DataFrame:
+    """Stretches of 24 hours or more without a tick: ``symbol, gap_start, gap_end, hours``.
+
+    ``days`` are active days.  Two ticks of one day are less than 24 hours apart, so a gap can only lie between the
+    last tick of a day and the first of the symbol's next one.  A gap up to the newest tick of all symbols
+    is open: it has no end yet.
+    """
+    following = F.lead("first").over(Window.partitionBy("symbol").orderBy("day"))
+    newest = days.agg(F.max("last")).scalar()
+    gaps = days.select("symbol", F.col("last").alias("gap_start"), following.alias("gap_end"))
+    length = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.coalesce("gap_end", newest)) / 3.6e9
+    return gaps.withColumn("hours", length).where("hours >= 24")

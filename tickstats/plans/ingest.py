@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstats.operators import history as H
+from tickstats.operators.archive import reports_with_archive
 from tickstats.operators.membership import solid_set
 from tickstats.operators.quotes import accepted_ticks
+from tickstats.plans.archive_tables import read_archive
 from tickstats.schema import INGESTED_TICKS, TICK_COLUMNS, TICKS
 from tickstats.session import fresh_folder
 from tickstats.sources.tables import read_fetch_runs, read_markets, read_quote_responses, table_path
@@ -80,9 +82,9 @@ def finish_pending_batches(store: TickStore) -> None:
 
 
 def stage_new_ticks(store: TickStore, ticks: DataFrame, batch: str) -> DataFrame:
-    """Stage the ticks of runs not yet in the ledger, record their runs, and
+    """Stage the ticks of runs neither in the ledger nor withdrawn, record their runs, and
     return the staged batch as written."""
-    taken = store.read("ingested_runs", RUN_LEDGER)
+    taken = store.read("ingested_runs", RUN_LEDGER).union(store.read("withdrawn_runs", RUN_LEDGER))
     fresh = ticks.join(taken, "run_id", "left_anti").select(*STAGED.fieldNames())
     store.append("staged_ticks", fresh, batch)
     staged = store.read_batch("staged_ticks", batch, STAGED)
@@ -92,13 +94,17 @@ def stage_new_ticks(store: TickStore, ticks: DataFrame, batch: str) -> DataFrame
 
 def rebuild_reports(store: TickStore, rows_per_task: int = H.DEFAULT_ROWS_PER_TASK) -> None:
     """Replace summary, ranking, category summary and volatility from the whole
-    history (read after the append).  Two passes over the history: one per-symbol
+    history (read after the append) and its archive.  Two passes over the history: one per-symbol
     aggregate, one variation window feeding the per-category aggregate; the
     small results are read back to derive the other two tables."""
     history = store.read("history", TICKS)
-    store.replace("summary", H.symbol_summary(history))
+    if archive := read_archive(store):
+        summary, comparison = reports_with_archive(archive, history)
+    else:
+        summary, comparison = H.symbol_summary(history), H.category_comparison(history, rows_per_task)
+    store.replace("summary", summary)
     store.replace("ranking", H.rank_ranges(H.ranges_from_summary(store.read("summary"))))
-    store.replace("category_comparison", H.category_comparison(history, rows_per_task))
+    store.replace("category_comparison", comparison)
     comparison = store.read("category_comparison")
     store.replace("category_summary", comparison.select("category", "avg_price", "min_price", "max_price"))
     store.replace("volatility", comparison.where(F.col("volatility").isNotNull()).select("category", "volatility"))

@@ -26,6 +26,14 @@ STREAM_LATEST_TICKS_SQL = HR.LATEST_TICKS_SQL
 STREAM_VOLATILITY_SQL = HR.VOLATILITY_SQL
 STREAM_INGEST_QUOTES_SQL = REFRESH_REPORTS_SQL
 
+STREAM_FEED_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT symbol, "timestamp" FROM tick_history WHERE symbol IS NOT NULL),
+g AS (SELECT symbol, "timestamp" AS gap_start, lead("timestamp") OVER (PARTITION BY symbol ORDER BY "timestamp") AS gap_end,
+             max("timestamp") OVER () AS newest FROM t)
+SELECT symbol, gap_start, gap_end, date_diff('microsecond', gap_start, coalesce(gap_end, newest)) / 3.6e9 AS hours
+FROM g WHERE coalesce(gap_end, newest) - gap_start >= INTERVAL 24 HOURS
+"""
+
 
 def _store(spark: SparkSession, purpose: str) -> tuple[TickStore, str]:
     root = fresh_folder(spark, purpose)
@@ -66,6 +74,13 @@ def stream_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("volatility")
 
 
+def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a day or more in which a symbol sent nothing; those that last still have no end."""
+    store, checkpoint = _store(spark, "stream-feed-gaps")
+    J.run(J.feed_gaps_stream(_history_stream(spark, data_dir), store, checkpoint))
+    return store.read("feed_gaps")
+
+
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quote responses into a history, settle the runs that are short of answers,
     and return the ingested ticks."""

@@ -225,6 +225,12 @@ class TickStore:
         self._writer(df).save(self._version_dir(name, number + 1))
         return number + 1
 
+    def changes_made(self, name: str) -> set[str]:
+        """Names of the one-time changes that ``rewrite`` has made to ``name``."""
+        number = self.current_version(name)
+        taken = self._covers(name, number)[1] if number else set()
+        return {x.removeprefix("once/") for x in taken if x.startswith("once/")}
+
     def link(self, name: str, path: str) -> int:
         """Make an existing Parquet dataset the next version of ``name`` without copying it."""
         number = (self.current_version(name) or 0) + 1

@@ -24,6 +24,7 @@ from tickstats.operators import quotes as QT
 from tickstats.operators import snapshot as SN
 from tickstats.operators.alerts import crossings
 from tickstats.operators.membership import classify
+from tickstats.operators.timeline import active_days, feed_gaps
 from tickstats.plans.merges import apply_volatility_batch, build_volatility_state
 from tickstats.schema import INGESTED_TICKS, SNAPSHOT, TICK_COLUMNS, TICKS
 from tickstats.sources.files import read_snapshot_csv
@@ -113,6 +114,22 @@ def volatility_stream(ticks: DataFrame, store: TickStore, checkpoint: str, once:
     return _start(ticks, checkpoint, sink, "append", once)
 
 
+def feed_gaps_stream(ticks: DataFrame, store: TickStore, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Stretches of a day or more in which a symbol sent nothing, however late its ticks arrive.
+
+    The state holds the first and last tick of each symbol and day.  Each
+    micro-batch stores them as ``active_days`` and works out ``feed_gaps`` from the stored rows.
+    """
+    days = active_days(ticks)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store.replace("active_days", batch, version=batch_id + 1)
+        stored = store.read_version("active_days", batch_id + 1, days.schema)
+        store.replace("feed_gaps", feed_gaps(stored), version=batch_id + 1)
+
+    return _start(days, checkpoint, sink, "complete", once)
+
+
 def snapshot_load_stream(files: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Type landing snapshot CSV files and add them to a Parquet table.
 
