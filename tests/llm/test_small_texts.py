@@ -19,6 +19,7 @@ import corpus_pipeline
 from tickstats.llm import content_sort, license_rules, minhash, mixing, packing, quality_rules, secret_ledger, url_reputation
 from tickstats.llm.noisy_text import Restorer, character_model
 from tickstats.llm.quality_discriminant import classify_quality
+from tickstats.llm.storage import saved
 from tickstats.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, digest string, component string"
@@ -326,7 +327,7 @@ def test_pipeline_drops_rows_not_ids(spark, tmp_path):
     spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     odd = [(3, "a clean text under the id of another"), (None, "gromblic without an id"), (1, "friendly words number 1"), (None, "friendly words number 2")]
     docs = spark.createDataFrame([(*t, 1, 1) for t in texts + odd], "doc_id long, text string, row_id int, mixed_place int").repartition(3)
-    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    kept = saved(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)), "clean")
     assert kept.where("text LIKE '%gromblic%'").count() == 0 and kept.count() == 203
     kept = corpus_pipeline.drop_copies(spark, kept, "").cache()
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([t for t in texts if t[0] % 3] + odd[:1])

@@ -159,6 +159,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, m
     return scored.select("doc_id", *more, held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def _clean(batches: Iterator[pa.RecordBatch], model: ToxicityModel, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        (scored,) = _score(iter([batch.select(["text"])]), model)
+        yield batch.filter(pa.array(scored.column("score").to_numpy() < threshold))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``threshold``; empty and NULL texts stay."""
+    return docs.mapInArrow(partial(_clean, model=model, threshold=threshold), docs.schema)
+
+
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the toxicity of every document with a model learned from the labelled ones."""
     return score_toxicity(read_collection(spark, data_dir, "documents"), read_collection(spark, data_dir, "labels"))
