@@ -16,7 +16,7 @@ from tickstats.llm.minhash import near_duplicates
 from tickstats.llm.mixing import in_mixed_order
 from tickstats.llm.packing import pack_documents
 from tickstats.llm.storage import read_collection, saved
-from tickstats.llm.toxicity import score_toxicity
+from tickstats.llm.toxicity import learn_toxicity, without_toxic
 
 # Columns that the stages add are known by this mark, whatever columns the documents have.
 ADDED = "corpus_pipeline"
@@ -34,18 +34,29 @@ def _free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number of its own for every row, as ids can be repeated or missing, and that column's name.
+def _with_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, as ids can be repeated or missing.
 
-    Numbers rise with ``doc_id``, rows without one come last.  They are written, so
-    every later reading sees the same ones.
+    Numbers rise with ``doc_id``, rows without one come last.
     """
-    if name := _added(docs, "row"):
-        return docs, name
     row = _free_name(docs, "row_id")
     by = F.col("doc_id").asc_nulls_last(), F.col(row)
     rows = docs.withColumn(row, F.monotonically_increasing_id()).repartitionByRange(*by).sortWithinPartitions(*by)
-    return saved(rows.withColumn(row, F.monotonically_increasing_id().alias(row, metadata={ADDED: "row"})), "rows"), row
+    return _marked(rows.withColumn(row, F.monotonically_increasing_id()), row, "row")
+
+
+def _marked(docs: DataFrame, column: str, what: str) -> DataFrame:
+    return docs.withColumn(column, F.col(column).alias(column, metadata={ADDED: what}))
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with numbered rows, and the name of the number's column.
+
+    Numbers that no earlier stage gave are written, so every later reading sees the same ones.
+    """
+    if not _added(docs, "row"):
+        docs = saved(_with_numbers(docs), "rows")
+    return docs, _added(docs, "row")
 
 
 def _by_row(docs: DataFrame, row: str) -> DataFrame:
@@ -61,10 +72,14 @@ def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the collection's labels rejects."""
-    docs, row = _numbered(docs)
-    scored = score_toxicity(docs, read_collection(spark, data_dir, "labels"), more=(row,))
-    return _without(docs, row, saved(scored.where("predicted = 1"), "toxic"))
+    """Drop the documents that a model learned from the collection's labels rejects, and number the others.
+
+    Rows are numbered on their way to the scoring, so the collection is not stored once more.  The numbers
+    hold from the moment the result is written, which has to happen before the next stage, as in ``run``.
+    """
+    model = learn_toxicity(docs, read_collection(spark, data_dir, "labels"))
+    numbered = _with_numbers(docs)
+    return _marked(without_toxic(numbered, model), _added(numbered, "row"), "row")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -86,7 +101,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     docs, row = _numbered(docs)
     place = _free_name(docs, "mixed_place")
     mixed = _by_row(in_mixed_order(_by_row(docs, row), order=place), row)
-    return mixed.withColumn(place, F.col(place).alias(place, metadata={ADDED: "place"}))
+    return _marked(mixed, place, "place")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
