@@ -17,10 +17,12 @@ from tickstats.plans import (
     alerts,
     behaviour,
     collect,
+    corrections,
     display_views,
     history_reports,
     ingest,
     maintenance,
+    market_views,
     merges,
     publish,
     quote_reports,
@@ -31,7 +33,7 @@ from tickstats.session import build_session
 
 MODULES = (
     history_reports, quote_reports, snapshot_reports, display_views, ingest, maintenance,
-    merges, publish, streams, alerts, behaviour, collect,
+    merges, publish, streams, alerts, behaviour, collect, market_views, corrections,
 )
 
 
