@@ -46,9 +46,10 @@ def hot_symbol_slices(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TA
         F.min(_micros()).alias("_t0"),
         F.max(_micros()).alias("_t1"),
     )
+    # The share of the span comes first: microseconds times rows would not fit into 64 bits.
     width = F.greatest(
         F.lit(1).cast("bigint"),
-        ((F.col("_t1") - F.col("_t0") + 1) * F.lit(rows_per_task) / F.col("_n")).cast("bigint"),
+        ((F.col("_t1") - F.col("_t0") + 1) * (F.lit(rows_per_task) / F.col("_n"))).cast("bigint"),
     )
     hot = per_symbol.where(F.col("_n") > rows_per_task).select("_skey", "_t0", width.alias("_width"))
     found = hot.limit(MAX_BROADCAST_HOT_SYMBOLS + 1).collect()
