@@ -3,9 +3,13 @@ are stopped half-way and started again."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for
+from tests.fixtures import history, ts
+from tickstats.operators import history as H
 from tickstats.operators.membership import solid_set
 from tickstats.operators.quotes import accepted_ticks
 from tickstats.plans import ingest, merges
@@ -94,3 +98,15 @@ def test_ticks_appended_during_a_rewrite_stay(spark, tmp_path):
     assert rows() == [1, 2, 3, 4] and store.batches("t") == []
     store.replace("t", batch(9))
     assert rows() == [9]
+
+
+def test_volatility_state_has_a_row_per_symbol_and_month(spark, tmp_path):
+    start = ts("2025-01-30T12:00:00")
+    rows = [(s, float(i * i % 11), start + dt.timedelta(hours=i), "meme") for s in ("AAA", "BBB", None) for i in range(60)]
+    late = [("AAA", 7.0, ts("2025-01-31T00:30:00"), "solid"), ("BBB", 9.0, ts("2025-03-01T00:00:00"), "meme")]
+    store = TickStore(spark, str(tmp_path))
+    merges.build_volatility_state(store, history(spark, rows))
+    assert store.read("vol_ends").count() == 6
+    merges.apply_volatility_batch(store, history(spark, late), 2)
+    assert store.read("vol_ends").count() == 7
+    assert_same_rows(store.read("volatility").collect(), H.volatility(history(spark, rows + late)).collect())

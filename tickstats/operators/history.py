@@ -9,7 +9,7 @@ a large share of the rows is combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats.functions.ordering import newest_first, tick_order_asc, tick_order_key
@@ -32,16 +32,18 @@ def _micros(ts: str = "timestamp"):
 MAX_BROADCAST_HOT_SYMBOLS = 100_000
 
 
-def hot_symbol_slices(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame | None:
+def hot_symbol_slices(
+    ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK, series: Column | None = None
+) -> DataFrame | None:
     """Symbols holding more than ``rows_per_task`` rows, with a slice width in
     microseconds that gives each time slice about ``rows_per_task`` rows.
 
     Returns None when no symbol is hot.  There are fewer than
     ``total rows / rows_per_task`` hot symbols; up to
     ``MAX_BROADCAST_HOT_SYMBOLS`` of them come back as a small broadcast table,
-    beyond that as a lazily joined DataFrame.
+    beyond that as a lazily joined DataFrame.  ``series`` is as in ``price_variation``.
     """
-    per_symbol = ticks.groupBy(symbol_key().alias("_skey")).agg(
+    per_symbol = ticks.groupBy((symbol_key() if series is None else series).alias("_skey")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(_micros()).alias("_t0"),
         F.max(_micros()).alias("_t1"),
@@ -61,7 +63,10 @@ def hot_symbol_slices(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TA
 
 
 def price_variation(
-    ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK, keep: tuple[str, ...] = ()
+    ticks: DataFrame,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    keep: tuple[str, ...] = (),
+    series: Column | None = None,
 ) -> DataFrame:
     """Add ``previous_price`` and ``variation`` to every tick.
 
@@ -76,13 +81,16 @@ def price_variation(
     symbol, a group of identical rows larger than ``rows_per_task`` goes
     through the window as one row and is expanded afterwards in chunks spread
     over tasks.  Columns named in ``keep`` are carried through unchanged.
+    ``series``, a never-NULL text, tells apart rows that do not follow each other; by
+    default each symbol is one series.
     """
     columns = [*TICK_COLUMNS, *keep]
-    keyed = ticks.select(*columns, symbol_key().alias("_skey"))
+    series = symbol_key() if series is None else series
+    keyed = ticks.select(*columns, series.alias("_skey"))
     # An input of at most rows_per_task rows cannot hold a hot symbol; counting
     # rows is cheaper than the per-symbol probe.
     small = ticks.count() <= rows_per_task
-    hot = None if small else hot_symbol_slices(ticks, rows_per_task)
+    hot = None if small else hot_symbol_slices(ticks, rows_per_task, series)
     if hot is None:
         whole = Window.partitionBy("_skey").orderBy(*tick_order_asc())
         previous = F.lag("price").over(whole)

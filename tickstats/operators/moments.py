@@ -12,17 +12,21 @@ comes from the slice ends.  Category volatility is the pooled sample deviation
 of all these moments, combined with the parallel-variance formula
 ``M2 = sum(m2_i) + sum(n_i * (mean_i - mean)^2)``.  New ticks only change the
 slices they fall into (and the crossing variations next to them).
+
+Where the ticks themselves stay stored, slices are UTC months instead: most symbols
+send less than a tick an hour, so hourly slices would be as many as the ticks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstats.functions.ordering import tick_order_asc, tick_order_key
+from tickstats.operators.history import DEFAULT_ROWS_PER_TASK, price_variation
 from tickstats.operators.keys import symbol_key
-from tickstats.schema import TICK_COLUMNS, TICKS
+from tickstats.schema import TICK_COLUMNS
 
 SLICE_KEYS = ["skey", "slice"]
 
@@ -48,26 +52,42 @@ ENDS = T.StructType([
     T.StructField("last_price", T.DoubleType()),
 ])
 
-SLICED_TICKS = T.StructType([
-    *TICKS.fields,
-    T.StructField("skey", T.StringType()),
-    T.StructField("slice", T.LongType()),
-    T.StructField("day", T.DateType()),
-])
+MONTH_MOMENTS = T.StructType([f for f in MOMENTS.fields if f.name != "skey"])
 
 
 def with_slice_keys(ticks: DataFrame) -> DataFrame:
-    """Add the symbol key, the hour slice (counted from the epoch, independent
-    of any time zone) and the UTC day."""
+    """Add the symbol key and the hour slice (counted from the epoch, independent
+    of any time zone)."""
     micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("timestamp"))
     return ticks.select(
         *TICK_COLUMNS,
         symbol_key().alias("skey"),
         F.floor(micros / SLICE_MICROS).cast("bigint").alias("slice"),
-        F.to_date("timestamp").alias("day"),
     )
 
 
+def month_slice() -> Column:
+    """The UTC month of a tick, counted from year 0."""
+    return (F.year("timestamp") * 12 + F.month("timestamp") - 1).cast("bigint")
+
+
+def with_month_keys(ticks: DataFrame) -> DataFrame:
+    """Add the symbol key and the month slice."""
+    return ticks.select(*TICK_COLUMNS, symbol_key().alias("skey"), month_slice().alias("slice"))
+
+
+def month_moments(ticks: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Moments of the variations between a symbol's ticks of the same month, pooled per
+    month and category of the later row.  ``price_variation`` spreads hot symbols over tasks."""
+    series = F.concat(F.coalesce(month_slice().cast("string"), F.lit("")), F.lit(" "), symbol_key())
+    changes = price_variation(ticks, rows_per_task, series=series)
+    return changes.groupBy(month_slice().alias("slice"), "category").agg(
+        F.count("variation").alias("n"),
+        F.avg("variation").alias("mean"),
+        (F.var_pop("variation") * F.count("variation")).alias("m2"),
+    ).where(F.col("n") > 0)
+
+
 def slice_moments(sliced: DataFrame) -> DataFrame:
     """Moments of the variations inside each slice, per category of the later row.
 
@@ -115,7 +135,7 @@ def slice_ends(sliced: DataFrame) -> DataFrame:
 def crossing_moments(ends: DataFrame) -> DataFrame:
     """The variation from each slice's first row back to the symbol's previous
     slice's last row, as one-value moments.  ``ends`` has one row per slice,
-    so a symbol's window holds one row per active hour."""
+    so a symbol's window holds one row per active hour or month."""
     previous = F.lag("last_price").over(Window.partitionBy("skey").orderBy("slice"))
     crossing = ends.select("category", (F.col("price") - previous).alias("v")).where(F.col("v").isNotNull())
     return crossing.select("category", F.lit(1).cast("bigint").alias("n"), F.col("v").alias("mean"),

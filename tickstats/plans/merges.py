@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,48 +203,48 @@ def merge_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- volatility
 
 
-VOL_TICKS = T.StructType([*M.SLICED_TICKS.fields, T.StructField("month", T.StringType())])
+VOL_TICKS = T.StructType([*TICKS.fields, T.StructField("month", T.LongType())])
 
 
-def _by_month(sliced: DataFrame) -> DataFrame:
+def _by_month(ticks: DataFrame) -> DataFrame:
     """Stored ticks are partitioned by month, so a batch rereads only the months
     it touches (a list bounded by the calendar, not by the data)."""
-    month = F.concat_ws("-", F.year("day").cast("string"), F.lpad(F.month("day").cast("string"), 2, "0"))
-    return sliced.withColumn("month", month)
+    return ticks.select(*TICK_COLUMNS, M.month_slice().alias("month"))
+
+
+def _among(column: str, months: list[int | None]) -> Column:
+    found = F.coalesce(F.col(column).isin([m for m in months if m is not None]), F.lit(False))
+    return found | F.col(column).isNull() if None in months else found
 
 
 def build_volatility_state(store: TickStore, ticks: DataFrame) -> None:
-    """Version 1 of the volatility state: slice moments and ends of ``ticks``,
-    and the ticks themselves laid out by day for later slice rebuilds."""
-    sliced = M.with_slice_keys(ticks)
-    store.replace("vol_moments", M.slice_moments(sliced), version=1)
-    store.replace("vol_ends", M.slice_ends(sliced), version=1)
-    store.replace("vol_ticks", _by_month(sliced), version=1, partition_by=("month",))
-    moments, ends = store.read("vol_moments", M.MOMENTS), store.read("vol_ends", M.ENDS)
+    """Version 1 of the volatility state: moments of each month, ends of each symbol's
+    months, and the ticks themselves laid out by month for later rebuilds."""
+    store.replace("vol_moments", M.month_moments(ticks), version=1)
+    store.replace("vol_ends", M.slice_ends(M.with_month_keys(ticks)), version=1)
+    store.replace("vol_ticks", _by_month(ticks), version=1, partition_by=("month",))
+    moments, ends = store.read("vol_moments", M.MONTH_MOMENTS), store.read("vol_ends", M.ENDS)
     store.replace("volatility", M.volatility_from_slices(moments, ends), version=1)
 
 
 def apply_volatility_batch(store: TickStore, batch: DataFrame, version: int) -> None:
     """Fold a batch of ticks into the volatility state as ``version``.
 
-    Only the (symbol, hour) slices the batch touches are rebuilt: their stored
-    rows are read from the day partitions the batch falls into, merged with
-    the batch, and their moments and ends replaced.  Crossing variations and
-    the pooled result are then recomputed from the small per-slice tables.
+    Only the months the batch touches are rebuilt: their stored ticks are read,
+    merged with the batch, and their moments and ends replaced.  Crossing
+    variations and the pooled result are then recomputed from these small tables.
     """
-    sliced_batch = M.with_slice_keys(batch.select(*TICK_COLUMNS))
-    touched = sliced_batch.select(*M.SLICE_KEYS).distinct()
+    ticks = batch.select(*TICK_COLUMNS)
     if store.current_version("vol_ends") < version:
-        months = [r[0] for r in _by_month(sliced_batch).select("month").distinct().collect()]
-        stored = store.read("vol_ticks", VOL_TICKS).where(F.col("month").isin(months))
-        rows = stored.join(touched, M.SLICE_KEYS, "left_semi").select(*sliced_batch.columns)
-        rebuilt = rows.unionByName(sliced_batch)
-        moments = store.read("vol_moments", M.MOMENTS).join(touched, M.SLICE_KEYS, "left_anti")
-        ends = store.read("vol_ends", M.ENDS).join(touched, M.SLICE_KEYS, "left_anti")
-        store.replace("vol_moments", moments.unionByName(M.slice_moments(rebuilt)), version=version)
-        store.replace("vol_ends", ends.unionByName(M.slice_ends(rebuilt)), version=version)
-    store.append("vol_ticks", _by_month(sliced_batch), _batch_name(version), partition_by=("month",))
-    result = M.volatility_from_slices(store.read("vol_moments", M.MOMENTS), store.read("vol_ends", M.ENDS))
+        months = [r[0] for r in ticks.select(M.month_slice()).distinct().collect()]
+        stored = store.read("vol_ticks", VOL_TICKS).where(_among("month", months))
+        rebuilt = stored.select(*TICK_COLUMNS).unionByName(ticks)
+        moments = store.read("vol_moments", M.MONTH_MOMENTS).where(~_among("slice", months))
+        ends = store.read("vol_ends", M.ENDS).where(~_among("slice", months))
+        store.replace("vol_moments", moments.unionByName(M.month_moments(rebuilt)), version=version)
+        store.replace("vol_ends", ends.unionByName(M.slice_ends(M.with_month_keys(rebuilt))), version=version)
+    store.append("vol_ticks", _by_month(ticks), _batch_name(version), partition_by=("month",))
+    result = M.volatility_from_slices(store.read("vol_moments", M.MONTH_MOMENTS), store.read("vol_ends", M.ENDS))
     store.replace("volatility", result, version=version)
 
 

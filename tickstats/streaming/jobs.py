@@ -102,8 +102,8 @@ def latest_ticks_stream(
 
 
 def volatility_stream(ticks: DataFrame, store: TickStore, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Category volatility from mergeable per-(symbol, hour) moments: each
-    micro-batch rebuilds only the slices it touches, so a late tick takes its
+    """Category volatility from mergeable monthly moments: each
+    micro-batch rebuilds only the months it touches, so a late tick takes its
     place by time and arrival order never changes the result."""
     if not store.exists("vol_ends"):
         build_volatility_state(store, store.spark.createDataFrame([], TICKS))
