@@ -13,6 +13,7 @@ from tickstats.operators import history as H
 ROWS_PER_TASK = 100
 REPORTS = [
     H.category_comparison,
+    H.return_volatility,
 ]
 
 
