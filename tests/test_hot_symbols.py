@@ -14,6 +14,7 @@ ROWS_PER_TASK = 100
 REPORTS = [
     H.category_comparison,
     H.return_volatility,
+    H.price_variation,
 ]
 
 
