@@ -15,6 +15,7 @@ REPORTS = [
     H.category_comparison,
     H.return_volatility,
     H.price_variation,
+    H.symbol_report,
 ]
 
 
