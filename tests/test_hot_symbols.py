@@ -16,6 +16,7 @@ REPORTS = [
     H.return_volatility,
     H.price_variation,
     H.symbol_report,
+    H.symbol_volatility,
 ]
 
 
