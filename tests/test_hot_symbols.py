@@ -17,6 +17,7 @@ REPORTS = [
     H.price_variation,
     H.symbol_report,
     H.symbol_volatility,
+    H.volatility,
 ]
 
 
